@@ -34,14 +34,16 @@ COMPARED_METRICS = (
 GRADED_METRICS = tuple(t.metric for t in config.THRESHOLDS)
 
 
-def scorecard_parts(sessions: DataFrame, crashes: DataFrame, perf: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+def scorecard_parts(
+    sessions: DataFrame, crashes: DataFrame, perf: DataFrame, as_of: datetime, freshness: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Every per-release table the scorecard joins, keyed by name."""
     rel = R.releases_at(sessions, as_of)
     report = rel["report"]
     traces = P.trace_latency(perf, report, as_of)
     screens = P.screen_rendering(perf, report, as_of)
     endpoints = P.endpoint_latency(perf, report, as_of)
-    fresh = FR.source_freshness(sessions, crashes, perf, as_of)
+    fresh = freshness if freshness is not None else FR.source_freshness(sessions, crashes, perf, as_of)
     issues = C.crash_issues(crashes, report, as_of)
     return {
         **rel,

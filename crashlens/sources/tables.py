@@ -76,3 +76,18 @@ class Tables:
     @property
     def archive(self) -> DataFrame:
         return self.get("report_index", with_file_order=True)
+
+
+def stream_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Path a file stream can watch for one table.
+
+    A table stored as a folder is watched as is; a table stored as a single
+    file is watched through a glob that matches only that file.
+    """
+    path = table_path(folder, name)
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
