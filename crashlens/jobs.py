@@ -21,6 +21,23 @@ from crashlens.operators import performance as P
 from crashlens.operators import releases as R
 from crashlens.operators import scorecard as S
 from crashlens.sources.tables import Tables
+from crashlens.operators import archive as AR
+from crashlens.operators import delivery as DL
+from crashlens.operators import fixes as X
+from crashlens.operators import ledger as L
+from crashlens.operators import state as ST
+from crashlens.operators import trends as TR
+from crashlens.operators import triage as TG
+from crashlens.operators import weekly as W
+from crashlens.plans import daily as PD
+from crashlens.plans import weekly as PW
+from crashlens.plans.store import RunStore
+from crashlens.session import new_run_root
+from crashlens.sources import export as EX
+from crashlens.sources import history as H
+from crashlens.sources import ingest as IN
+from crashlens.sources.schemas import HISTORY, SNAPSHOT
+from crashlens.sources.tables import stream_path
 
 AS_OF = config.DEFAULT_AS_OF
 
@@ -258,3 +275,415 @@ def scorecard_matrix(spark, data_dir, as_of: datetime = AS_OF):
     """Scorecard metrics as rows and up to four releases as columns."""
     parts, card = _scorecard(spark, data_dir, as_of)
     return S.scorecard_matrix(card, S.release_comparison(card, parts["newest"]))
+
+
+
+# ---------------------------------------------------------------- fixes
+
+
+def _store(spark, job, state_root):
+    return RunStore(spark, state_root or new_run_root(spark, job))
+
+
+def _fix_chain(t: Tables, as_of: datetime):
+    refs = X.fix_references(t.commits, as_of)
+    latest = X.latest_fix(refs)
+    resolution = X.fix_resolution(latest, X.known_issues(t.facts, t.crashes, as_of, latest))
+    status = X.fix_status(resolution, t.crashes, t.details, t.facts, as_of)
+    return refs, latest, resolution, status
+
+
+def fix_references(spark, data_dir, as_of: datetime = AS_OF, days: float = config.COMMIT_LOOKBACK_DAYS):
+    """Crash fix tags found in recent commit subjects."""
+    return X.fix_references(_t(spark, data_dir).commits, as_of, days)
+
+
+def latest_fix(spark, data_dir, as_of: datetime = AS_OF):
+    """Newest fix commit per crash short id."""
+    return X.latest_fix(X.fix_references(_t(spark, data_dir).commits, as_of))
+
+
+def fix_resolution(spark, data_dir, as_of: datetime = AS_OF):
+    """Fix tags matched to known issues: mapped or ambiguous."""
+    return _fix_chain(_t(spark, data_dir), as_of)[2]
+
+
+def fix_status(spark, data_dir, as_of: datetime = AS_OF):
+    """Whether each mapped fix is contradicted by a later crash event."""
+    return _fix_chain(_t(spark, data_dir), as_of)[3].drop("subject")
+
+
+def snapshot_with_fixes(spark, data_dir, as_of: datetime = AS_OF):
+    """This week's top issues with fix commit and status."""
+    t = _t(spark, data_dir)
+    return X.snapshot_with_fixes(C.issue_snapshot(t.crashes, as_of), _fix_chain(t, as_of)[3])
+
+
+def fix_commit_scan(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
+    """The fix map with statuses; ambiguous ids and platforms without commits are written beside it."""
+    t = _t(spark, data_dir)
+    store = _store(spark, "fix_commit_scan", state_root)
+    day = utc_date_of(as_of)
+    _, _, resolution, status = _fix_chain(t, as_of)
+    fmap = store.write("fix_map", day, X.fix_map(resolution, status))
+    store.write("ambiguous", day, fmap.where(F.col("status") == "ambiguous").select("short_id", "candidates", "platform"))
+    store.write("no_commits", day, X.platforms_without_commits(t.commits, _platforms(spark), as_of))
+    return fmap
+
+
+def fix_lifecycle(spark, data_dir, as_of: datetime = AS_OF):
+    """Stage of each tracked issue on the way from crash to shipped fix: unfixed, unreleased, under_watch or gone."""
+    t = _t(spark, data_dir)
+    tracked = C.issue_snapshot(t.crashes, as_of)
+    return X.fix_lifecycle(tracked, _fix_chain(t, as_of)[3], t.sessions, t.crashes, as_of)
+
+
+# ---------------------------------------------------------------- issue state
+
+
+def issue_ledger_update(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
+    """The new weekly ledger from this week's issues and last week's ledger; written to the store."""
+    t = _t(spark, data_dir)
+    with_fixes = X.snapshot_with_fixes(C.issue_snapshot(t.crashes, as_of), _fix_chain(t, as_of)[3])
+    store = _store(spark, "issue_ledger_update", state_root)
+    return store.write("ledger", utc_date_of(as_of), L.issue_ledger_update(with_fixes, t.ledger, utc_date_of(as_of)))
+
+
+def issue_fact_upsert(spark, data_dir, as_of: datetime = AS_OF, force: bool = False, state_root: str | None = None):
+    """The fact cache updated from this week's snapshot, with an action per issue."""
+    t = _t(spark, data_dir)
+    incoming = C.collapse_titles(C.issue_snapshot(t.crashes, as_of))
+    store = _store(spark, "issue_fact_upsert", state_root)
+    day = utc_date_of(as_of)
+    out = store.write("facts", day, ST.issue_fact_upsert(t.facts, incoming, as_of, force))
+    store.write("fact_counts", day, ST.fact_upsert_counts(out))
+    return out
+
+
+def _detail_split(details: DataFrame, as_of: datetime):
+    stored = details.where(F.col("event_time") < F.lit(as_of - timedelta(days=7)))
+    incoming = details.where(F.col("event_time") >= F.lit(as_of - timedelta(days=14)))
+    return stored, incoming
+
+
+def issue_event_merge(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
+    """Stored detailed events plus newly fetched ones, stored rows winning; written to the store."""
+    stored, incoming = _detail_split(_t(spark, data_dir).details, as_of)
+    store = _store(spark, "issue_event_merge", state_root)
+    day = utc_date_of(as_of)
+    merged = store.write("events", day, ST.issue_event_merge(stored, incoming))
+    store.write("merge_counts", day, ST.merge_counts(merged))
+    return merged.select(*ST.MERGED_EVENT_COLUMNS)
+
+
+def issue_detail_fetch(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
+    """Per tracked issue: stored, added and total detailed events, and the latest event time."""
+    t = _t(spark, data_dir)
+    tracked = C.issue_snapshot(t.crashes, as_of).select("issue_id", "platform").distinct()
+    details = t.details.join(tracked.select("issue_id"), "issue_id", "left_semi")
+    stored, incoming = _detail_split(details, as_of)
+    store = _store(spark, "issue_detail_fetch", state_root)
+    day = utc_date_of(as_of)
+    merged = store.write("events", day, ST.issue_event_merge(stored, incoming))
+    store.write("merge_counts", day, ST.merge_counts(merged))
+    per = merged.groupBy("issue_id").agg(
+        F.count_if(F.col("origin") == "stored").alias("stored"),
+        F.count_if(F.col("origin") == "added").alias("added"),
+        F.max("event_time").alias("last_event"),
+    )
+    j = tracked.join(per, "issue_id", "left")
+    return j.select(
+        "issue_id", "platform",
+        F.coalesce("stored", F.lit(0)).cast("long").alias("stored"),
+        F.coalesce("added", F.lit(0)).cast("long").alias("added"),
+        (F.coalesce("stored", F.lit(0)) + F.coalesce("added", F.lit(0))).cast("long").alias("total"),
+        "last_event",
+    )
+
+
+def snapshot_promote(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
+    """Promote this run's top issues as the next baseline, keeping last week's rows for an empty platform."""
+    t = _t(spark, data_dir)
+    store = _store(spark, "snapshot_promote", state_root)
+
+    def rows(at):
+        return C.issue_snapshot(t.crashes, at).select(
+            F.lit(utc_date_of(at)).alias("day"), "platform", "issue_id", F.col("issue_title").alias("title"), "events", "users", "latest"
+        )
+
+    earlier_at = as_of - timedelta(days=config.WEEK_DAYS)
+    earlier_day = utc_date_of(earlier_at)
+    if store.latest_before("baseline", utc_date_of(as_of)) is None:
+        store.write("baseline", earlier_day, rows(earlier_at))
+    current = rows(as_of)
+    ST.require_rows(current)
+    earlier = store.read_latest_before("baseline", utc_date_of(as_of), SNAPSHOT)
+    return store.write("baseline", utc_date_of(as_of), ST.promoted_baseline(current, earlier))
+
+
+def issue_root_cause_triage(spark, data_dir, as_of: datetime = AS_OF):
+    """Root-cause leads of the top issues from their fetched events and stacks."""
+    t = _t(spark, data_dir)
+    tracked = C.collapse_titles(C.issue_snapshot(t.crashes, as_of))
+    return TG.root_cause_leads(tracked, t.details)
+
+
+# ---------------------------------------------------------------- weekly
+
+
+def _weeks_back(as_of: datetime, n: int) -> list[datetime]:
+    return [as_of - timedelta(days=7 * i) for i in range(n, -1, -1)]
+
+
+def weekly_adoption(spark, data_dir, as_of: datetime = AS_OF):
+    """Sessions, devices, crash events and crash rate of the week's two most used releases."""
+    t = _t(spark, data_dir)
+    return W.weekly_adoption(t.sessions, t.crashes, as_of)
+
+
+def weekly_performance(spark, data_dir, as_of: datetime = AS_OF):
+    """Start-up, worst screen and API error rate of the weekly releases, with staleness."""
+    t = _t(spark, data_dir)
+    return W.weekly_performance(t.perf, t.sessions, as_of)
+
+
+def _weekly_season(t: Tables, as_of: datetime, weeks: int = 12) -> DataFrame:
+    return W.weekly_performance_runs(t.perf, t.sessions, _weeks_back(as_of, weeks))
+
+
+def perf_history_append(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
+    """Weekly start-up history after weekly runs over the last twelve weeks and this one."""
+    t = _t(spark, data_dir)
+    rows = W.perf_history_rows(_weekly_season(t, as_of))
+    store = _store(spark, "perf_history_append", state_root)
+    return store.write("perf_history", utc_date_of(as_of), W.keep_latest_per_release(rows))
+
+
+def weekly_perf_change(spark, data_dir, as_of: datetime = AS_OF):
+    """Weekly start-up P95 against the last earlier stored week of the same release."""
+    t = _t(spark, data_dir)
+    season = _weekly_season(t, as_of)
+    run = F.col("run") == F.lit(as_of)
+    history = W.keep_latest_per_release(W.perf_history_rows(season.where(~run)))
+    return W.weekly_perf_change(season.where(run).drop("run"), history, utc_date_of(as_of))
+
+
+def weekly_metric_changes(spark, data_dir, as_of: datetime = AS_OF):
+    """Week-over-week change of every weekly performance metric per release."""
+    t = _t(spark, data_dir)
+    rows = W.metric_rows(_weekly_season(t, as_of))
+    today = F.col("day") == F.lit(utc_date_of(as_of))
+    history = W.keep_latest_per_release(rows.where(~today), keys=("platform", "version", "metric"))
+    return W.weekly_metric_changes(rows.where(today), history, utc_date_of(as_of))
+
+
+def weekly_issue_report(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
+    """The weekly job: fixes, snapshot, changes, facts, ledger, timeline, adoption and performance."""
+    report, _, _ = PW.weekly_issue_report(_t(spark, data_dir), _store(spark, "weekly_issue_report", state_root), as_of)
+    return report
+
+
+def weekly_ledger_replay(spark, data_dir, start: datetime = datetime(2026, 3, 16, tzinfo=AS_OF.tzinfo), end: datetime = AS_OF, state_root: str | None = None):
+    """Replay the weekly issue job every seven days from ``start`` to ``end``; the final ledger."""
+    runs = []
+    at = start
+    while at <= end:
+        runs.append(at)
+        at += timedelta(days=7)
+    week = PW.replay_issue_weeks(_t(spark, data_dir), _store(spark, "weekly_ledger_replay", state_root), runs)
+    return week.ledger.select("issue_id", "platform", "title", "first_seen", "disposition", "badge", "events", "note")
+
+
+def issue_timeline(spark, data_dir, as_of: datetime = AS_OF, weeks: int = 3, state_root: str | None = None):
+    """Issue timeline after weekly runs over the last ``weeks`` weeks and this one, from an empty log."""
+    week = PW.replay_issue_weeks(_t(spark, data_dir), _store(spark, "issue_timeline", state_root), _weeks_back(as_of, weeks))
+    return week.timeline
+
+
+# ---------------------------------------------------------------- daily history
+
+
+def history_scan(spark, data_dir):
+    """The nested daily history file as flat typed rows."""
+    return H.history_scan(_t(spark, data_dir).history_file)
+
+
+def history_migration(spark, data_dir, keep: int = config.HISTORY_KEEP_DAYS, state_root: str | None = None):
+    """One-off conversion of the history file to the flat table, with each row's source line."""
+    raw = H.line_numbers(_t(spark, data_dir).history_file)
+    rows = H.flatten_lines(H.current_lines(raw).withColumn("_line", F.col("source_line")))
+    lines = H.current_lines(raw).select("_file", "_row", "source_line")
+    flat = H.keep_last_days(rows.join(lines, ["_file", "_row"]), keep)
+    store = _store(spark, "history_migration", state_root)
+    store.write("legacy_lines", "migration", H.legacy_lines(raw))
+    out = store.write("history", "migration", flat.drop("_file", "_row"))
+    return out.select("day", "platform", "version", "sessions_1d", "crash_events_1d", "start_p95_1d", "source_line")
+
+
+def daily_metrics(spark, data_dir, as_of: datetime = AS_OF):
+    """Yesterday's counts and the latest performance days of each newest release."""
+    t = _t(spark, data_dir)
+    return TR.daily_metrics(t.sessions, t.crashes, t.perf, R.releases_at(t.sessions, as_of)["newest"], as_of)
+
+
+def history_upsert(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
+    """Daily history with today's run day replaced by fresh metrics, last ninety days kept."""
+    t = _t(spark, data_dir)
+    day = utc_date_of(as_of)
+    fresh = TR.history_rows(TR.daily_metrics(t.sessions, t.crashes, t.perf, R.releases_at(t.sessions, as_of)["newest"], as_of), day)
+    store = _store(spark, "history_upsert", state_root)
+    return store.write("history", day, ST.history_upsert(H.history_scan(t.history_file), fresh, day))
+
+
+def daily_history_backfill(
+    spark, data_dir, start: datetime = datetime(2026, 3, 3, tzinfo=AS_OF.tzinfo), end: datetime = AS_OF, state_root: str | None = None
+):
+    """Rebuild daily history by running the daily history step for each day from ``start`` to ``end``.
+
+    The metrics of all run days come from one pass over the tables; then each
+    day's run reads the history the previous run wrote and upserts its rows.
+    """
+    days = []
+    d = utc_date_of(start)
+    while d <= utc_date_of(end):
+        days.append(d)
+        d += timedelta(days=1)
+    t = _t(spark, data_dir)
+    store = _store(spark, "daily_history_backfill", state_root)
+    run_days = spark.createDataFrame([(x,) for x in days], "run_day date")
+    metrics = store.write("metrics", "all", TR.daily_metrics_runs(t.sessions, t.crashes, t.perf, run_days))
+    history = spark.createDataFrame([], HISTORY)
+    for day in days:
+        prev = store.read_latest_before("history", day, HISTORY)
+        prev = prev if prev is not None else history
+        history = store.write("history", day, ST.history_upsert(prev, metrics.where(F.col("day") == F.lit(day)), day))
+    return history.select(
+        "day", "platform", "version", "crash_events_1d", "affected_installs_1d", "sessions_1d", "start_p50_1d", "start_p95_1d", "perf_day"
+    )
+
+
+def period_over_period(spark, data_dir, run_day: date = date(2026, 5, 31)):
+    """Day-over-day and week-over-week change of six daily metrics, from stored history."""
+    return TR.period_over_period(H.history_scan(_t(spark, data_dir).history_file), run_day)
+
+
+def metric_trend(spark, data_dir, run_day: date = date(2026, 5, 31), n: int = config.TREND_DAYS):
+    """Each release's metric values over the last stored run days."""
+    return TR.metric_trend(H.history_scan(_t(spark, data_dir).history_file), run_day, n)
+
+
+def trend_levels(spark, data_dir, run_day: date = date(2026, 5, 31)):
+    """Eight-level sparkline of each metric trend."""
+    return TR.trend_levels(TR.metric_trend(H.history_scan(_t(spark, data_dir).history_file), run_day))
+
+
+def daily_release_report(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
+    """The daily job: releases, scorecard, grades, comparison, history and alert."""
+    return PD.daily_release_report(_t(spark, data_dir), _store(spark, "daily_release_report", state_root), as_of).report
+
+
+def alert_summary(spark, data_dir, as_of: datetime = AS_OF):
+    """The run's alert level and its findings."""
+    t = _t(spark, data_dir)
+    parts, card = _scorecard(spark, data_dir, as_of)
+    snapshot = C.issue_snapshot(t.crashes, as_of)
+    new = C.new_issues(snapshot, C.issue_snapshot(t.crashes, as_of - timedelta(days=1)))
+    with_fixes = X.snapshot_with_fixes(snapshot, _fix_chain(t, as_of)[3])
+    return S.alert_summary(S.traffic_light(card), parts["report"], new, with_fixes, parts["freshness"])
+
+
+# ---------------------------------------------------------------- archive
+
+
+def archive_union(spark, data_dir):
+    """Legacy archive lines stamped weekly, combined with the typed archive."""
+    return AR.archive_union(_t(spark, data_dir).archive).select(*AR.ARCHIVE_COLUMNS)
+
+
+def archive_upsert(spark, data_dir):
+    """The last archive line of each report type and day."""
+    return AR.archive_upsert(_t(spark, data_dir).archive).select(*AR.ARCHIVE_COLUMNS)
+
+
+def retention_filter(spark, data_dir, as_of: datetime = AS_OF, days: int = config.ARCHIVE_KEEP_DAYS):
+    """Archive lines dated on or after the cut-off, and undated ones."""
+    return AR.retention_filter(_t(spark, data_dir).archive, as_of, days).select(*AR.ARCHIVE_COLUMNS)
+
+
+def archive_recent(spark, data_dir):
+    """Recent report list, newest first."""
+    a = AR.archive_union(AR.archive_upsert(_t(spark, data_dir).archive))
+    return AR.archive_recent(a).select("type", "day", "url", "at", "position", "latest_weekly")
+
+
+def report_archive_maintenance(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
+    """Cleaned archive (stamped, last write wins, expired) with the recent-list position of each row."""
+    a = AR.retention_filter(AR.archive_upsert(AR.archive_union(_t(spark, data_dir).archive)), as_of)
+    store = _store(spark, "report_archive_maintenance", state_root)
+    cleaned = store.write("archive", utc_date_of(as_of), a.select(*AR.ARCHIVE_COLUMNS))
+    recent = AR.archive_recent(cleaned).select("type", "day", "url", "position", "latest_weekly")
+    return cleaned.join(recent, ["type", "day", "url"], "left").select(
+        "type", "day", "url", "at", "position", F.coalesce("latest_weekly", F.lit(False)).alias("latest_weekly")
+    )
+
+
+def scorecard_delivery_tables(spark, data_dir, as_of: datetime = AS_OF):
+    """Matrix, trends, verdicts and archive links behind the report cards, as one long table."""
+    t = _t(spark, data_dir)
+    parts, card = _scorecard(spark, data_dir, as_of)
+    comparison = S.release_comparison(card, parts["newest"])
+    matrix = S.scorecard_matrix(card, comparison)
+    verdict = S.release_verdict(comparison, parts["newest"])
+    run_day = utc_date_of(as_of) - timedelta(days=1)
+    levels = TR.trend_levels(TR.metric_trend(H.history_scan(t.history_file), run_day))
+    recent = AR.archive_recent(AR.archive_union(AR.archive_upsert(t.archive)))
+    return DL.delivery_tables(matrix, levels, verdict, recent)
+
+
+# ---------------------------------------------------------------- ingest and export
+
+
+def telemetry_ingest(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
+    """Load the raw exports into date-partitioned tables; per-date row counts and quarantined rows."""
+    root = state_root or new_run_root(spark, "telemetry_ingest")
+    return IN.telemetry_ingest(spark, data_dir, f"{root}/ingested", as_of)
+
+
+def result_export(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
+    """Write the scorecard as JSON and crash issues as CSV; the issues as read back, checked equal."""
+    parts, card = _scorecard(spark, data_dir, as_of)
+    root = state_root or new_run_root(spark, "result_export")
+    issues = parts["issues"]
+    EX.write_json(card, f"{root}/scorecard", ["platform", "version"])
+    EX.write_csv(issues, f"{root}/crash_issues")
+    back = EX.read_csv(spark, f"{root}/crash_issues", issues.schema)
+    EX.check_round_trip(issues, back)
+    return back
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def streaming_release_counts(spark, data_dir, state_root: str | None = None):
+    """Per release and day: sessions, fatal events and affected installs, maintained from the streams."""
+    from crashlens.streaming.release_counts import run_release_counts
+
+    root = state_root or new_run_root(spark, "streaming_release_counts")
+    return run_release_counts(spark, stream_path(spark, data_dir, "app_sessions"), stream_path(spark, data_dir, "crash_events"), root)
+
+
+def streaming_perf_daily(spark, data_dir, state_root: str | None = None):
+    """Per release and day: start-up, frame and API error figures, maintained from the stream."""
+    from crashlens.streaming.perf_daily import run_perf_daily
+
+    root = state_root or new_run_root(spark, "streaming_perf_daily")
+    return run_perf_daily(spark, stream_path(spark, data_dir, "perf_events"), root)
+
+
+def streaming_issue_facts(spark, data_dir, state_root: str | None = None):
+    """The issue fact cache maintained from the crash stream, starting from the stored facts."""
+    from crashlens.sources.tables import table_path
+    from crashlens.streaming.issue_facts import run_issue_facts
+
+    root = state_root or new_run_root(spark, "streaming_issue_facts")
+    return run_issue_facts(spark, stream_path(spark, data_dir, "crash_events"), table_path(data_dir, "issue_facts"), root)

@@ -36,7 +36,7 @@ def retention_filter(archive: DataFrame, as_of: datetime, days: int = config.ARC
     """Drop lines whose key is dated before the cut-off; undated keys stay."""
     cutoff = utc_date_of(as_of) - timedelta(days=days)
     key = F.concat(F.coalesce(F.col("type"), F.lit("legacy")), F.lit("-"), F.col("day"))
-    dated = F.try_to_date(F.regexp_extract(key, DATED_KEY, 1), F.lit("yyyy-MM-dd"))
+    dated = F.try_to_date(F.regexp_extract(key, DATED_KEY, 1), "yyyy-MM-dd")
     ok = F.regexp_extract(key, DATED_KEY, 1) != ""
     return archive.where(~ok | dated.isNull() | (dated >= F.lit(cutoff)))
 

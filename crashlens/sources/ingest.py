@@ -15,6 +15,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DateType, StringType, StructField, StructType
+
 from crashlens.functions.timewin import ts_lit, utc, utc_date
 from crashlens.sources.schemas import TABLES
 
@@ -52,9 +54,15 @@ def ingest_source(raw: DataFrame, as_of: datetime, out_dir: str, source: str) ->
         )
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    written = spark.read.parquet(f"{out_dir}/{source}")
+    kept_schema = StructType(raw.schema.fields + [StructField("date", DateType())])
+    held_schema = StructType(raw.schema.fields + [StructField("reason", StringType())])
+    written = spark.read.schema(kept_schema).parquet(f"{out_dir}/{source}")
     per_date = written.groupBy("platform", "date").agg(F.count(F.lit(1)).alias("rows"))
-    held = spark.read.parquet(f"{out_dir}/quarantine/{source}").groupBy("platform").agg(F.count(F.lit(1)).alias("quarantined"))
+    held = (
+        spark.read.schema(held_schema).parquet(f"{out_dir}/quarantine/{source}")
+        .groupBy("platform")
+        .agg(F.count(F.lit(1)).alias("quarantined"))
+    )
     return (
         per_date.select(F.lit(source).alias("source"), "platform", F.col("date").cast("date"), "rows", F.lit(0).cast("long").alias("quarantined"))
         .unionByName(
