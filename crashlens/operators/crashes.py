@@ -16,7 +16,7 @@ from crashlens import config
 from crashlens.functions.numeric import percent_half_up
 from crashlens.functions.ordering import top_per_group
 from crashlens.functions.timewin import on_day, rolling, utc_date_of
-from crashlens.operators.releases import for_releases, sessions_with_version
+from crashlens.operators.releases import NEWEST_VERSIONS_SQL, REPORT_VERSIONS_SQL, for_releases, sessions_with_version
 
 def crash_version():
     return F.col("application.display_version")
@@ -281,3 +281,112 @@ def week_state(changes: DataFrame, previous: DataFrame, platforms: DataFrame) ->
         .otherwise(F.lit("quiet"))
     )
     return out.select("platform", "changes", state.alias("state"))
+
+
+# Reference SQL (DuckDB) for the crash queries at the default run instant,
+# 2026-06-01 00:00 UTC, over tables registered as views under their names.
+# Tests compare the Spark operators with these statements.
+
+_WEEK_SQL = """event_timestamp >= TIMESTAMPTZ '2026-05-25 00:00:00+00'
+  AND event_timestamp < TIMESTAMPTZ '2026-06-01 00:00:00+00'"""
+
+FATAL_EVENTS_SQL = f"""
+SELECT DISTINCT event_id, platform, application.display_version AS version, issue_id,
+       event_timestamp, installation_uuid
+FROM crash_events
+WHERE is_fatal AND {_WEEK_SQL}
+"""
+
+_PLATFORM_ISSUES_SQL = """
+SELECT platform, issue_id, issue_title, events, users, latest, rank FROM (
+  SELECT platform, issue_id, issue_title,
+         count(DISTINCT event_id) AS events, count(DISTINCT installation_uuid) AS users,
+         max(event_timestamp) AS latest,
+         row_number() OVER (PARTITION BY platform
+                            ORDER BY count(DISTINCT event_id) DESC, issue_id ASC, issue_title ASC NULLS LAST) AS rank
+  FROM crash_events
+  WHERE {flag} AND {window}
+  GROUP BY 1, 2, 3)
+WHERE rank <= 20
+"""
+
+ISSUE_SNAPSHOT_SQL = _PLATFORM_ISSUES_SQL.format(flag="is_fatal", window=_WEEK_SQL)
+NONFATAL_ISSUES_SQL = _PLATFORM_ISSUES_SQL.format(flag="is_fatal = false", window=_WEEK_SQL)
+
+
+def _per_release_sql(releases_sql: str) -> str:
+    return f"""
+SELECT r.platform, r.version, crash_events, sessions, affected_installs,
+       CASE WHEN sessions = 0 THEN NULL
+            ELSE CAST((crash_events * 20000 + sessions) // (2 * sessions) AS DOUBLE) / 100 END AS crash_rate
+FROM (SELECT platform, version FROM ({releases_sql})) r,
+LATERAL (SELECT count(DISTINCT event_id) AS crash_events,
+                count(DISTINCT installation_uuid) AS affected_installs
+         FROM crash_events c
+         WHERE c.platform = r.platform AND c.application.display_version = r.version
+           AND c.is_fatal AND {_WEEK_SQL}) ce,
+LATERAL (SELECT count(DISTINCT session_id) AS sessions
+         FROM app_sessions s
+         WHERE s.platform = r.platform AND s.application.display_version = r.version
+           AND {_WEEK_SQL}) se
+"""
+
+
+def _crash_issues_sql(releases_sql: str) -> str:
+    return f"""
+SELECT platform, version, issue_id, issue_title, n, latest, rank FROM (
+  SELECT c.platform, c.application.display_version AS version, c.issue_id, c.issue_title,
+         count(DISTINCT c.event_id) AS n, max(c.event_timestamp) AS latest,
+         row_number() OVER (PARTITION BY c.platform, c.application.display_version
+                            ORDER BY count(DISTINCT c.event_id) DESC, c.issue_id ASC,
+                                     c.issue_title ASC NULLS LAST) AS rank
+  FROM crash_events c
+  JOIN (SELECT platform, version FROM ({releases_sql})) r
+    ON c.platform = r.platform AND c.application.display_version = r.version
+  WHERE c.is_fatal AND {_WEEK_SQL}
+  GROUP BY 1, 2, 3, 4)
+WHERE rank <= 20
+"""
+
+
+def _daily_crashes_sql(releases_sql: str) -> str:
+    return f"""
+SELECT r.platform, r.version, DATE '2026-05-31' AS day,
+       count(DISTINCT c.event_id) AS crash_events_1d,
+       count(DISTINCT c.installation_uuid) AS affected_installs_1d
+FROM (SELECT platform, version FROM ({releases_sql})) r
+LEFT JOIN crash_events c
+  ON c.platform = r.platform AND c.application.display_version = r.version AND c.is_fatal
+ AND c.event_timestamp >= TIMESTAMPTZ '2026-05-31 00:00:00+00'
+ AND c.event_timestamp < TIMESTAMPTZ '2026-06-01 00:00:00+00'
+GROUP BY 1, 2
+"""
+
+
+def _crash_free_sessions_sql(releases_sql: str) -> str:
+    return f"""
+WITH s AS (
+  SELECT DISTINCT r.platform, r.version, s.session_id
+  FROM (SELECT platform, version FROM ({releases_sql})) r
+  JOIN app_sessions s ON s.platform = r.platform AND s.application.display_version = r.version
+  WHERE {_WEEK_SQL}),
+crashed AS (
+  SELECT DISTINCT crash_session_id AS session_id FROM crash_events
+  WHERE is_fatal AND crash_session_id IS NOT NULL AND {_WEEK_SQL}),
+counts AS (
+  SELECT platform, version, count(*) AS sessions,
+         count(*) FILTER (WHERE session_id IN (SELECT session_id FROM crashed)) AS crashed
+  FROM s GROUP BY 1, 2)
+SELECT r.platform, r.version, coalesce(sessions, 0) AS sessions, coalesce(crashed, 0) AS crashed,
+       CASE WHEN coalesce(sessions, 0) = 0 THEN NULL
+            ELSE CAST(((sessions - crashed) * 20000 + sessions) // (2 * sessions) AS DOUBLE) / 100 END
+         AS crash_free_pct
+FROM (SELECT platform, version FROM ({releases_sql})) r
+LEFT JOIN counts USING (platform, version)
+"""
+
+
+CRASH_ISSUES_SQL = _crash_issues_sql(REPORT_VERSIONS_SQL)
+CRASH_RATE_SQL = _per_release_sql(REPORT_VERSIONS_SQL)
+CRASH_FREE_SESSIONS_SQL = _crash_free_sessions_sql(REPORT_VERSIONS_SQL)
+DAILY_CRASHES_SQL = _daily_crashes_sql(NEWEST_VERSIONS_SQL)

@@ -214,3 +214,23 @@ def fix_lifecycle(
         "last_after_fix",
         stage.alias("stage"),
     )
+
+
+# Reference SQL (DuckDB) for the fix tags at the default run instant,
+# 2026-06-01 00:00 UTC, with the two-week commit window.
+
+FIX_REFERENCES_SQL = r"""
+SELECT lower(tag) AS short_id, substr(commit_hash, 1, 8) AS fix_commit, commit_hash, platform,
+       authored_at, subject
+FROM (SELECT *, unnest(regexp_extract_all(subject, '\[crash:([0-9a-fA-F]{8})\]', 1)) AS tag
+      FROM commit_log
+      WHERE authored_at >= TIMESTAMPTZ '2026-05-18 00:00:00+00'
+        AND authored_at < TIMESTAMPTZ '2026-06-01 00:00:00+00')
+"""
+
+LATEST_FIX_SQL = f"""
+SELECT short_id, fix_commit, commit_hash, platform, authored_at, subject FROM (
+  SELECT *, row_number() OVER (PARTITION BY short_id ORDER BY authored_at DESC, commit_hash ASC) AS k
+  FROM ({FIX_REFERENCES_SQL}))
+WHERE k = 1
+"""

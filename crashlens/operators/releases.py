@@ -169,3 +169,87 @@ __all__ = [
     "approx_release_devices",
     "for_releases",
 ]
+
+
+# Reference SQL (DuckDB) for the release lists at the default run instant,
+# 2026-06-01 00:00 UTC, over tables registered as views under their names.
+# Tests compare the Spark operators with these statements.
+
+# Natural version order: a list of (is digit run, digit count, text) per run.
+VERSION_KEY_SQL = r"""list_transform(regexp_extract_all({v}, '(\d+|\D+)'), lambda r:
+  CASE WHEN regexp_matches(r, '^[0-9]')
+       THEN {{'d': 1, 'w': length(ltrim(r, '0')), 't': ltrim(r, '0')}}
+       ELSE {{'d': 0, 'w': 0, 't': r}} END)"""
+
+VERSION_CANDIDATES_SQL = """
+SELECT platform, application.display_version AS version,
+       count(DISTINCT session_id) AS sessions, count(DISTINCT instance_id) AS devices
+FROM app_sessions
+WHERE event_timestamp >= TIMESTAMPTZ '2026-05-31 00:00:00+00'
+  AND event_timestamp < TIMESTAMPTZ '2026-06-01 00:00:00+00'
+  AND application.display_version IS NOT NULL
+GROUP BY 1, 2
+HAVING count(DISTINCT session_id) >= 5
+"""
+
+NEWEST_VERSIONS_SQL = f"""
+SELECT platform, version, position FROM (
+  SELECT platform, version, row_number() OVER (
+           PARTITION BY platform
+           ORDER BY {VERSION_KEY_SQL.format(v='version')} DESC, version DESC) AS position
+  FROM ({VERSION_CANDIDATES_SQL}))
+WHERE position <= 2
+"""
+
+DOMINANT_VERSIONS_SQL = f"""
+SELECT platform, version, sessions, position FROM (
+  SELECT platform, version, sessions, row_number() OVER (
+           PARTITION BY platform
+           ORDER BY sessions DESC, {VERSION_KEY_SQL.format(v='version')} DESC, version DESC) AS position
+  FROM ({VERSION_CANDIDATES_SQL}))
+WHERE position <= 2
+"""
+
+REPORT_VERSIONS_SQL = f"""
+WITH n AS (SELECT platform, version FROM ({NEWEST_VERSIONS_SQL})),
+     d AS (SELECT platform, version FROM ({DOMINANT_VERSIONS_SQL})),
+     u AS (SELECT platform, version,
+                  EXISTS (SELECT 1 FROM n WHERE n.platform = x.platform AND n.version = x.version) AS in_n,
+                  EXISTS (SELECT 1 FROM d WHERE d.platform = x.platform AND d.version = x.version) AS in_d
+           FROM (SELECT * FROM n UNION SELECT * FROM d) x),
+     same AS (SELECT platform, bool_and(in_n AND in_d) AS equal_sets FROM u GROUP BY platform)
+SELECT platform, version, position, role FROM (
+  SELECT u.platform, u.version,
+         row_number() OVER (PARTITION BY u.platform
+                            ORDER BY {VERSION_KEY_SQL.format(v='u.version')} DESC, u.version DESC) AS position,
+         CASE WHEN same.equal_sets THEN NULL
+              WHEN in_n AND in_d THEN 'both' WHEN in_n THEN 'newest' ELSE 'dominant' END AS role
+  FROM u JOIN same USING (platform))
+WHERE position <= 4
+"""
+
+VERSION_ADOPTION_SQL = f"""
+SELECT platform, version, sessions, devices, latest, rank FROM (
+  SELECT platform, version, sessions, devices, latest, row_number() OVER (
+           PARTITION BY platform
+           ORDER BY sessions DESC, {VERSION_KEY_SQL.format(v='version')} DESC NULLS LAST, version DESC NULLS LAST) AS rank
+  FROM (SELECT platform, application.display_version AS version,
+               count(DISTINCT session_id) AS sessions, count(DISTINCT instance_id) AS devices,
+               CAST(timezone('UTC', max(event_timestamp)) AS DATE) AS latest
+        FROM app_sessions
+        WHERE event_timestamp >= TIMESTAMPTZ '2026-05-25 00:00:00+00'
+          AND event_timestamp < TIMESTAMPTZ '2026-06-01 00:00:00+00'
+        GROUP BY 1, 2
+        HAVING count(DISTINCT session_id) >= 5))
+WHERE rank <= 6
+"""
+
+DAILY_SESSIONS_SQL = f"""
+SELECT n.platform, n.version, DATE '2026-05-31' AS day, count(DISTINCT s.session_id) AS sessions_1d
+FROM ({NEWEST_VERSIONS_SQL}) n
+LEFT JOIN app_sessions s
+  ON s.platform = n.platform AND s.application.display_version = n.version
+ AND s.event_timestamp >= TIMESTAMPTZ '2026-05-31 00:00:00+00'
+ AND s.event_timestamp < TIMESTAMPTZ '2026-06-01 00:00:00+00'
+GROUP BY 1, 2
+"""

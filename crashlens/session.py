@@ -26,16 +26,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> Spar
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    A session without one gets a private folder, which only suits a
-    single-machine session such as a test.
+    Only a local-mode session without one gets a private folder; on a
+    cluster the setting is required, since state written to one machine's
+    disk would be lost with that machine.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             spark.sparkContext.setCheckpointDir(configured)
-        else:
+        elif spark.sparkContext.master.startswith("local"):
             spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crashlens-ckpt-"))
+        else:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         current = spark.sparkContext.getCheckpointDir()
     return current.rstrip("/")
 

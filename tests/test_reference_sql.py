@@ -1,0 +1,39 @@
+"""Each query against its DuckDB reference statement on whole test tables."""
+
+from __future__ import annotations
+
+import pytest
+from compare import assert_same, duck
+
+from crashlens import jobs
+from crashlens.operators import crashes as C
+from crashlens.operators import fixes as X
+from crashlens.operators import releases as R
+
+CASES = [
+    ("version_candidates", jobs.version_candidates, R.VERSION_CANDIDATES_SQL),
+    ("newest_versions", jobs.newest_versions, R.NEWEST_VERSIONS_SQL),
+    ("dominant_versions", jobs.dominant_versions, R.DOMINANT_VERSIONS_SQL),
+    ("report_versions", jobs.report_versions, R.REPORT_VERSIONS_SQL),
+    ("version_adoption", jobs.version_adoption, R.VERSION_ADOPTION_SQL),
+    ("daily_sessions", jobs.daily_sessions, R.DAILY_SESSIONS_SQL),
+    ("fatal_events", jobs.fatal_events, C.FATAL_EVENTS_SQL),
+    ("issue_snapshot", jobs.issue_snapshot, C.ISSUE_SNAPSHOT_SQL),
+    ("nonfatal_issues", jobs.nonfatal_issues, C.NONFATAL_ISSUES_SQL),
+    ("crash_issues", jobs.crash_issues, C.CRASH_ISSUES_SQL),
+    ("crash_rate", jobs.crash_rate, C.CRASH_RATE_SQL),
+    ("crash_free_sessions", jobs.crash_free_sessions, C.CRASH_FREE_SESSIONS_SQL),
+    ("daily_crashes", jobs.daily_crashes, C.DAILY_CRASHES_SQL),
+    ("fix_references", jobs.fix_references, X.FIX_REFERENCES_SQL),
+    ("latest_fix", jobs.latest_fix, X.LATEST_FIX_SQL),
+]
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
+def folder(request, sf001, sf01, odd):
+    return {"sf0.001": sf001, "sf0.01": sf01, "odd": odd}[request.param]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, folder, name, job, sql):
+    assert_same(job(spark, folder), duck(folder), sql)
