@@ -283,7 +283,7 @@ def week_state(changes: DataFrame, previous: DataFrame, platforms: DataFrame) ->
     return out.select("platform", "changes", state.alias("state"))
 
 
-# Reference SQL (DuckDB) for the crash queries at the default run instant,
+# Plain SQL (DuckDB) stating the crash queries at the default run instant,
 # 2026-06-01 00:00 UTC, over tables registered as views under their names.
 # Tests compare the Spark operators with these statements.
 

@@ -216,7 +216,7 @@ def fix_lifecycle(
     )
 
 
-# Reference SQL (DuckDB) for the fix tags at the default run instant,
+# Plain SQL (DuckDB) stating the fix tags at the default run instant,
 # 2026-06-01 00:00 UTC, with the two-week commit window.
 
 FIX_REFERENCES_SQL = r"""

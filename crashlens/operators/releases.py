@@ -171,7 +171,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB) for the release lists at the default run instant,
+# Plain SQL (DuckDB) stating the release lists at the default run instant,
 # 2026-06-01 00:00 UTC, over tables registered as views under their names.
 # Tests compare the Spark operators with these statements.
 

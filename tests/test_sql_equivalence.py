@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference statement on whole test tables."""
+"""Each query against its plain DuckDB statement on whole test tables."""
 
 from __future__ import annotations
 
@@ -35,5 +35,5 @@ def folder(request, sf001, sf01, odd):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, job, sql):
+def test_matches_plain_sql(spark, folder, name, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
