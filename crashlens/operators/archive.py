@@ -51,3 +51,16 @@ def archive_recent(archive: DataFrame, daily_keep: int = config.ARCHIVE_DAILY_SH
         Window.partitionBy("type")
     )["url"]
     return numbered.withColumn("latest_weekly", (F.col("type") == "weekly") & (F.col("url") == newest_weekly))
+
+
+# Plain SQL (DuckDB) over the archive registered as a view under its name,
+# at the default run instant 2026-06-01 00:00 UTC; tests compare with it.
+ARCHIVE_UNION_SQL = """
+SELECT coalesce(type, 'weekly') AS type, day, url, "at", versions, ios, android FROM report_index
+"""
+
+RETENTION_FILTER_SQL = r"""
+SELECT type, day, url, "at", versions, ios, android FROM report_index
+WHERE coalesce(TRY_CAST(regexp_extract(coalesce(type, 'legacy') || '-' || day, '-(\d{4}-\d{2}-\d{2})$', 1) AS DATE)
+               >= DATE '2026-03-03', true)
+"""

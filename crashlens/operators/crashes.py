@@ -390,3 +390,68 @@ CRASH_ISSUES_SQL = _crash_issues_sql(REPORT_VERSIONS_SQL)
 CRASH_RATE_SQL = _per_release_sql(REPORT_VERSIONS_SQL)
 CRASH_FREE_SESSIONS_SQL = _crash_free_sessions_sql(REPORT_VERSIONS_SQL)
 DAILY_CRASHES_SQL = _daily_crashes_sql(NEWEST_VERSIONS_SQL)
+
+
+def _window_sql(start: str, end: str) -> str:
+    return f"""event_timestamp >= TIMESTAMPTZ '{start} 00:00:00+00'
+  AND event_timestamp < TIMESTAMPTZ '{end} 00:00:00+00'"""
+
+
+# The fatal top-issue list of the run, of the day before and of the week before.
+_SNAPSHOT_NOW_SQL = ISSUE_SNAPSHOT_SQL
+_SNAPSHOT_DAY_BEFORE_SQL = _PLATFORM_ISSUES_SQL.format(flag="is_fatal", window=_window_sql("2026-05-24", "2026-05-31"))
+_SNAPSHOT_WEEK_BEFORE_SQL = _PLATFORM_ISSUES_SQL.format(flag="is_fatal", window=_window_sql("2026-05-18", "2026-05-25"))
+
+ISSUE_TOTALS_SQL = f"""
+SELECT platform, count(*) AS issues, sum(events) AS events, max(latest) AS latest
+FROM ({_SNAPSHOT_NOW_SQL})
+GROUP BY platform
+"""
+
+NEW_ISSUES_SQL = f"""
+WITH cur AS (SELECT platform, issue_id, sum(events) AS events FROM ({_SNAPSHOT_NOW_SQL}) GROUP BY 1, 2),
+     prev AS (SELECT DISTINCT platform, issue_id FROM ({_SNAPSHOT_DAY_BEFORE_SQL}))
+SELECT c.platform, c.issue_id, c.events
+FROM cur c
+WHERE c.platform IN (SELECT platform FROM prev)
+  AND NOT EXISTS (SELECT 1 FROM prev p WHERE p.platform = c.platform AND p.issue_id = c.issue_id)
+"""
+
+
+def _collapsed_sql(snapshot_sql: str) -> str:
+    return f"""
+SELECT platform, issue_id,
+       first(issue_title ORDER BY events DESC, issue_title ASC NULLS LAST) AS title,
+       sum(events) AS events
+FROM ({snapshot_sql})
+GROUP BY 1, 2
+"""
+
+
+ISSUE_CHANGES_SQL = f"""
+WITH cur AS ({_collapsed_sql(_SNAPSHOT_NOW_SQL)}),
+     prev AS ({_collapsed_sql(_SNAPSHOT_WEEK_BEFORE_SQL)}),
+     j AS (
+       SELECT coalesce(c.platform, p.platform) AS platform, coalesce(c.issue_id, p.issue_id) AS issue_id,
+              c.title AS cur_title, p.title AS prev_title, c.events AS events, p.events AS previous_events
+       FROM cur c FULL OUTER JOIN prev p ON c.platform = p.platform AND c.issue_id = p.issue_id)
+SELECT platform, issue_id, kind, title, events, previous_events FROM (
+  SELECT platform, issue_id,
+         CASE WHEN previous_events IS NULL THEN 'new'
+              WHEN events IS NULL THEN 'resolved'
+              WHEN events >= 2 * previous_events AND events >= 5 THEN 'spiked' END AS kind,
+         coalesce(cur_title, prev_title) AS title, events, previous_events
+  FROM j
+  WHERE platform IN (SELECT platform FROM prev))
+WHERE kind IS NOT NULL
+"""
+
+WEEK_STATE_SQL = f"""
+WITH platforms(platform) AS (VALUES ('ios'), ('android')),
+     changes AS (SELECT platform, count(*) AS changes FROM ({ISSUE_CHANGES_SQL}) GROUP BY platform),
+     prev AS (SELECT DISTINCT platform FROM ({_SNAPSHOT_WEEK_BEFORE_SQL}))
+SELECT p.platform, coalesce(c.changes, 0) AS changes,
+       CASE WHEN p.platform NOT IN (SELECT platform FROM prev) THEN 'baseline'
+            WHEN coalesce(c.changes, 0) > 0 THEN 'changed' ELSE 'quiet' END AS state
+FROM platforms p LEFT JOIN changes c USING (platform)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crashlens import config
 from crashlens.functions.ordering import top_per_group
 from crashlens.functions.timewin import before, rolling
+from crashlens.operators.crashes import ISSUE_SNAPSHOT_SQL
 
 # A fix tag and its eight hex digits; bare hex, other brackets and other lengths do not match.
 FIX_TAG = r"\[crash:([0-9a-fA-F]{8})\]"
@@ -234,3 +235,52 @@ SELECT short_id, fix_commit, commit_hash, platform, authored_at, subject FROM (
   FROM ({FIX_REFERENCES_SQL}))
 WHERE k = 1
 """
+
+_BEFORE_RUN = "TIMESTAMPTZ '2026-06-01 00:00:00+00'"
+
+FIX_RESOLUTION_SQL = f"""
+WITH lf AS ({LATEST_FIX_SQL}),
+     crash_counts AS (
+       SELECT issue_id, platform, count(*) AS n FROM crash_events
+       WHERE event_timestamp < {_BEFORE_RUN} GROUP BY 1, 2),
+     crash_platform AS (
+       SELECT issue_id, first(platform ORDER BY n DESC, platform ASC) AS platform
+       FROM crash_counts GROUP BY 1),
+     known AS (
+       SELECT coalesce(f.issue_id, c.issue_id) AS issue_id, coalesce(f.platform, c.platform) AS platform
+       FROM issue_facts f FULL OUTER JOIN crash_platform c ON f.issue_id = c.issue_id)
+SELECT lf.short_id,
+       CASE WHEN count(*) = 1 THEN 'mapped' ELSE 'ambiguous' END AS status,
+       CASE WHEN count(*) = 1 THEN min(k.issue_id) END AS issue_id,
+       list_sort(list(k.issue_id)) AS candidates,
+       CASE WHEN count(*) = 1 THEN min(k.platform) ELSE lf.platform END AS platform,
+       lf.fix_commit, lf.authored_at, lf.subject
+FROM lf JOIN known k ON substr(k.issue_id, 1, 8) = lf.short_id
+GROUP BY lf.short_id, lf.platform, lf.fix_commit, lf.authored_at, lf.subject
+"""
+
+_FIX_STATUS_WITH_SUBJECT_SQL = f"""
+WITH r AS (SELECT * FROM ({FIX_RESOLUTION_SQL}) WHERE status = 'mapped'),
+     ev AS (
+       SELECT issue_id, event_timestamp AS t FROM crash_events WHERE event_timestamp < {_BEFORE_RUN}
+       UNION ALL
+       SELECT issue_id, event_time FROM issue_event_details WHERE event_time < {_BEFORE_RUN}
+       UNION ALL
+       SELECT issue_id, latest_event FROM issue_facts WHERE latest_event < {_BEFORE_RUN}),
+     last AS (SELECT issue_id, max(t) AS last_event FROM ev GROUP BY 1)
+SELECT r.issue_id, r.platform, r.fix_commit, r.authored_at, l.last_event,
+       CASE WHEN l.last_event > r.authored_at THEN 'still_occurring' ELSE 'fixed_unverified' END AS status,
+       r.subject
+FROM r LEFT JOIN last l USING (issue_id)
+"""
+
+FIX_STATUS_SQL = f"""
+SELECT issue_id, platform, fix_commit, authored_at, last_event, status FROM ({_FIX_STATUS_WITH_SUBJECT_SQL})
+"""
+
+SNAPSHOT_WITH_FIXES_SQL = f"""
+SELECT s.platform, s.issue_id, s.issue_title, s.events, s.users, s.latest,
+       f.fix_commit, f.subject AS fix_subject, f.status AS fix_status
+FROM ({ISSUE_SNAPSHOT_SQL}) s
+LEFT JOIN ({_FIX_STATUS_WITH_SUBJECT_SQL}) f USING (issue_id)
+"""

@@ -97,3 +97,39 @@ def perf_data_state(
         .otherwise(F.lit("no_version"))
     )
     return j.select("platform", "version", state.alias("state"))
+
+
+# Plain SQL (DuckDB) at the default run instant, 2026-06-01 00:00 UTC, over
+# tables registered as views under their names; tests compare with it.
+SOURCE_FRESHNESS_SQL = """
+WITH expected(source, platform, days) AS (
+       VALUES ('sessions', 'ios', 1), ('sessions', 'android', 1),
+              ('perf', 'ios', 3), ('perf', 'android', 3),
+              ('crashes', 'ios', 7), ('crashes', 'android', 7)),
+     latest AS (
+       SELECT 'sessions' AS source, platform, max(event_timestamp) AS latest FROM app_sessions
+       WHERE event_timestamp < TIMESTAMPTZ '2026-06-01 00:00:00+00' GROUP BY platform
+       UNION ALL
+       SELECT 'perf', platform, max(event_timestamp) FROM perf_events
+       WHERE event_timestamp < TIMESTAMPTZ '2026-06-01 00:00:00+00' GROUP BY platform
+       UNION ALL
+       SELECT 'crashes', platform, max(event_timestamp) FROM crash_events
+       WHERE event_timestamp < TIMESTAMPTZ '2026-06-01 00:00:00+00' GROUP BY platform),
+     f AS (
+       SELECT e.source, e.platform,
+              TIMESTAMPTZ '2026-06-01 00:00:00+00' - to_days(e.days) AS window_start,
+              date_trunc('minute', l.latest) AS data_until
+       FROM expected e LEFT JOIN latest l USING (source, platform))
+SELECT source, platform, window_start, data_until,
+       data_until IS NULL OR data_until < window_start AS stale,
+       CASE WHEN data_until IS NOT NULL AND data_until < window_start
+            THEN CAST(floor(epoch(TIMESTAMPTZ '2026-06-01 00:00:00+00' - data_until) / 86400) AS BIGINT) END
+         AS stale_days
+FROM f
+"""
+
+CRASH_STATE_SQL = f"""
+SELECT platform, CASE WHEN data_until IS NULL THEN 'stale' ELSE 'ok' END AS state, stale_days
+FROM ({SOURCE_FRESHNESS_SQL})
+WHERE source = 'crashes'
+"""

@@ -23,7 +23,7 @@ from crashlens.functions.numeric import (
 )
 from crashlens.functions.ordering import top_per_group
 from crashlens.functions.timewin import before, rolling, utc_date, utc_date_of
-from crashlens.operators.releases import for_releases
+from crashlens.operators.releases import NEWEST_VERSIONS_SQL, for_releases
 
 TRACE = "DURATION_TRACE"
 SCREEN = "SCREEN_TRACE"
@@ -279,3 +279,22 @@ def daily_perf(perf: DataFrame, releases: DataFrame, days: DataFrame | date, dom
     return daily_perf_for(perf, targets, domain).select(
         "platform", "version", "day", "start_p50_1d", "start_p95_1d", "slow_pct_1d", "frozen_pct_1d", "net_err_pct_1d"
     )
+
+
+# Plain SQL (DuckDB) at the default run instant, 2026-06-01 00:00 UTC, over
+# tables registered as views under their names; tests compare with it.
+LATEST_PERF_DAY_SQL = f"""
+WITH last AS (
+  SELECT n.platform, n.version,
+         max(CAST(timezone('UTC', p.event_timestamp) AS DATE)) AS last_day
+  FROM ({NEWEST_VERSIONS_SQL}) n
+  LEFT JOIN perf_events p
+    ON p.platform = n.platform AND p.app_display_version = n.version
+   AND p.event_timestamp < TIMESTAMPTZ '2026-06-01 00:00:00+00'
+  GROUP BY 1, 2)
+SELECT platform, version,
+       CASE WHEN last_day IS NULL OR last_day > DATE '2026-06-01' THEN DATE '2026-05-31' ELSE last_day END AS perf_day,
+       CASE WHEN last_day IS NULL OR last_day > DATE '2026-06-01' THEN 1
+            ELSE date_diff('day', last_day, DATE '2026-06-01') END AS "offset"
+FROM last
+"""

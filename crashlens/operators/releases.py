@@ -253,3 +253,9 @@ LEFT JOIN app_sessions s
  AND s.event_timestamp < TIMESTAMPTZ '2026-06-01 00:00:00+00'
 GROUP BY 1, 2
 """
+
+SMALL_SAMPLE_SQL = f"""
+SELECT r.platform, r.version, coalesce(c.sessions, 0) AS sessions, coalesce(c.sessions, 0) < 30 AS small_sample
+FROM ({REPORT_VERSIONS_SQL}) r
+LEFT JOIN ({VERSION_CANDIDATES_SQL}) c USING (platform, version)
+"""

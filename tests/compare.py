@@ -8,7 +8,9 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ("app_sessions", "crash_events", "perf_events", "commit_log", "issue_facts", "issue_ledger", "issue_event_details")
+TABLES = (
+    "app_sessions", "crash_events", "perf_events", "commit_log", "issue_facts", "issue_ledger", "issue_event_details", "report_index",
+)
 
 
 def duck(folder: str):
@@ -26,6 +28,8 @@ def _norm(v):
         return v
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 

@@ -6,8 +6,11 @@ import pytest
 from compare import assert_same, duck
 
 from crashlens import jobs
+from crashlens.operators import archive as AR
 from crashlens.operators import crashes as C
 from crashlens.operators import fixes as X
+from crashlens.operators import freshness as FR
+from crashlens.operators import performance as P
 from crashlens.operators import releases as R
 
 CASES = [
@@ -26,6 +29,19 @@ CASES = [
     ("daily_crashes", jobs.daily_crashes, C.DAILY_CRASHES_SQL),
     ("fix_references", jobs.fix_references, X.FIX_REFERENCES_SQL),
     ("latest_fix", jobs.latest_fix, X.LATEST_FIX_SQL),
+    ("issue_totals", jobs.issue_totals, C.ISSUE_TOTALS_SQL),
+    ("new_issues", jobs.new_issues, C.NEW_ISSUES_SQL),
+    ("issue_changes", jobs.issue_changes, C.ISSUE_CHANGES_SQL),
+    ("week_state", jobs.week_state, C.WEEK_STATE_SQL),
+    ("small_sample", jobs.small_sample, R.SMALL_SAMPLE_SQL),
+    ("latest_perf_day", jobs.latest_perf_day, P.LATEST_PERF_DAY_SQL),
+    ("source_freshness", jobs.source_freshness, FR.SOURCE_FRESHNESS_SQL),
+    ("crash_state", jobs.crash_state, FR.CRASH_STATE_SQL),
+    ("fix_resolution", jobs.fix_resolution, X.FIX_RESOLUTION_SQL),
+    ("fix_status", jobs.fix_status, X.FIX_STATUS_SQL),
+    ("snapshot_with_fixes", jobs.snapshot_with_fixes, X.SNAPSHOT_WITH_FIXES_SQL),
+    ("archive_union", jobs.archive_union, AR.ARCHIVE_UNION_SQL),
+    ("retention_filter", jobs.retention_filter, AR.RETENTION_FILTER_SQL),
 ]
 
 
