@@ -32,7 +32,7 @@ from crashlens.operators import weekly as W
 from crashlens.plans import daily as PD
 from crashlens.plans import weekly as PW
 from crashlens.plans.store import RunStore
-from crashlens.session import new_run_root
+from crashlens.session import new_run_root, stage_small
 from crashlens.sources import export as EX
 from crashlens.sources import history as H
 from crashlens.sources import ingest as IN
@@ -288,8 +288,8 @@ def _store(spark, job, state_root):
 def _fix_chain(t: Tables, as_of: datetime):
     refs = X.fix_references(t.commits, as_of)
     latest = X.latest_fix(refs)
-    resolution = X.fix_resolution(latest, X.known_issues(t.facts, t.crashes, as_of, latest))
-    status = X.fix_status(resolution, t.crashes, t.details, t.facts, as_of)
+    resolution = stage_small(X.fix_resolution(latest, X.known_issues(t.facts, t.crashes, as_of, latest)), "fix_resolution")
+    status = stage_small(X.fix_status(resolution, t.crashes, t.details, t.facts, as_of), "fix_status")
     return refs, latest, resolution, status
 
 

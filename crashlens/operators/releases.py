@@ -15,6 +15,7 @@ from crashlens import config
 from crashlens.functions.ordering import top_per_group
 from crashlens.functions.timewin import on_day, rolling, utc_date, utc_date_of
 from crashlens.functions.versions import newest_first, version_key
+from crashlens.session import stage_small
 
 def session_version():
     return F.col("application.display_version")
@@ -104,15 +105,33 @@ def report_versions(newest: DataFrame, dominant: DataFrame, cap: int = config.MA
 
 
 def releases_at(sessions: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
-    """Candidates, newest, dominant and reported releases of one run."""
+    """Candidates, newest, dominant and reported releases of one run.
+
+    The four lists are computed together and written once as a small table
+    in the shared folder: they hold at most one row per live release, and
+    every crash and performance figure of a report is narrowed to them, so
+    without it each of those sub-plans would scan the day's sessions again.
+    Read back, the table carries its true (tiny) size, so joins against it
+    are planned as broadcasts.
+    """
+    k = ["platform", "version"]
     candidates = version_candidates(sessions, as_of)
     newest = newest_versions(candidates)
     dominant = dominant_versions(candidates)
+    report = report_versions(newest, dominant)
+    lists = (
+        candidates.join(newest.select(*k, F.col("position").alias("newest_position")), k, "left")
+        .join(dominant.select(*k, F.col("position").alias("dominant_position")), k, "left")
+        .join(report.select(*k, F.col("position").alias("report_position"), "role"), k, "left")
+    )
+    lists = stage_small(lists, "release_lists")
     return {
-        "candidates": candidates,
-        "newest": newest,
-        "dominant": dominant,
-        "report": report_versions(newest, dominant),
+        "candidates": lists.select(*k, "sessions", "devices"),
+        "newest": lists.where(F.col("newest_position").isNotNull()).select(*k, F.col("newest_position").alias("position")),
+        "dominant": lists.where(F.col("dominant_position").isNotNull()).select(
+            *k, "sessions", F.col("dominant_position").alias("position")
+        ),
+        "report": lists.where(F.col("report_position").isNotNull()).select(*k, F.col("report_position").alias("position"), "role"),
     }
 
 
@@ -142,12 +161,12 @@ def small_sample(report: DataFrame, candidates: DataFrame, minimum: int = config
     )
 
 
-def approx_release_devices(sessions: DataFrame, as_of: datetime, days: float = 91, rsd: float = 0.008) -> DataFrame:
+def approx_release_devices(sessions: DataFrame, as_of: datetime, days: float = 91, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct devices and sessions per release and UTC day.
 
     HyperLogLog++ sketches merge across partitions, so the cost does not grow
-    with the number of distinct ids; ``rsd`` 0.008 keeps two standard errors
-    under 2%.
+    with the number of distinct ids.  ``rsd`` 0.01 gives 2^14 registers per
+    sketch, a standard error of 0.81%, so 1.96 standard errors stay under 2%.
     """
     s = sessions_with_version(sessions).where(rolling(F.col("event_timestamp"), as_of, days))
     return s.groupBy("platform", "version", utc_date(F.col("event_timestamp")).alias("day")).agg(

@@ -25,6 +25,7 @@ from crashlens.operators import scorecard as S
 from crashlens.operators import trends as T
 from crashlens.operators.state import history_upsert, promoted_baseline
 from crashlens.plans.store import RunStore
+from crashlens.session import stage_small
 from crashlens.sources.history import history_scan
 from crashlens.sources.tables import Tables
 
@@ -49,8 +50,8 @@ def fix_statuses(t: Tables, facts: DataFrame, as_of: datetime) -> tuple[DataFram
     """Fix map of the commit look-back: (resolution, status)."""
     latest = X.latest_fix(X.fix_references(t.commits, as_of))
     known = X.known_issues(facts, t.crashes, as_of, latest)
-    resolution = X.fix_resolution(latest, known)
-    return resolution, X.fix_status(resolution, t.crashes, t.details, facts, as_of)
+    resolution = stage_small(X.fix_resolution(latest, known), "fix_resolution")
+    return resolution, stage_small(X.fix_status(resolution, t.crashes, t.details, facts, as_of), "fix_status")
 
 
 def daily_release_report(t: Tables, store: RunStore, as_of: datetime) -> DailyRun:

@@ -63,10 +63,9 @@ def weekly_issue_stage(t: Tables, store: RunStore, as_of: datetime) -> IssueWeek
     facts_prev = facts_prev if facts_prev is not None else t.facts
 
     latest = X.latest_fix(X.fix_references(t.commits, as_of))
-    resolution = X.fix_resolution(latest, X.known_issues(facts_prev, t.crashes, as_of, latest))
-    status = X.fix_status(resolution, t.crashes, t.details, facts_prev, as_of)
+    resolution = store.write("fix_resolution", day, X.fix_resolution(latest, X.known_issues(facts_prev, t.crashes, as_of, latest)))
+    status = store.write("fix_status", day, X.fix_status(resolution, t.crashes, t.details, facts_prev, as_of))
     fix_map = store.write("fix_map", day, X.fix_map(resolution, status))
-    status = store.write("fix_status", day, status)
 
     snapshot = store.write("snapshot", day, snapshot)
     stored_baseline = store.read_latest_before("baseline", day, SNAPSHOT)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
@@ -46,3 +46,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_root(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one job's state."""
     return f"{shared_dir(spark)}/crashlens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_small(df: DataFrame, name: str) -> DataFrame:
+    """Write a small result once under the shared folder and read it back.
+
+    Used for per-run lists (releases, fix map) that many sub-plans join to:
+    the lists are computed from large tables once, later plans read a tiny
+    table whose file size Spark knows, so joins to it become broadcasts.
+    """
+    spark = df.sparkSession
+    path = new_run_root(spark, name)
+    df.coalesce(1).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
