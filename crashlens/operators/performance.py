@@ -74,9 +74,30 @@ def perf_event_selection(
     return select_perf_events(perf.where(rolling(F.col("event_timestamp"), as_of, days)), domain)
 
 
+def window_rows(perf: DataFrame, releases: DataFrame, as_of: datetime, days: float, domain: str = config.FIRST_PARTY_DOMAIN) -> DataFrame:
+    """Selected rows of every metric family in the window, narrowed to the listed releases."""
+    return for_releases(select_perf_events(perf.where(rolling(F.col("event_timestamp"), as_of, days)), domain), releases)
+
+
 def _window_kind(perf: DataFrame, releases: DataFrame, as_of: datetime, days: float, kind: str, domain: str) -> DataFrame:
-    rows = select_perf_events(perf.where(rolling(F.col("event_timestamp"), as_of, days)), domain).where(F.col("kind") == kind)
-    return for_releases(rows, releases)
+    return window_rows(perf, releases, as_of, days, domain).where(F.col("kind") == kind)
+
+
+def name_aggregates(rows: DataFrame, keys: tuple[str, ...] = ("platform", "version")) -> DataFrame:
+    """Per release, metric family and name: every figure the trace, screen and endpoint lists need.
+
+    One aggregate serves all three lists, so a report that needs all of them
+    shuffles the window's rows once.  Each row belongs to one family, so the
+    families never mix inside a group; figures a family does not use are NULL
+    or zero there.
+    """
+    return rows.groupBy(*keys, "kind", "name").agg(
+        F.count(F.lit(1)).alias("n"),
+        _pct("duration_us", F.array(F.lit(0.5), F.lit(0.95))).alias("q"),
+        F.avg(as_ratio_decimal(F.col("slow_frame_ratio"))).alias("slow_mean"),
+        F.avg(as_ratio_decimal(F.col("frozen_frame_ratio"))).alias("frozen_mean"),
+        F.count_if(F.col("response_code") >= 400).alias("errors"),
+    )
 
 
 def trace_latency(
@@ -92,12 +113,23 @@ def trace_latency(
     return trace_stats(rows, k, keys)
 
 
+def _of_family(rows: DataFrame, kind: str) -> DataFrame:
+    """Rows of one family with every column :func:`name_aggregates` reads."""
+    present = set(rows.columns)
+    needed = {"kind": F.lit(kind), "slow_frame_ratio": F.lit(None).cast("double"),
+              "frozen_frame_ratio": F.lit(None).cast("double"), "response_code": F.lit(None).cast("long")}
+    missing = {c: v for c, v in needed.items() if c not in present}
+    return rows.withColumns(missing) if missing else rows
+
+
 def trace_stats(rows: DataFrame, k: int | None, keys: tuple[str, ...] = ("platform", "version")) -> DataFrame:
-    grouped = rows.groupBy(*keys, F.col("name").alias("trace")).agg(
-        F.count(F.lit(1)).alias("n"), _pct("duration_us", F.array(F.lit(0.5), F.lit(0.95))).alias("q")
-    )
-    out = grouped.select(
-        *keys, "trace", "n", ms_half_up(F.col("q")[0]).alias("p50_ms"), ms_half_up(F.col("q")[1]).alias("p95_ms")
+    return traces_from(name_aggregates(_of_family(rows, "trace"), keys), k, keys)
+
+
+def traces_from(aggregates: DataFrame, k: int | None, keys: tuple[str, ...] = ("platform", "version")) -> DataFrame:
+    """The trace list from :func:`name_aggregates`: top ``k`` traces by count."""
+    out = aggregates.where(F.col("kind") == "trace").select(
+        *keys, F.col("name").alias("trace"), "n", ms_half_up(F.col("q")[0]).alias("p50_ms"), ms_half_up(F.col("q")[1]).alias("p95_ms")
     )
     return top_per_group(out, list(keys), [F.desc("n"), F.asc("trace")], k).select(
         *keys, "trace", "n", "p50_ms", "p95_ms", "rank"
@@ -121,19 +153,20 @@ def screen_rendering(
 def screen_stats(
     rows: DataFrame, min_n: int, k: int | None, keys: tuple[str, ...] = ("platform", "version")
 ) -> DataFrame:
-    grouped = rows.groupBy(*keys, F.col("name").alias("screen")).agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.avg(as_ratio_decimal(F.col("slow_frame_ratio"))).alias("slow_mean"),
-        F.avg(as_ratio_decimal(F.col("frozen_frame_ratio"))).alias("frozen_mean"),
-        _pct("duration_us", 0.5).alias("dwell"),
-    )
-    out = grouped.where(F.col("samples") >= min_n).select(
+    return screens_from(name_aggregates(_of_family(rows, "screen"), keys), min_n, k, keys)
+
+
+def screens_from(
+    aggregates: DataFrame, min_n: int, k: int | None, keys: tuple[str, ...] = ("platform", "version")
+) -> DataFrame:
+    """The screen list from :func:`name_aggregates`: at least ``min_n`` samples, top ``k`` by slow rate."""
+    out = aggregates.where((F.col("kind") == "screen") & (F.col("n") >= min_n)).select(
         *keys,
-        "screen",
-        "samples",
+        F.col("name").alias("screen"),
+        F.col("n").alias("samples"),
         mean_percent_half_up(F.col("slow_mean"), 1).alias("slow_pct"),
         mean_percent_half_up(F.col("frozen_mean"), 2).alias("frozen_pct"),
-        seconds_1dp_half_up(F.col("dwell")).alias("p50_dwell_s"),
+        seconds_1dp_half_up(F.col("q")[0]).alias("p50_dwell_s"),
     )
     return top_per_group(out, list(keys), [F.desc_nulls_last("slow_pct"), F.asc("screen")], k).select(
         *keys, "screen", "samples", "slow_pct", "frozen_pct", "p50_dwell_s", "rank"
@@ -158,14 +191,16 @@ def endpoint_latency(
 def endpoint_stats(
     rows: DataFrame, min_n: int, k: int | None, keys: tuple[str, ...] = ("platform", "version")
 ) -> DataFrame:
-    grouped = rows.groupBy(*keys, F.col("name").alias("endpoint")).agg(
-        F.count(F.lit(1)).alias("n"),
-        _pct("duration_us", F.array(F.lit(0.5), F.lit(0.95))).alias("q"),
-        F.count_if(F.col("response_code") >= 400).alias("errors"),
-    )
-    out = grouped.where(F.col("n") >= min_n).select(
+    return endpoints_from(name_aggregates(_of_family(rows, "request"), keys), min_n, k, keys)
+
+
+def endpoints_from(
+    aggregates: DataFrame, min_n: int, k: int | None, keys: tuple[str, ...] = ("platform", "version")
+) -> DataFrame:
+    """The endpoint list from :func:`name_aggregates`: at least ``min_n`` requests, top ``k`` by P95."""
+    out = aggregates.where((F.col("kind") == "request") & (F.col("n") >= min_n)).select(
         *keys,
-        "endpoint",
+        F.col("name").alias("endpoint"),
         "n",
         ms_half_up(F.col("q")[0]).alias("p50_ms"),
         ms_half_up(F.col("q")[1]).alias("p95_ms"),

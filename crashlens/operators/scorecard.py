@@ -18,6 +18,7 @@ from crashlens.operators import crashes as C
 from crashlens.operators import freshness as FR
 from crashlens.operators import performance as P
 from crashlens.operators import releases as R
+from crashlens.session import stage_small
 
 # Metrics compared between releases, in report order: (name, unit, direction).
 COMPARED_METRICS = (
@@ -40,9 +41,10 @@ def scorecard_parts(
     """Every per-release table the scorecard joins, keyed by name."""
     rel = R.releases_at(sessions, as_of)
     report = rel["report"]
-    traces = P.trace_latency(perf, report, as_of)
-    screens = P.screen_rendering(perf, report, as_of)
-    endpoints = P.endpoint_latency(perf, report, as_of)
+    perf_names = stage_small(P.name_aggregates(P.window_rows(perf, report, as_of, config.PERF_DAYS)), "perf_names")
+    traces = P.traces_from(perf_names, config.TOP_TRACES)
+    screens = P.screens_from(perf_names, config.MIN_SCREEN_SAMPLES, config.TOP_SCREENS)
+    endpoints = P.endpoints_from(perf_names, config.MIN_ENDPOINT_REQUESTS, config.TOP_ENDPOINTS)
     fresh = freshness if freshness is not None else FR.source_freshness(sessions, crashes, perf, as_of)
     issues = C.crash_issues(crashes, report, as_of)
     return {

@@ -20,6 +20,7 @@ from crashlens.functions.versions import newest_first
 from crashlens.operators import performance as P
 from crashlens.operators.crashes import crash_rate
 from crashlens.operators.releases import for_releases, sessions_with_version
+from crashlens.session import stage_small
 
 WEEK = timedelta(days=config.WEEK_DAYS)
 RUN_KEYS = ("run", "platform", "version")
@@ -110,9 +111,10 @@ def weekly_performance_runs(perf: DataFrame, sessions: DataFrame, runs: list[dat
     """Weekly start-up percentiles, worst screen and API error rate of each run's weekly releases."""
     rel = weekly_releases(sessions, runs).select("run", "platform", "version")
     rows = for_releases_by_run(with_run(P.select_perf_events(perf), "event_timestamp", runs), rel)
-    traces = P.trace_stats(rows.where(F.col("kind") == "trace"), config.TOP_TRACES, RUN_KEYS)
-    screens = P.screen_stats(rows.where(F.col("kind") == "screen"), config.MIN_SCREEN_SAMPLES, config.TOP_SCREENS, RUN_KEYS)
-    endpoints = P.endpoint_stats(rows.where(F.col("kind") == "request"), config.MIN_ENDPOINT_REQUESTS, config.TOP_ENDPOINTS, RUN_KEYS)
+    names = stage_small(P.name_aggregates(rows, RUN_KEYS), "weekly_perf_names")
+    traces = P.traces_from(names, config.TOP_TRACES, RUN_KEYS)
+    screens = P.screens_from(names, config.MIN_SCREEN_SAMPLES, config.TOP_SCREENS, RUN_KEYS)
+    endpoints = P.endpoints_from(names, config.MIN_ENDPOINT_REQUESTS, config.TOP_ENDPOINTS, RUN_KEYS)
     k = list(RUN_KEYS)
     out = (
         rel.join(P.start_percentiles(traces, RUN_KEYS), k, "left")

@@ -51,11 +51,13 @@ def new_run_root(spark: SparkSession, job: str) -> str:
 def stage_small(df: DataFrame, name: str) -> DataFrame:
     """Write a small result once under the shared folder and read it back.
 
-    Used for per-run lists (releases, fix map) that many sub-plans join to:
-    the lists are computed from large tables once, later plans read a tiny
-    table whose file size Spark knows, so joins to it become broadcasts.
+    Used for per-run results (release lists, fix map, per-name performance
+    figures) that many sub-plans read: they are computed from large tables
+    once, and later plans read a small table whose file size Spark knows, so
+    joins to it become broadcasts.  ``repartition(1)`` moves only the finished
+    result into one file; the aggregation that produced it stays parallel.
     """
     spark = df.sparkSession
     path = new_run_root(spark, name)
-    df.coalesce(1).write.parquet(path)
+    df.repartition(1).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
