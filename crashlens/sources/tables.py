@@ -91,3 +91,44 @@ def stream_path(spark: SparkSession, folder: str, name: str) -> str:
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return path
     return path[:-1] + "[" + path[-1] + "]"
+
+
+# Where each telemetry kind keeps its release version.
+VERSION_PATHS = {
+    "app_sessions": "application.display_version",
+    "crash_events": "application.display_version",
+    "perf_events": "app_display_version",
+}
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
+def telemetry_scan(spark: SparkSession, table: str, sources: dict[str, list[str]]) -> DataFrame:
+    """One telemetry table over all platforms, each read from its own export.
+
+    ``sources`` maps a platform to its export paths, preferred first (for
+    sessions: the real-time export, then the batch one).  A later path is used
+    only when every earlier one is confirmed missing; any other read error is
+    raised, never answered with a fallback.  Rows carry their ``platform``,
+    a ``version`` taken from the kind's own version field, and ``from_fallback``
+    telling whether a later path was used.
+    """
+    parts = []
+    for platform, paths in sources.items():
+        chosen = next((i for i, p in enumerate(paths) if path_exists(spark, p)), None)
+        if chosen is None:
+            raise FileNotFoundError(f"no export of {table} for {platform}: {paths}")
+        df = spark.read.schema(TABLES[table]).parquet(paths[chosen])
+        parts.append(
+            df.withColumn("platform", F.lit(platform))
+            .withColumn("version", F.col(VERSION_PATHS[table]))
+            .withColumn("from_fallback", F.lit(chosen > 0))
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -70,3 +70,35 @@ def test_fix_tags_outside_window_are_ignored(spark):
     df = spark.createDataFrame(rows, "commit_hash string, platform string, authored_at timestamp, subject string")
     refs = fix_references(df, datetime(2026, 6, 1, tzinfo=timezone.utc), 14)
     assert [r.short_id for r in refs.collect()] == ["00000001"]
+
+
+def test_telemetry_scan_prefers_primary_and_falls_back_only_when_missing(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from crashlens.sources.schemas import TABLES
+    from crashlens.sources.tables import telemetry_scan
+
+    t = datetime(2026, 5, 30, tzinfo=timezone.utc)
+    schema = TABLES["app_sessions"]
+    names = [f.name for f in schema.fields]
+
+    def session(sid, version):
+        values = {"event_timestamp": t, "instance_id": "d1", "session_id": sid, "platform": "x", "application": (version, "1")}
+        return tuple(values.get(n) for n in names)
+
+    def write(path, rows):
+        spark.createDataFrame(rows, schema).write.parquet(str(path))
+
+    write(tmp_path / "ios_rt", [session("s1", "1.0")])
+    write(tmp_path / "ios_batch", [session("old", "0.9")])
+    write(tmp_path / "android_batch", [session("s2", "2.0"), session("s3", "2.0")])
+    out = telemetry_scan(
+        spark,
+        "app_sessions",
+        {
+            "ios": [str(tmp_path / "ios_rt"), str(tmp_path / "ios_batch")],
+            "android": [str(tmp_path / "android_rt_missing"), str(tmp_path / "android_batch")],
+        },
+    )
+    got = sorted((r.platform, r.session_id, r.version, r.from_fallback) for r in out.collect())
+    assert got == [("android", "s2", "2.0", True), ("android", "s3", "2.0", True), ("ios", "s1", "1.0", False)]
