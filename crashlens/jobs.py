@@ -586,7 +586,7 @@ def alert_summary(spark, data_dir, as_of: datetime = AS_OF):
     """The run's alert level and its findings."""
     t = _t(spark, data_dir)
     parts, card = _scorecard(spark, data_dir, as_of)
-    snapshot = C.issue_snapshot(t.crashes, as_of)
+    snapshot = stage_small(C.issue_snapshot(t.crashes, as_of), "issue_snapshot")
     new = C.new_issues(snapshot, C.issue_snapshot(t.crashes, as_of - timedelta(days=1)))
     with_fixes = X.snapshot_with_fixes(snapshot, _fix_chain(t, as_of)[3])
     return S.alert_summary(S.traffic_light(card), parts["report"], new, with_fixes, parts["freshness"])

@@ -69,7 +69,7 @@ def daily_release_report(t: Tables, store: RunStore, as_of: datetime) -> DailyRu
     comparison = S.release_comparison(card, newest)
     verdict = S.release_verdict(comparison, newest)
 
-    snapshot = C.issue_snapshot(t.crashes, as_of)
+    snapshot = store.write("snapshot", day, C.issue_snapshot(t.crashes, as_of))
     stored_ids = store.read_latest_before("daily_issues", day)
     previous = stored_ids if stored_ids is not None else C.issue_snapshot(t.crashes, as_of - timedelta(days=1))
     new = store.write("new_issues", day, C.new_issues(snapshot, previous))
