@@ -53,7 +53,9 @@ def _empty(t: Tables, schema):
 def weekly_issue_stage(t: Tables, store: RunStore, as_of: datetime) -> IssueWeek:
     spark = t.spark
     day = utc_date_of(as_of)
-    snapshot = C.issue_snapshot(t.crashes, as_of)
+    # Stored before the check so the check reads the stored rows; an empty
+    # snapshot still stops the run before any baseline is promoted.
+    snapshot = store.write("snapshot", day, C.issue_snapshot(t.crashes, as_of))
     snap_rows = snapshot.select(
         F.lit(day).alias("day"), "platform", "issue_id", F.col("issue_title").alias("title"), "events", "users", "latest"
     )
@@ -67,7 +69,6 @@ def weekly_issue_stage(t: Tables, store: RunStore, as_of: datetime) -> IssueWeek
     status = store.write("fix_status", day, X.fix_status(resolution, t.crashes, t.details, facts_prev, as_of))
     fix_map = store.write("fix_map", day, X.fix_map(resolution, status))
 
-    snapshot = store.write("snapshot", day, snapshot)
     stored_baseline = store.read_latest_before("baseline", day, SNAPSHOT)
     if stored_baseline is not None:
         previous = stored_baseline.withColumnRenamed("title", "issue_title")
