@@ -6,6 +6,7 @@ import math
 import random
 from datetime import date, datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashlens.operators import archive as AR
@@ -123,3 +124,16 @@ def test_retention_keeps_undated_and_recent(spark):
     out = AR.retention_filter(spark.createDataFrame(rows, ARCHIVE), AS_OF, 90)
     assert sorted(r.url for r in out.collect()) == ["keep-edge", "keep-invalid-date", "keep-undated"]
     assert date(2026, 6, 1).toordinal() - date(2026, 3, 3).toordinal() == 90
+
+
+def test_weekly_run_refuses_an_empty_snapshot_and_keeps_no_baseline(spark, sf001, tmp_path):
+    from crashlens import jobs
+    from crashlens.operators.state import EmptySnapshotError
+    from crashlens.plans.store import RunStore
+
+    # Long before any crash in the tables, so every platform's snapshot is empty.
+    quiet = datetime(2020, 1, 6, tzinfo=UTC)
+    root = str(tmp_path / "state")
+    with pytest.raises(EmptySnapshotError):
+        jobs.weekly_issue_report(spark, sf001, as_of=quiet, state_root=root)
+    assert RunStore(spark, root).runs("baseline") == []
