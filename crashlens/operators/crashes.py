@@ -314,7 +314,7 @@ ISSUE_SNAPSHOT_SQL = _PLATFORM_ISSUES_SQL.format(flag="is_fatal", window=_WEEK_S
 NONFATAL_ISSUES_SQL = _PLATFORM_ISSUES_SQL.format(flag="is_fatal = false", window=_WEEK_SQL)
 
 
-def _per_release_sql(releases_sql: str) -> str:
+def crash_rate_sql(releases_sql: str) -> str:
     return f"""
 SELECT r.platform, r.version, crash_events, sessions, affected_installs,
        CASE WHEN sessions = 0 THEN NULL
@@ -387,7 +387,7 @@ LEFT JOIN counts USING (platform, version)
 
 
 CRASH_ISSUES_SQL = _crash_issues_sql(REPORT_VERSIONS_SQL)
-CRASH_RATE_SQL = _per_release_sql(REPORT_VERSIONS_SQL)
+CRASH_RATE_SQL = crash_rate_sql(REPORT_VERSIONS_SQL)
 CRASH_FREE_SESSIONS_SQL = _crash_free_sessions_sql(REPORT_VERSIONS_SQL)
 DAILY_CRASHES_SQL = _daily_crashes_sql(NEWEST_VERSIONS_SQL)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.crashes import collapse_titles
+from crashlens.operators.fixes import SNAPSHOT_WITH_FIXES_SQL
 
 LEDGER_COLUMNS = [
     "issue_id", "platform", "title", "type", "first_seen", "disposition", "badge", "events", "note", "fix_commit", "fix_subject",
@@ -85,3 +86,24 @@ def issue_timeline(log: DataFrame, changes: DataFrame, snapshot_fixes: DataFrame
         log.select("day", "platform", "issue_id", "kind"), ["day", "platform", "issue_id", "kind"], "left_anti"
     )
     return log.unionByName(fresh)
+
+
+# Plain SQL (DuckDB) at the default run instant, 2026-06-01 00:00 UTC, over
+# tables registered as views under their names; tests compare with it.
+ISSUE_LEDGER_UPDATE_SQL = f"""
+WITH cur AS (
+  SELECT platform, issue_id,
+         first(issue_title ORDER BY events DESC, issue_title ASC NULLS LAST) AS title,
+         sum(events) AS events, max(fix_status) AS fix_status,
+         max(fix_commit) AS fix_commit, max(fix_subject) AS fix_subject
+  FROM ({SNAPSHOT_WITH_FIXES_SQL})
+  GROUP BY 1, 2)
+SELECT c.issue_id, c.platform, c.title, 'FATAL' AS type,
+       coalesce(p.first_seen, DATE '2026-06-01') AS first_seen,
+       coalesce(c.fix_status, nullif(p.disposition, ''), 'unhandled') AS disposition,
+       CASE WHEN p.issue_id IS NOT NULL THEN 'carried' ELSE 'new' END AS badge,
+       c.events, p.note,
+       coalesce(c.fix_commit, p.fix_commit) AS fix_commit,
+       coalesce(c.fix_subject, p.fix_subject) AS fix_subject
+FROM cur c LEFT JOIN issue_ledger p ON p.issue_id = c.issue_id AND p.platform = c.platform
+"""

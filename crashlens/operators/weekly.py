@@ -18,8 +18,8 @@ from crashlens.functions.ordering import top_per_group
 from crashlens.functions.timewin import truncate_to_minute, ts_lit, utc, utc_date
 from crashlens.functions.versions import newest_first
 from crashlens.operators import performance as P
-from crashlens.operators.crashes import crash_rate
-from crashlens.operators.releases import for_releases, sessions_with_version
+from crashlens.operators.crashes import crash_rate, crash_rate_sql
+from crashlens.operators.releases import VERSION_KEY_SQL, for_releases, sessions_with_version
 from crashlens.session import stage_small
 
 WEEK = timedelta(days=config.WEEK_DAYS)
@@ -186,3 +186,28 @@ def weekly_metric_changes(current: DataFrame, history: DataFrame, run_day) -> Da
         *k, "value", "base_day", "base",
         (F.col("value").cast("decimal(38,6)") - F.col("base").cast("decimal(38,6)")).cast("double").alias("delta"),
     )
+
+
+# Plain SQL (DuckDB) at the default run instant, 2026-06-01 00:00 UTC, over
+# tables registered as views under their names; tests compare with it.
+_WEEK_RELEASES_SQL = f"""
+SELECT platform, version, sessions, devices, position FROM (
+  SELECT platform, version, sessions, devices, row_number() OVER (
+           PARTITION BY platform
+           ORDER BY sessions DESC, {VERSION_KEY_SQL.format(v='version')} DESC, version DESC) AS position
+  FROM (SELECT platform, application.display_version AS version,
+               count(DISTINCT session_id) AS sessions, count(DISTINCT instance_id) AS devices
+        FROM app_sessions
+        WHERE event_timestamp >= TIMESTAMPTZ '2026-05-25 00:00:00+00'
+          AND event_timestamp < TIMESTAMPTZ '2026-06-01 00:00:00+00'
+          AND application.display_version IS NOT NULL
+        GROUP BY 1, 2
+        HAVING count(DISTINCT session_id) >= 5))
+WHERE position <= 2
+"""
+
+WEEKLY_ADOPTION_SQL = f"""
+SELECT r.platform, r.version, r.position, r.sessions, r.devices, c.crash_events, c.crash_rate
+FROM ({_WEEK_RELEASES_SQL}) r
+JOIN ({crash_rate_sql(_WEEK_RELEASES_SQL)}) c USING (platform, version)
+"""

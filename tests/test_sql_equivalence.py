@@ -10,8 +10,10 @@ from crashlens.operators import archive as AR
 from crashlens.operators import crashes as C
 from crashlens.operators import fixes as X
 from crashlens.operators import freshness as FR
+from crashlens.operators import ledger as L
 from crashlens.operators import performance as P
 from crashlens.operators import releases as R
+from crashlens.operators import weekly as W
 
 CASES = [
     ("version_candidates", jobs.version_candidates, R.VERSION_CANDIDATES_SQL),
@@ -42,6 +44,8 @@ CASES = [
     ("snapshot_with_fixes", jobs.snapshot_with_fixes, X.SNAPSHOT_WITH_FIXES_SQL),
     ("archive_union", jobs.archive_union, AR.ARCHIVE_UNION_SQL),
     ("retention_filter", jobs.retention_filter, AR.RETENTION_FILTER_SQL),
+    ("weekly_adoption", jobs.weekly_adoption, W.WEEKLY_ADOPTION_SQL),
+    ("issue_ledger_update", jobs.issue_ledger_update, L.ISSUE_LEDGER_UPDATE_SQL),
 ]
 
 
