@@ -102,3 +102,15 @@ def test_telemetry_scan_prefers_primary_and_falls_back_only_when_missing(spark,
     )
     got = sorted((r.platform, r.session_id, r.version, r.from_fallback) for r in out.collect())
     assert got == [("android", "s2", "2.0", True), ("android", "s3", "2.0", True), ("ios", "s1", "1.0", False)]
+
+
+def test_stage_small_keeps_the_rows_and_drops_the_source_plan(spark):
+    from pyspark.sql import functions as F
+
+    from crashlens.session import stage_small
+
+    source = spark.range(50).withColumn("double", F.col("id") * 2).where(F.col("id") % 3 != 0)
+    staged = stage_small(source, "test_stage")
+    assert sorted(staged.collect()) == sorted(source.collect())
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert "Range" not in plan and "FileScan parquet" in plan
