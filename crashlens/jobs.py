@@ -552,11 +552,14 @@ def daily_history_backfill(
     store = _store(spark, "daily_history_backfill", state_root)
     run_days = spark.createDataFrame([(x,) for x in days], "run_day date")
     metrics = store.write("metrics", "all", TR.daily_metrics_runs(t.sessions, t.crashes, t.perf, run_days))
-    history = spark.createDataFrame([], HISTORY)
+    # The first run reads the newest stored history before it (none in a fresh
+    # store); every later run reads the table the run before it just wrote,
+    # without listing the store again.
+    history = store.read_latest_before("history", days[0], HISTORY)
+    if history is None:
+        history = spark.createDataFrame([], HISTORY)
     for day in days:
-        prev = store.read_latest_before("history", day, HISTORY)
-        prev = prev if prev is not None else history
-        history = store.write("history", day, ST.history_upsert(prev, metrics.where(F.col("day") == F.lit(day)), day))
+        history = store.write("history", day, ST.history_upsert(history, metrics.where(F.col("day") == F.lit(day)), day))
     return history.select(
         "day", "platform", "version", "crash_events_1d", "affected_installs_1d", "sessions_1d", "start_p50_1d", "start_p95_1d", "perf_day"
     )
