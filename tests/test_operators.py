@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,3 +137,15 @@ def test_weekly_run_refuses_an_empty_snapshot_and_keeps_no_baseline(spark, sf001
     with pytest.raises(EmptySnapshotError):
         jobs.weekly_issue_report(spark, sf001, as_of=quiet, state_root=root)
     assert RunStore(spark, root).runs("baseline") == []
+
+
+def test_history_backfill_rerun_gives_the_same_history(spark, sf001, tmp_path):
+    from crashlens import jobs
+
+    start = datetime(2026, 5, 26, tzinfo=UTC)
+    root = str(tmp_path / "state")
+    first = sorted(jobs.daily_history_backfill(spark, sf001, start=start, state_root=root).collect())
+    again = sorted(jobs.daily_history_backfill(spark, sf001, start=start, state_root=root).collect())
+    assert first == again
+    run_days = {date(2026, 5, 26) + timedelta(days=i) for i in range(7)}
+    assert first and {r.day for r in first} <= run_days
