@@ -29,18 +29,16 @@ class RunStore:
         return f"{self.root}/{table}/run={run}"
 
     def runs(self, table: str) -> list[str]:
-        """Complete runs of a table, oldest first."""
-        p, fs = self._fs(f"{self.root}/{table}")
-        if not fs.exists(p):
+        """Complete runs of a table, oldest first.
+
+        One glob over the commit markers finds them, so the cost is one
+        listing however many runs the table holds.
+        """
+        p, fs = self._fs(f"{self.root}/{table}/run=*/_SUCCESS")
+        found = fs.globStatus(p)
+        if found is None:
             return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("run="):
-                marker, _ = self._fs(st.getPath().toString() + "/_SUCCESS")
-                if fs.exists(marker):
-                    out.append(name[len("run="):])
-        return sorted(out)
+        return sorted(st.getPath().getParent().getName()[len("run="):] for st in found)
 
     def latest_before(self, table: str, run: date | str) -> str | None:
         earlier = [r for r in self.runs(table) if r < str(run)]
