@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import decontamination, exact_dedup, quality
+from crashlens.llm import decontamination, exact_dedup, licenses, page_text, quality, secrets
 from crashlens.llm.common import table
 
 
@@ -26,3 +26,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of equal documents that each document belongs to, and which one stays."""
     return exact_dedup.mark_copies(table(spark, folder, "documents")).select("row.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of each web page."""
+    return page_text.page_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens in each document, by pattern and by compression."""
+    found = secrets.find_secrets(table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = secrets.joined("spans", secrets.KINDS[:3])
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(base, 256).alias("base_sha256"), secrets.joined("spans").alias("spans"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in the documents."""
+    return licenses.find_licenses(table(spark, folder, "documents"))
