@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import decontamination, exact_dedup, licenses, page_text, quality, secrets
+from crashlens.llm import decontamination, exact_dedup, licenses, page_text, quality, secrets, subword
 from crashlens.llm.common import table
 
 
@@ -44,3 +44,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in the documents."""
     return licenses.find_licenses(table(spark, folder, "documents"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The subword pieces of each document."""
+    return subword.encode_texts(table(spark, folder, "documents"))
