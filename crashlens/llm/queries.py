@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import decontamination, exact_dedup, licenses, page_text, quality, secrets, subword
+from crashlens.llm import decontamination, exact_dedup, language_model, licenses, page_text, quality, secrets, subword
 from crashlens.llm.common import table
 
 
@@ -49,3 +49,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The subword pieces of each document."""
     return subword.encode_texts(table(spark, folder, "documents"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model of the others."""
+    return language_model.score_texts(table(spark, folder, "documents"))
