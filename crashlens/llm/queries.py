@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import decontamination, exact_dedup, language_model, licenses, page_text, quality, secrets, subword
+from crashlens.llm import decontamination, exact_dedup, language_model, licenses, ngram_join, page_text, quality, secrets, subword
 from crashlens.llm.common import table
 
 
@@ -54,3 +54,8 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a language model of the others."""
     return language_model.score_texts(table(spark, folder, "documents"))
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar documents that each document belongs to."""
+    return ngram_join.near_duplicates(table(spark, folder, "documents"))
