@@ -65,9 +65,13 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def _links(texts: DataFrame, shared, ngram: int) -> DataFrame:
     """Pairs of set ids (a, b) that join all similar sets into groups."""
-    prefixes = map_batches(texts, _prefixes(shared, ngram), "gram bigint, set_id bigint").distinct()
-    meeting = prefixes.groupBy("gram").agg(F.min("set_id").alias("place"), F.count("*").alias("n")).where("n > 1")
-    places = stage(prefixes.join(meeting, "gram").select("set_id", "place").distinct(), "meeting-places")
+    # Dealt by n-gram once; the steps up to the join all use that partitioning.
+    prefixes = map_batches(texts, _prefixes(shared, ngram), "gram bigint, set_id bigint, level int").repartition("gram").dropDuplicates(["gram", "set_id"])
+    common = prefixes.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # Similar sets are of the same level of size or of two adjacent ones.
+    near = prefixes.join(common, "gram").select("gram", "set_id", F.explode(F.array(F.col("level"), F.col("level") + 1)).alias("level"))
+    meeting = near.groupBy("gram", "level").agg(F.min("set_id").alias("place"), F.count("*").alias("n")).where("n > 1")
+    places = stage(near.join(meeting, ["gram", "level"]).select("set_id", "place").distinct(), "meeting-places")
     blocks = places.groupBy("place").agg(F.ceil(F.count("*") / TREE_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     trees = places.join(blocks, "place").select("set_id", "place", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
@@ -129,7 +133,7 @@ def _repeated(ngram: int) -> Callable:
 
 def _ordered(grams: np.ndarray, often: np.ndarray) -> np.ndarray:
     """The set in the common order, as numbers that carry it: frequent n-grams have the highest bit."""
-    last = np.isin(grams, often, assume_unique=True) if len(often) else np.zeros(len(grams), dtype=bool)
+    last = often[np.minimum(np.searchsorted(often, grams), len(often) - 1)] == grams if len(often) else np.zeros(len(grams), dtype=bool)
     return np.sort((grams >> np.uint64(1)) | (last.astype(np.uint64) << np.uint64(63)))
 
 
@@ -139,8 +143,9 @@ def _prefixes(shared, ngram: int) -> Callable:
             different = {_set_id(s): s for s in sets if len(s)}
             firsts = [_ordered(s, shared.value)[: len(s) - (4 * len(s) + 4) // 5 + 1] for s in different.values()]
             if firsts:
-                ids = np.repeat(np.array(list(different), dtype=np.int64), [len(f) for f in firsts])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts).view(np.int64)), pa.array(ids)], ["gram", "set_id"])
+                levels = np.floor(np.log([len(s) for s in different.values()]) / np.log(1.2501)).astype(np.int32)
+                ids, levels = (np.repeat(x, [len(f) for f in firsts]) for x in (np.array(list(different), dtype=np.int64), levels))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts).view(np.int64)), pa.array(ids), pa.array(levels)], ["gram", "set_id", "level"])
 
     return prefixes
 
