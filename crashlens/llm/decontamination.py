@@ -213,6 +213,8 @@ def _matches(words: np.ndarray, items: Items) -> Iterator[tuple[np.ndarray, np.n
         suffixes, owners = items.suffixes[mine], items.owners[mine]
         low, high = (np.searchsorted(in_order, order_key[n + suffixes], side) for side in ("left", "right"))
         places = high - low
+        if not places.any():
+            continue
         cuts = np.searchsorted(np.cumsum(places), np.arange(0, places.sum(), _MATCHES_AT_ONCE) + 1)
         for a, b in zip(cuts, [*cuts[1:], len(places)], strict=True):
             count = places[a:b]
