@@ -285,8 +285,8 @@ def _store(spark, job, state_root):
     return RunStore(spark, state_root or new_run_root(spark, job))
 
 
-def _fix_chain(t: Tables, as_of: datetime):
-    refs = X.fix_references(t.commits, as_of)
+def _fix_chain(t: Tables, as_of: datetime, days: float = config.COMMIT_LOOKBACK_DAYS):
+    refs = X.fix_references(t.commits, as_of, days)
     latest = X.latest_fix(refs)
     resolution = stage_small(X.fix_resolution(latest, X.known_issues(t.facts, t.crashes, as_of, latest)), "fix_resolution")
     status = stage_small(X.fix_status(resolution, t.crashes, t.details, t.facts, as_of), "fix_status")
@@ -334,8 +334,11 @@ def fix_commit_scan(spark, data_dir, as_of: datetime = AS_OF, state_root: str |
 def fix_lifecycle(spark, data_dir, as_of: datetime = AS_OF):
     """Stage of each tracked issue on the way from crash to shipped fix: unfixed, unreleased, under_watch or gone."""
     t = _t(spark, data_dir)
-    tracked = C.issue_snapshot(t.crashes, as_of)
-    return X.fix_lifecycle(tracked, _fix_chain(t, as_of)[3], t.sessions, t.crashes, as_of)
+    # A fix may be older than any report window, and its issue may have left the top list since.
+    status = _fix_chain(t, as_of, days=(as_of - datetime(2000, 1, 1, tzinfo=as_of.tzinfo)).days)[3]
+    fixed = status.where("issue_id is not null").select("platform", "issue_id")
+    tracked = C.issue_snapshot(t.crashes, as_of).select("platform", "issue_id").unionByName(fixed).distinct()
+    return X.fix_lifecycle(tracked, status, t.sessions, t.crashes, as_of)
 
 
 # ---------------------------------------------------------------- issue state

@@ -3,7 +3,7 @@
 Scorecards go out as JSON partitioned by platform and version; issue rows
 as CSV with a header.  The CSV options keep commas, quotes, line breaks,
 non-ASCII text and leading or trailing spaces intact, and tell a NULL title
-(an unquoted empty field) from an empty one (a quoted empty field).
+(written as \\N) from an empty one (a quoted empty field).
 """
 
 from __future__ import annotations
@@ -13,10 +13,8 @@ from pyspark.sql.types import StructType
 
 CSV_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -34,11 +32,11 @@ def write_json(df: DataFrame, path: str, partition_by: list[str]) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue="").csv(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
