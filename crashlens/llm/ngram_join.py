@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +23,14 @@ from crashlens.llm.common import map_batches, stage
 from crashlens.llm.wordhash import in_blocks, mix, shingle_sets
 
 NGRAM = 5
-#: n-grams that this many texts of one task repeat are put last, the most frequent ones first to be noted.
+#: So many n-grams that texts repeat are put last, the most frequent ones.
 #: This order decides how many texts meet, not which are linked.
-_OFTEN, _NOTED = 20, 50_000
+_NOTED = 50_000
+#: Distinct n-grams of texts for each bucket in which n-grams of different tasks meet; about a fifth of them get there.
+BUCKET_NGRAMS = 2_000_000
+#: First n-grams that a task gathers before it deals them to the buckets.
+_GATHERED = 1_000_000
+_ENTRY = np.dtype([("gram", "<u8"), ("set_id", "<i8"), ("level", "u1"), ("several", "?")])
 #: Sets in one tree; where more meet, every two blocks of them share a tree.
 TREE_SETS = 4_000
 
@@ -46,7 +52,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = docs.select(F.col(id_col)).schema[0].dataType.simpleString()
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sizes = stage(map_batches(named, _sizes(ngram), f"id {kind}, n_shingles bigint, set_id bigint"), "set-sizes")
-    links = _links(texts, shared, ngram)
+    total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
+    links = _links(texts, shared, ngram, 1 + total // BUCKET_NGRAMS)
     roots = connected(links)
 
     grouped = sizes.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
@@ -63,14 +70,14 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return docs.join(others, id_col, "left_anti").select(docs.columns)
 
 
-def _links(texts: DataFrame, shared, ngram: int) -> DataFrame:
+def _links(texts: DataFrame, shared, ngram: int, buckets: int) -> DataFrame:
     """Pairs of set ids (a, b) that join all similar sets into groups."""
-    # Dealt by n-gram once; the steps up to the join all use that partitioning.
-    prefixes = map_batches(texts, _prefixes(shared, ngram), "gram bigint, set_id bigint, level int").repartition("gram").dropDuplicates(["gram", "set_id"])
-    common = prefixes.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    dealt = map_batches(texts, _deal_prefixes(shared, ngram, buckets), "bucket int, known boolean, entries binary")
+    # Most n-grams stand in one set only; they end here, before they become rows.
+    common = dealt.groupBy("bucket", "known").applyInArrow(_common_ngrams, "gram bigint, set_id bigint, level int")
     # Similar sets are of the same level of size or of two adjacent ones.
-    near = prefixes.join(common, "gram").select("gram", "set_id", F.explode(F.array(F.col("level"), F.col("level") + 1)).alias("level"))
-    meeting = near.groupBy("gram", "level").agg(F.min("set_id").alias("place"), F.count("*").alias("n")).where("n > 1")
+    near = stage(common, "common-ngrams").select("gram", "set_id", F.explode(F.array(F.col("level"), F.col("level") + 1)).alias("level"))
+    meeting = near.groupBy("gram", "level").agg(F.min("set_id").alias("place"), F.max("set_id").alias("last")).where("place < last").drop("last")
     places = stage(near.join(meeting, ["gram", "level"]).select("set_id", "place").distinct(), "meeting-places")
     blocks = places.groupBy("place").agg(F.ceil(F.count("*") / TREE_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
@@ -125,8 +132,9 @@ def _sizes(ngram: int) -> Callable:
 def _repeated(ngram: int) -> Callable:
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _sets(batches, ngram):
-            grams, n = np.unique(np.concatenate(sets), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams[n > 1].view(np.int64)), pa.array(n[n > 1])], ["gram", "n"])
+            grams = np.sort(np.concatenate(sets))
+            begins, n = _runs(grams)
+            yield pa.RecordBatch.from_arrays([pa.array(grams[begins[n > 1]].view(np.int64)), pa.array(n[n > 1])], ["gram", "n"])
 
     return repeated
 
@@ -137,17 +145,67 @@ def _ordered(grams: np.ndarray, often: np.ndarray) -> np.ndarray:
     return np.sort((grams >> np.uint64(1)) | (last.astype(np.uint64) << np.uint64(63)))
 
 
-def _prefixes(shared, ngram: int) -> Callable:
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in _sets(batches, ngram):
-            different = {_set_id(s): s for s in sets if len(s)}
-            firsts = [_ordered(s, shared.value)[: len(s) - (4 * len(s) + 4) // 5 + 1] for s in different.values()]
-            if firsts:
-                levels = np.floor(np.log([len(s) for s in different.values()]) / np.log(1.2501)).astype(np.int32)
-                ids, levels = (np.repeat(x, [len(f) for f in firsts]) for x in (np.array(list(different), dtype=np.int64), levels))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts).view(np.int64)), pa.array(ids), pa.array(levels)], ["gram", "set_id", "level"])
-
-    return prefixes
+def _prefixes(batches: Iterator[pa.RecordBatch], often: np.ndarray, ngram: int) -> Iterator[np.ndarray]:
+    """Entries of the first n-grams of many different sets at a time."""
+    gathered: dict[int, np.ndarray] = {}
+    total = 0
+    for _, sets in _sets(batches, ngram):
+        for grams in sets:
+            name = _set_id(grams) if len(grams) else None
+            if name is None or name in gathered:
+                continue
+            firsts = _ordered(grams, often)[: len(grams) - (4 * len(grams) + 4) // 5 + 1]
+            entries = np.zeros(len(firsts), dtype=_ENTRY)
+            # The order's highest bit becomes the lowest, so that the high bits are spread evenly.
+            entries["gram"] = (firsts << np.uint64(1)) | (firsts >> np.uint64(63))
+            entries["set_id"], entries["level"] = name, int(np.log(len(grams)) / np.log(1.2501))
+            gathered[name] = entries
+            total += len(entries)
+            if total >= _GATHERED:
+                yield np.concatenate(list(gathered.values()))
+                gathered, total = {}, 0
+    if gathered:
+        yield np.concatenate(list(gathered.values()))
+
+
+def _deal_prefixes(shared, ngram: int, buckets: int) -> Callable:
+    """One entry of each n-gram goes to the n-gram's bucket; those of n-grams known to be in several sets also go, all of them, to any bucket."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turn, entries in enumerate(_prefixes(batches, shared.value, ngram), TaskContext.get().partitionId()):
+            entries = entries[np.argsort(entries["gram"])]
+            begins, n = _runs(entries["gram"])
+            ones = entries[begins]
+            ones["several"] = n > 1
+            bucket = ((ones["gram"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+            ends = np.append(_runs(bucket)[0], len(ones))
+            packed = [ones[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield _dealt(bucket[ends[:-1]], False, packed)
+            yield _dealt([turn % buckets], True, [entries[np.repeat(n > 1, n)].tobytes()])
+
+    return deal
+
+
+def _dealt(buckets: np.ndarray | list[int], known: bool, packed: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.repeat(known, len(packed)), pa.array(packed, pa.binary())], ["bucket", "known", "entries"])
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values begins, and its length."""
+    begins = np.flatnonzero(np.concatenate([[len(ordered) > 0], ordered[1:] != ordered[:-1]])[: len(ordered)])
+    return begins, np.diff(np.append(begins, len(ordered)))
+
+
+def _common_ngrams(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    """The entries whose n-gram is in more than one set."""
+    entries = np.frombuffer(b"".join(rows["entries"].to_pylist()), dtype=_ENTRY)
+    if not key[1].as_py():
+        entries = entries[np.argsort(entries["gram"])]
+        begins, n = _runs(entries["gram"])
+        differs = entries["several"] | (entries["set_id"] != np.repeat(entries["set_id"][begins], n))
+        entries = entries[np.repeat(np.logical_or.reduceat(differs, begins), n)]
+    columns = [entries["gram"].astype(np.uint64).view(np.int64), entries["set_id"].astype(np.int64), entries["level"].astype(np.int32)]
+    return pa.table([pa.array(c) for c in columns], ["gram", "set_id", "level"])
 
 
 def _ordered_sets(shared, ngram: int) -> Callable:
