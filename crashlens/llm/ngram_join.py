@@ -1,7 +1,7 @@
 """Near-duplicate documents by a prefix-tree join over their word n-grams.
 
 Each text is the set of its distinct n-grams, in one order that all texts share: n-grams that
-repeat often come last.  Two sets this similar must share one of the first few, so texts meet
+repeat often come last.  Two sets this similar must share some of the first few, so texts meet
 only where they do.  There, sets are stored in a tree in which common beginnings are stored and
 counted once, and a branch is left as soon as what remains is too short for enough overlap.
 
@@ -31,6 +31,11 @@ BUCKET_NGRAMS = 2_000_000
 #: First n-grams that a task gathers before it deals them to the buckets.
 _GATHERED = 1_000_000
 _ENTRY = np.dtype([("gram", "<u8"), ("set_id", "<i8"), ("level", "u1"), ("several", "?")])
+#: Sizes of similar sets differ by a quarter at most, so by less than one such level.
+_LEVEL = 1.2501
+#: One more of so many n-grams goes among a set's first ones, and similar sets then share one more of them.
+#: This keeps apart long texts that share only a passage.
+_EXTRA = 20
 #: Sets in one tree; where more meet, every two blocks of them share a tree.
 TREE_SETS = 4_000
 
@@ -76,9 +81,12 @@ def _links(texts: DataFrame, shared, ngram: int, buckets: int) -> DataFrame:
     # Most n-grams stand in one set only; they end here, before they become rows.
     common = dealt.groupBy("bucket", "known").applyInArrow(_common_ngrams, "gram bigint, set_id bigint, level int")
     # Similar sets are of the same level of size or of two adjacent ones.
-    near = stage(common, "common-ngrams").select("gram", "set_id", F.explode(F.array(F.col("level"), F.col("level") + 1)).alias("level"))
+    near = stage(common, "common-ngrams").select("gram", "set_id", F.col("level").alias("own"), F.explode(F.array(F.col("level"), F.col("level") + 1)).alias("level"))
     meeting = near.groupBy("gram", "level").agg(F.min("set_id").alias("place"), F.max("set_id").alias("last")).where("place < last").drop("last")
-    places = stage(near.join(meeting, ["gram", "level"]).select("set_id", "place").distinct(), "meeting-places")
+    # A similar set has at least 0.8 times this one's n-grams, and shares one first n-gram and one more for each _EXTRA of them.
+    least = 1 + F.floor(0.8 * 0.999 * F.pow(F.lit(_LEVEL), F.col("own")) / _EXTRA)
+    met = near.join(meeting, ["gram", "level"]).groupBy("set_id", "own", "level").agg(F.count("*").alias("n"), F.collect_set("place").alias("places"))
+    places = stage(met.where(F.col("n") >= least).select("set_id", F.explode("places").alias("place")).distinct(), "meeting-places")
     blocks = places.groupBy("place").agg(F.ceil(F.count("*") / TREE_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     trees = places.join(blocks, "place").select("set_id", "place", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
@@ -154,11 +162,11 @@ def _prefixes(batches: Iterator[pa.RecordBatch], often: np.ndarray, ngram: int)
             name = _set_id(grams) if len(grams) else None
             if name is None or name in gathered:
                 continue
-            firsts = _ordered(grams, often)[: len(grams) - (4 * len(grams) + 4) // 5 + 1]
+            firsts = _ordered(grams, often)[: len(grams) - (4 * len(grams) + 4) // 5 + 1 + len(grams) // _EXTRA]
             entries = np.zeros(len(firsts), dtype=_ENTRY)
             # The order's highest bit becomes the lowest, so that the high bits are spread evenly.
             entries["gram"] = (firsts << np.uint64(1)) | (firsts >> np.uint64(63))
-            entries["set_id"], entries["level"] = name, int(np.log(len(grams)) / np.log(1.2501))
+            entries["set_id"], entries["level"] = name, int(np.log(len(grams)) / np.log(_LEVEL))
             gathered[name] = entries
             total += len(entries)
             if total >= _GATHERED:
@@ -203,7 +211,8 @@ def _common_ngrams(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         entries = entries[np.argsort(entries["gram"])]
         begins, n = _runs(entries["gram"])
         differs = entries["several"] | (entries["set_id"] != np.repeat(entries["set_id"][begins], n))
-        entries = entries[np.repeat(np.logical_or.reduceat(differs, begins), n)]
+        # Entries marked "several" have also come with the known ones.
+        entries = entries[np.repeat(np.logical_or.reduceat(differs, begins), n) & ~entries["several"]]
     columns = [entries["gram"].astype(np.uint64).view(np.int64), entries["set_id"].astype(np.int64), entries["level"].astype(np.int32)]
     return pa.table([pa.array(c) for c in columns], ["gram", "set_id", "level"])
 
