@@ -81,10 +81,11 @@ def _history_values(history: DataFrame, metrics) -> DataFrame:
     """Unpivot history to (day, platform, version, metric, value) with exact decimal values."""
     rate = F.when(
         F.col("sessions_1d").isNotNull() & (F.col("sessions_1d") != 0) & F.col("crash_events_1d").isNotNull(),
-        F.col("crash_events_1d").cast("decimal(38,0)") * F.lit(100) / F.col("sessions_1d").cast("decimal(38,0)"),
+        # These precisions give the quotient 15 decimals; wider ones would leave it only 6.
+        F.col("crash_events_1d").cast("decimal(12,0)") * F.lit(100).cast("decimal(3,0)") / F.col("sessions_1d").cast("decimal(14,0)"),
     )
-    value_of = {m: F.col(m).cast("decimal(38,12)") for m in TREND_METRICS if m != "crash_rate"}
-    value_of["crash_rate"] = rate.cast("decimal(38,12)")
+    value_of = {m: F.col(m).cast("decimal(32,15)") for m in TREND_METRICS if m != "crash_rate"}
+    value_of["crash_rate"] = rate.cast("decimal(32,15)")
     entries = F.array(*[F.struct(F.lit(m).alias("metric"), value_of[m].alias("value")) for m in metrics])
     return history.select("day", "platform", "version", F.inline(entries))
 
@@ -98,7 +99,8 @@ def period_over_period(history: DataFrame, run_day: date) -> DataFrame:
     d7 = vals.where(F.col("day") == F.lit(run_day - timedelta(days=7))).select(*k, F.col("value").alias("v7"))
     j = cur.join(d1, k, "left").join(d7, k, "left")
     def r2(c):
-        return F.round(c, 2).cast("double")
+        # The first rounding takes away what two cut quotients leave in the last decimal.
+        return F.round(F.round(c, 14), 2).cast("double")
 
     return j.select(
         *k,

@@ -54,7 +54,10 @@ def with_run(df: DataFrame, ts_col: str, runs: list[datetime], days: float = con
     run_micros = F.lit(_micros(anchor)) - back * F.lit(period)
     in_window = (lag > 0) & ((run_micros - F.unix_micros(F.col(ts_col))) <= F.lit(window))
     run = F.timestamp_micros(run_micros.cast("long"))
-    tagged = df.withColumn("run", F.when(in_window, run))
+    # Literal bounds reach the scan, which then skips the other weeks' row groups.
+    first = utc(min(runs)) - timedelta(days=days)
+    bounded = df.where((F.col(ts_col) >= F.lit(first)) & (F.col(ts_col) < F.lit(anchor)))
+    tagged = bounded.withColumn("run", F.when(in_window, run))
     wanted = F.broadcast(run_table(df.sparkSession, runs).select("run"))
     return tagged.join(wanted, "run", "left_semi")
 

@@ -50,7 +50,12 @@ def _empty(t: Tables, schema):
     return t.spark.createDataFrame([], schema)
 
 
-def weekly_issue_stage(t: Tables, store: RunStore, as_of: datetime) -> IssueWeek:
+def weekly_issue_stage(t: Tables, store: RunStore, as_of: datetime, log_first: bool = True) -> IssueWeek:
+    """One week's issue report and state.
+
+    Without a stored baseline, the week before is computed and compared with; ``log_first`` says
+    whether the timeline then takes those changes, or starts empty.
+    """
     spark = t.spark
     day = utc_date_of(as_of)
     # Stored before the check so the check reads the stored rows; an empty
@@ -74,6 +79,9 @@ def weekly_issue_stage(t: Tables, store: RunStore, as_of: datetime) -> IssueWeek
         previous = stored_baseline.withColumnRenamed("title", "issue_title")
     else:
         previous = C.issue_snapshot(t.crashes, as_of - timedelta(days=config.WEEK_DAYS))
+    baseline_prev = stored_baseline if stored_baseline is not None else previous.select(
+        F.lit(day - timedelta(days=config.WEEK_DAYS)).alias("day"), "platform", "issue_id", F.col("issue_title").alias("title"), "events", "users", "latest"
+    )
     changes = store.write("changes", day, C.issue_changes(snapshot, previous))
     platforms = spark.createDataFrame([(p,) for p in config.PLATFORMS], "platform string")
     state = C.week_state(changes, previous, platforms)
@@ -86,13 +94,13 @@ def weekly_issue_stage(t: Tables, store: RunStore, as_of: datetime) -> IssueWeek
     ledger = store.write("ledger", day, L.issue_ledger_update(with_fixes, ledger_prev, day))
 
     log_prev = store.read_latest_before("timeline", day, TIMELINE)
-    if stored_baseline is None and log_prev is None:
+    if stored_baseline is None and log_prev is None and not log_first:
         log = _empty(t, TIMELINE)
     else:
         log = L.issue_timeline(log_prev if log_prev is not None else _empty(t, TIMELINE), changes, with_fixes, day)
     timeline = store.write("timeline", day, log)
 
-    baseline = store.write("baseline", day, promoted_baseline(snap_rows, stored_baseline))
+    baseline = store.write("baseline", day, promoted_baseline(snap_rows, baseline_prev))
     return IssueWeek(ledger, changes, state, snapshot, with_fixes, fix_map, facts, timeline, baseline)
 
 
@@ -122,5 +130,5 @@ def replay_issue_weeks(t: Tables, store: RunStore, runs: list[datetime]) -> Issu
     """Run the issue stage for each week in order; each reads what the one before wrote."""
     week = None
     for as_of in sorted(runs):
-        week = weekly_issue_stage(t, store, as_of)
+        week = weekly_issue_stage(t, store, as_of, log_first=False)
     return week

@@ -45,15 +45,12 @@ def ingest_source(raw: DataFrame, as_of: datetime, out_dir: str, source: str) ->
     """Write one source's kept and quarantined rows; return its per-date row counts."""
     spark = raw.sparkSession
     kept, bad = split_rows(raw, as_of)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        kept.write.mode("overwrite").partitionBy("platform", "date").parquet(f"{out_dir}/{source}")
-        bad.withColumn("reason", F.lit("event_time")).write.mode("overwrite").partitionBy("platform").parquet(
-            f"{out_dir}/quarantine/{source}"
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for rows, keys, path in (
+        (kept, ["platform", "date"], f"{out_dir}/{source}"),
+        (bad.withColumn("reason", F.lit("event_time")), ["platform"], f"{out_dir}/quarantine/{source}"),
+    ):
+        # Only the partitions that have new rows are replaced.
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
     kept_schema = StructType(raw.schema.fields + [StructField("date", DateType())])
     held_schema = StructType(raw.schema.fields + [StructField("reason", StringType())])
     written = spark.read.schema(kept_schema).parquet(f"{out_dir}/{source}")

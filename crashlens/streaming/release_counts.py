@@ -26,11 +26,14 @@ def count_records(sessions: DataFrame, crashes: DataFrame) -> DataFrame:
         "platform", F.col("application.display_version").alias("version"), utc_date(F.col("event_timestamp")).alias("day"),
         F.lit("s").alias("kind"), F.col("session_id").alias("id"),
     )
-    c = crashes.where(F.col("is_fatal")).select(
+    fatal = F.col("is_fatal")
+    c = crashes.select(
         "platform", F.col("application.display_version").alias("version"), utc_date(F.col("event_timestamp")).alias("day"),
         F.inline(F.array(
-            F.struct(F.lit("c").alias("kind"), F.col("event_id").alias("id")),
-            F.struct(F.lit("i").alias("kind"), F.col("installation_uuid").alias("id")),
+            F.struct(F.lit("c").alias("kind"), F.when(fatal, F.col("event_id")).alias("id")),
+            F.struct(F.lit("i").alias("kind"), F.when(fatal, F.col("installation_uuid")).alias("id")),
+            # Keeps the key of a day that has only non-fatal crashes.
+            F.struct(F.lit("k").alias("kind"), F.lit("").alias("id")),
         )),
     ).where(F.col("id").isNotNull())
     return s.unionByName(c)
