@@ -54,10 +54,10 @@ def stage_small(df: DataFrame, name: str) -> DataFrame:
     Used for per-run results (release lists, fix map, per-name performance
     figures) that many sub-plans read: they are computed from large tables
     once, and later plans read a small table whose file size Spark knows, so
-    joins to it become broadcasts.  ``repartition(1)`` moves only the finished
-    result into one file; the aggregation that produced it stays parallel.
+    joins to it become broadcasts.  The rebalance hint gives a small result few
+    files, and one that turns out large as many as it needs.
     """
     spark = df.sparkSession
     path = new_run_root(spark, name)
-    df.repartition(1).write.parquet(path)
+    df.hint("rebalance").write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
