@@ -40,26 +40,31 @@ class Pieces:
         special = {*self.bytes, *(i for i in range(len(model)) if model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         self.known = {t: (model.get_score(i), i) for i, t in enumerate(self.text) if i not in special and " " not in t[1:]}
         self.longest = max(map(len, self.known))
+        starts: dict[str, set[int]] = {}
+        for t in self.known:
+            if len(t) > 1:
+                starts.setdefault(t[:2], set()).add(len(t))
+        self.lengths = {two: sorted(sizes) for two, sizes in starts.items()}  # of the pieces that begin so
         self.unknown = min(score for score, _ in self.known.values()) - 10
         self.byte_of = {i: b for b, i in enumerate(self.bytes)}
 
     def paths(self, text: str, start: int = 0) -> tuple[list[float], list[int]]:
         """Best score from ``start`` to each position of ``text``, and where its last piece begins."""
-        n, known = len(text), self.known
+        n, known, lengths = len(text), self.known, self.lengths
         best, back = [-np.inf] * (n + 1), [0] * (n + 1)
         best[start] = 0.0
         for i in range(start, n):
             if (here := best[i]) == -np.inf:
                 continue
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                if piece := known.get(text[i:j]):
-                    score = here + piece[0]
-                elif j == i + 1:
-                    score = here + self.unknown
-                else:
-                    continue
-                if score > best[j]:
-                    best[j], back[j] = score, i
+            piece = known.get(text[i])
+            score = here + (piece[0] if piece else self.unknown)
+            if score > best[i + 1]:
+                best[i + 1], back[i + 1] = score, i
+            for size in lengths.get(text[i : i + 2], ()):
+                if (j := i + size) > n:
+                    break
+                if (piece := known.get(text[i:j])) and here + piece[0] > best[j]:
+                    best[j], back[j] = here + piece[0], i
         return best, back
 
     def trace(self, text: str) -> list[int]:
