@@ -28,6 +28,8 @@ CHUNK_CHARS = 16_384
 _REMEMBERED = 300_000
 #: A space belongs to the word after it, so no piece reaches across a space.
 _WORD = re.compile(" [^ ]*|[^ ]+")
+#: Runs of letters, of digits and of other characters; for vocabularies whose pieces never mix them.
+_RUN = re.compile(r" ?(?:[^\W\d_¹²³]+|\d+|(?:[^\w ]|[_¹²³])+)| ")
 
 
 class Pieces:
@@ -40,31 +42,33 @@ class Pieces:
         special = {*self.bytes, *(i for i in range(len(model)) if model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         self.known = {t: (model.get_score(i), i) for i, t in enumerate(self.text) if i not in special and " " not in t[1:]}
         self.longest = max(map(len, self.known))
-        starts: dict[str, set[int]] = {}
-        for t in self.known:
-            if len(t) > 1:
-                starts.setdefault(t[:2], set()).add(len(t))
-        self.lengths = {two: sorted(sizes) for two, sizes in starts.items()}  # of the pieces that begin so
+        self.word = _RUN if all(map(_RUN.fullmatch, self.known)) else _WORD
+        #: Character by character: the score of the piece that ends here (or None), and what may follow.
+        self.tree: dict[str, list] = {}
+        for t, (score, _) in self.known.items():
+            below = self.tree
+            for c in t[:-1]:
+                below = below.setdefault(c, [None, {}])[1]
+            below.setdefault(t[-1], [None, {}])[0] = score
         self.unknown = min(score for score, _ in self.known.values()) - 10
         self.byte_of = {i: b for b, i in enumerate(self.bytes)}
 
     def paths(self, text: str, start: int = 0) -> tuple[list[float], list[int]]:
         """Best score from ``start`` to each position of ``text``, and where its last piece begins."""
-        n, known, lengths = len(text), self.known, self.lengths
+        n, tree = len(text), self.tree
         best, back = [-np.inf] * (n + 1), [0] * (n + 1)
         best[start] = 0.0
         for i in range(start, n):
             if (here := best[i]) == -np.inf:
                 continue
-            piece = known.get(text[i])
-            score = here + (piece[0] if piece else self.unknown)
-            if score > best[i + 1]:
-                best[i + 1], back[i + 1] = score, i
-            for size in lengths.get(text[i : i + 2], ()):
-                if (j := i + size) > n:
-                    break
-                if (piece := known.get(text[i:j])) and here + piece[0] > best[j]:
-                    best[j], back[j] = here + piece[0], i
+            below, j = tree, i
+            while j < n and (node := below.get(text[j])):
+                j += 1
+                score, below = node
+                if score is not None and here + score > best[j]:
+                    best[j], back[j] = here + score, i
+            if here + self.unknown > best[i + 1] and text[i] not in self.known:
+                best[i + 1], back[i + 1] = here + self.unknown, i
         return best, back
 
     def trace(self, text: str) -> list[int]:
@@ -79,7 +83,7 @@ class Pieces:
     def encode(self, text: str, seen: dict[str, bytes]) -> bytes:
         """Piece ids as 32-bit numbers."""
         out = []
-        for word in _WORD.findall(text):
+        for word in self.word.findall(text):
             ids = seen.get(word)
             if ids is None:
                 ids = np.array(self.trace(word), dtype=np.int32).tobytes()
@@ -89,13 +93,25 @@ class Pieces:
             out.append(ids)
         return b"".join(out)
 
-    def transfer(self, chunk: str, ahead: str) -> np.ndarray:
+    def total(self, text: str, seen: dict[str, float]) -> float:
+        """The score of the best segmentation of whole words."""
+        out = 0.0
+        for word in self.word.findall(text):
+            score = seen.get(word)
+            if score is None:
+                if len(seen) >= _REMEMBERED:
+                    seen.clear()
+                score = seen[word] = self.paths(word)[0][-1]
+            out += score
+        return out
+
+    def transfer(self, chunk: str, ahead: str, seen: dict[str, float]) -> np.ndarray:
         """Best scores from each number of characters taken on the left to each number taken from ``ahead``."""
         size, n = self.longest, len(chunk)
         out = np.full((size, size), -np.inf)
         first = chunk.find(" ", size)
         last = max(chunk.rfind(" "), first)
-        middle = sum(self.paths(w)[0][-1] for w in _WORD.findall(chunk[first:last])) if first >= 0 else 0.0
+        middle = self.total(chunk[first:last], seen) if first >= 0 else 0.0
         tail = self.reach(chunk[last:], ahead, 0) if first >= 0 else None
         for s in range(min(size, n + 1)):
             out[s] = self.paths(chunk[:first], s)[0][-1] + middle + tail if first >= 0 else self.reach(chunk, ahead, s)
@@ -192,9 +208,9 @@ def _encode(shared: Broadcast[dict]):
 
 def _transfers(shared: Broadcast[dict]):
     def transfers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _loaded(shared)
+        pieces, seen = _loaded(shared), {}
         for batch in batches:
-            data = [pieces.transfer(c, a).tobytes() for c, a in zip(batch["chunk"].to_pylist(), batch["ahead"].to_pylist(), strict=True)]
+            data = [pieces.transfer(c, a, seen).tobytes() for c, a in zip(batch["chunk"].to_pylist(), batch["ahead"].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch["row"], batch["begin"], pa.array(data, pa.binary())], ["row", "begin", "matrix"])
 
     return transfers
