@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.session import new_run_root
+
 FILE_COL = "_file"
 ROW_COL = "_row"
 
@@ -28,9 +30,9 @@ def file_order() -> list[Column]:
 def global_position(df: DataFrame, order: list[Column], col: str = "position") -> DataFrame:
     """Number all rows 1..n in ``order`` without moving them into one task.
 
-    Rows are range-partitioned and sorted; each partition counts its rows, the
-    small table of counts gives each partition its offset, and a row's number
-    is its partition's offset plus its place in the partition.
+    Rows are range-partitioned, sorted and written once with their partition and
+    place in it, since partitioning them again could draw other borders.  The small
+    table of counts gives each partition its offset, and a row's number is that plus its place.
     """
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
     sorted_rows = (
@@ -39,6 +41,9 @@ def global_position(df: DataFrame, order: list[Column], col: str = "position") -
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    path = new_run_root(df.sparkSession, "positions")
+    sorted_rows.write.parquet(path)
+    sorted_rows = df.sparkSession.read.schema(sorted_rows.schema).parquet(path)
     counts = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

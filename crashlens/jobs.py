@@ -278,6 +278,17 @@ def scorecard_matrix(spark, data_dir, as_of: datetime = AS_OF):
 
 
 
+def version_roles(spark, data_dir, as_of: datetime = AS_OF):
+    """Why each release is reported, and which ones are the report's extra columns."""
+    lists = R.releases_at(_t(spark, data_dir).sessions, as_of)
+    return R.version_roles(lists["newest"], lists["dominant"])
+
+
+def issue_version_flow(spark, data_dir, as_of: datetime = AS_OF):
+    """Every fatal issue in every release it crashed, and the release that introduced it."""
+    return C.issue_version_flow(_t(spark, data_dir).crashes, as_of)
+
+
 # ---------------------------------------------------------------- fixes
 
 
@@ -376,7 +387,8 @@ def issue_event_merge(spark, data_dir, as_of: datetime = AS_OF, state_root: str
     day = utc_date_of(as_of)
     merged = store.write("events", day, ST.issue_event_merge(stored, incoming))
     store.write("merge_counts", day, ST.merge_counts(merged))
-    return merged.select(*ST.MERGED_EVENT_COLUMNS)
+    frame = [F.col(f"blame_frame.{part}").alias(f"blame_{part}") for part in ("symbol", "library")]
+    return merged.select("event_id", "platform", "issue_id", "event_time", *frame, "threads")
 
 
 def issue_detail_fetch(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
@@ -428,7 +440,7 @@ def issue_root_cause_triage(spark, data_dir, as_of: datetime = AS_OF):
     """Root-cause leads of the top issues from their fetched events and stacks."""
     t = _t(spark, data_dir)
     tracked = C.collapse_titles(C.issue_snapshot(t.crashes, as_of))
-    return TG.root_cause_leads(tracked, t.details)
+    return TG.root_cause_leads(tracked, t.details, as_of)
 
 
 # ---------------------------------------------------------------- weekly
@@ -506,9 +518,11 @@ def issue_timeline(spark, data_dir, as_of: datetime = AS_OF, weeks: int = 3, sta
 # ---------------------------------------------------------------- daily history
 
 
-def history_scan(spark, data_dir):
-    """The nested daily history file as flat typed rows."""
-    return H.history_scan(_t(spark, data_dir).history_file)
+def history_scan(spark, data_dir, state_root: str | None = None):
+    """The nested daily history file as flat typed rows; the number of legacy lines left out is written to the store."""
+    raw = _t(spark, data_dir).history_file
+    _store(spark, "history_scan", state_root).write("legacy_lines", "scan", H.legacy_lines(raw))
+    return H.history_scan(raw)
 
 
 def history_migration(spark, data_dir, keep: int = config.HISTORY_KEEP_DAYS, state_root: str | None = None):
@@ -660,7 +674,9 @@ def result_export(spark, data_dir, as_of: datetime = AS_OF, state_root: str | No
     parts, card = _scorecard(spark, data_dir, as_of)
     root = state_root or new_run_root(spark, "result_export")
     issues = parts["issues"]
+    card = stage_small(card, "scorecard")
     EX.write_json(card, f"{root}/scorecard", ["platform", "version"])
+    EX.check_round_trip(card, EX.read_json(spark, f"{root}/scorecard", card.schema))
     EX.write_csv(issues, f"{root}/crash_issues")
     back = EX.read_csv(spark, f"{root}/crash_issues", issues.schema)
     EX.check_round_trip(issues, back)

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens import config
 from crashlens.functions.numeric import percent_half_up
 from crashlens.functions.ordering import top_per_group
-from crashlens.functions.timewin import on_day, rolling, utc_date_of
+from crashlens.functions.timewin import before, on_day, rolling, utc_date_of
+from crashlens.functions.versions import version_key
 from crashlens.operators.releases import NEWEST_VERSIONS_SQL, REPORT_VERSIONS_SQL, for_releases, sessions_with_version
 
 def crash_version():
@@ -53,6 +54,25 @@ def fatal_events(
     )
 
 
+def issue_version_flow(crashes: DataFrame, as_of: datetime) -> DataFrame:
+    """Each fatal issue's events, users and time span in every release that it crashed.
+
+    ``introduced`` marks the issue's lowest known release by version order, not by
+    time, since device clocks may be wrong.  Crashes without a release form a row of their own.
+    """
+    keys = ["platform", "issue_id", "version"]
+    rows = crashes_with_version(crashes).where(F.col("is_fatal") & before(F.col("event_timestamp"), as_of))
+    per = rows.groupBy(*keys).agg(
+        F.count_distinct("event_id").alias("events"),
+        F.count_distinct("installation_uuid").alias("users"),
+        F.min("event_timestamp").alias("first_event"),
+        F.max("event_timestamp").alias("last_event"),
+    )
+    place = F.when(F.col("version").isNotNull(), F.struct(version_key("version").alias("key"), "version"))
+    lowest = F.min(place).over(Window.partitionBy("platform", "issue_id"))["version"]
+    return per.select(*keys, "events", "users", "first_event", "last_event", F.coalesce(F.col("version") == lowest, F.lit(False)).alias("introduced"))
+
+
 def _issue_order(count_col: str) -> list:
     return [F.desc(count_col), F.asc("issue_id"), F.asc_nulls_last("issue_title")]
 

@@ -8,7 +8,7 @@ averaged as decimals so that rounded rates are exact.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,9 @@ from crashlens.functions.numeric import (
     seconds_1dp_half_up,
 )
 from crashlens.functions.ordering import top_per_group
-from crashlens.functions.timewin import before, rolling, utc_date, utc_date_of
+from crashlens.functions.timewin import before, day_start, rolling, ts_lit, utc_date, utc_date_of
 from crashlens.operators.releases import NEWEST_VERSIONS_SQL, for_releases
+from crashlens.session import stage_small
 
 TRACE = "DURATION_TRACE"
 SCREEN = "SCREEN_TRACE"
@@ -264,10 +265,16 @@ def latest_perf_day(perf: DataFrame, releases: DataFrame, as_of: datetime) -> Da
 def daily_perf_for(perf: DataFrame, targets: DataFrame, domain: str = config.FIRST_PARTY_DOMAIN) -> DataFrame:
     """Start-up, frame and error figures of each (platform, version, day) target.
 
-    ``targets`` is small (releases times days) and is broadcast; the event
-    table is cut to those days and releases before one conditional aggregate.
-    Each figure is NULL when it has no input rows.
+    ``targets`` is small (releases times days), so it is computed first: its
+    first and last day bound the scan of the event table, which is then cut to
+    those days and releases before one conditional aggregate.  Each figure is
+    NULL when it has no input rows.
     """
+    wanted = stage_small(targets.select("platform", "version", "day").distinct(), "perf_targets")
+    first, last = wanted.agg(F.min("day"), F.max("day")).first()
+    if first is not None:
+        ts = F.col("event_timestamp")
+        perf = perf.where((ts >= ts_lit(day_start(first))) & (ts < ts_lit(day_start(last) + timedelta(days=1))))
     keyed = perf.select(
         "platform",
         F.col("app_display_version").alias("version"),
@@ -277,10 +284,8 @@ def daily_perf_for(perf: DataFrame, targets: DataFrame, domain: str = config.FIR
         "trace_info",
         "network_info",
     )
-    rows = keyed.join(F.broadcast(targets.select("platform", "version", "day").distinct()), ["platform", "version", "day"], "left_semi")
-    return daily_perf_stats(rows, ["platform", "version", "day"], domain).join(
-        targets.select("platform", "version", "day").distinct(), ["platform", "version", "day"], "right"
-    )
+    rows = keyed.join(F.broadcast(wanted), ["platform", "version", "day"], "left_semi")
+    return daily_perf_stats(rows, ["platform", "version", "day"], domain).join(wanted, ["platform", "version", "day"], "right")
 
 
 def daily_perf_stats(rows: DataFrame, keys: list[str], domain: str = config.FIRST_PARTY_DOMAIN) -> DataFrame:

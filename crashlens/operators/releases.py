@@ -83,11 +83,11 @@ def dominant_versions(candidates: DataFrame, n: int = config.DOMINANT_RELEASES)
     )
 
 
-def report_versions(newest: DataFrame, dominant: DataFrame, cap: int = config.MAX_RELEASES) -> DataFrame:
-    """Distinct union of newest and dominant releases, newest first, at most ``cap``.
+def version_roles(newest: DataFrame, dominant: DataFrame) -> DataFrame:
+    """Every release of either list with its ``role`` and whether it is an ``extra_column`` of the report.
 
-    ``role`` tells why a release is listed; it is NULL for every release of a
-    platform whose two lists are the same.
+    ``role`` is newest, dominant or both; it is NULL for every release of a platform
+    whose two lists are the same.  Releases that are only dominant are the extra ones.
     """
     n = newest.select("platform", "version", F.lit(True).alias("in_newest"))
     d = dominant.select("platform", "version", F.lit(True).alias("in_dominant"))
@@ -99,7 +99,12 @@ def report_versions(newest: DataFrame, dominant: DataFrame, cap: int = config.MA
         .when(F.col("in_newest"), F.lit("newest"))
         .otherwise(F.lit("dominant"))
     )
-    return top_per_group(both.withColumn("role", role), ["platform"], newest_first("version"), cap, "position").select(
+    return both.select("platform", "version", role.alias("role"), (~F.col("in_newest")).alias("extra_column"))
+
+
+def report_versions(newest: DataFrame, dominant: DataFrame, cap: int = config.MAX_RELEASES) -> DataFrame:
+    """Distinct union of newest and dominant releases with their roles, newest first, at most ``cap``."""
+    return top_per_group(version_roles(newest, dominant), ["platform"], newest_first("version"), cap, "position").select(
         "platform", "version", "position", "role"
     )
 

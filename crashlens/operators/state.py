@@ -11,6 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashlens import config
 from crashlens.functions.ordering import FILE_COL, ROW_COL
@@ -101,32 +102,31 @@ def event_identity() -> F.Column:
     )
 
 
-MERGED_EVENT_COLUMNS = ["event_id", "platform", "issue_id", "event_time", "blame_symbol", "blame_library", "threads"]
+def first_per_identity(events: DataFrame) -> DataFrame:
+    """One whole row ``r`` per ``identity``, the first in file order; a partial aggregate, so copies collapse map-side."""
+    row = F.struct(*(c for c in events.columns if c not in (FILE_COL, ROW_COL)))
+    pos = F.struct(F.col(FILE_COL), F.col(ROW_COL))
+    return events.withColumn("identity", event_identity()).groupBy("identity").agg(F.min_by(row, pos).alias("r"))
 
 
-def _first_per_identity(events: DataFrame) -> DataFrame:
-    """One row per identity, the first in file order; a partial aggregate, so copies collapse map-side."""
-    row = F.struct(
-        "event_id", "platform", "issue_id", "event_time",
-        F.col("blame_frame.symbol").alias("blame_symbol"), F.col("blame_frame.library").alias("blame_library"), "threads",
-    )
-    pos = F.struct(F.col(FILE_COL), F.col(ROW_COL))
-    return events.withColumn("identity", event_identity()).groupBy("identity").agg(
-        F.min_by(row, pos).alias("r"), F.min(pos).alias("pos")
-    )
+def _content(side: str, row: T.StructType) -> F.Column:
+    """A stored row in a form that can be compared; maps become sorted lists."""
+    column = {f.name: F.col(f"{side}.r.{f.name}") for f in row}
+    column |= {f.name: F.array_sort(F.map_entries(column[f.name])) for f in row if isinstance(f.dataType, T.MapType)}
+    return F.struct(*(c.alias(name) for name, c in column.items()))
 
 
 def issue_event_merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored events plus incoming events not stored yet; stored rows win.
 
-    Returns one row per identity with a ``origin`` column (``stored`` or
+    Returns one whole row per identity with a ``origin`` column (``stored`` or
     ``added``) and ``changed`` set on stored rows that came again with
     different content.
     """
-    st = _first_per_identity(stored)
-    inc = _first_per_identity(incoming)
+    st = first_per_identity(stored)
+    inc = first_per_identity(incoming)
     both = st.alias("s").join(inc.alias("i"), "identity", "full_outer")
-    changed = F.col("s.r").isNotNull() & F.col("i.r").isNotNull() & ~F.col("s.r").eqNullSafe(F.col("i.r"))
+    changed = F.col("s.r").isNotNull() & F.col("i.r").isNotNull() & ~_content("s", st.schema["r"].dataType).eqNullSafe(_content("i", inc.schema["r"].dataType))
     return both.select(
         F.coalesce(F.col("s.r"), F.col("i.r")).alias("r"),
         F.when(F.col("s.r").isNotNull(), F.lit("stored")).otherwise(F.lit("added")).alias("origin"),

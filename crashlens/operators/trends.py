@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crashlens import config
 from crashlens.functions.numeric import percent_half_up
-from crashlens.functions.timewin import utc_date_of
+from crashlens.functions.timewin import day_start, ts_lit, utc_date_of
 from crashlens.operators import crashes as C
 from crashlens.operators import performance as P
 from crashlens.operators import releases as R
@@ -157,6 +157,11 @@ def daily_metrics_runs(sessions: DataFrame, crashes: DataFrame, perf: DataFrame,
     from crashlens.functions.timewin import utc_date
     from crashlens.functions.versions import newest_first
 
+    first, last = run_days.agg(F.min("run_day"), F.max("run_day")).first()
+    if first is not None:
+        ts = F.col("event_timestamp")
+        since, until = ts >= ts_lit(day_start(first - timedelta(days=1))), ts < ts_lit(day_start(last))
+        sessions, crashes, perf = sessions.where(since & until), crashes.where(since & until), perf.where(until)
     runs = F.broadcast(run_days.select("run_day").distinct())
     s = sessions.select(
         "platform", F.col("application.display_version").alias("version"), "session_id", "instance_id",

@@ -10,10 +10,14 @@ partial aggregate, not a collected list.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions.ordering import top_per_group
+from crashlens.functions.timewin import before
+from crashlens.operators.state import first_per_identity
 
 # The crashed thread is the block before the first "Thread <n>:" header that follows it.
 CRASHED_BLOCK = r"(?s)^(.*?)(?:\nThread \d+:|$)"
@@ -44,10 +48,13 @@ def _features(details: DataFrame) -> DataFrame:
     )
 
 
-def root_cause_leads(tracked: DataFrame, details: DataFrame) -> DataFrame:
-    """One row per tracked issue with its strongest leads and a summary sentence."""
+def root_cause_leads(tracked: DataFrame, details: DataFrame, as_of: datetime) -> DataFrame:
+    """One row per tracked issue with its strongest leads and a summary sentence.
+
+    Events fetched twice count once, and events from ``as_of`` on don't count.
+    """
     ids = tracked.select("issue_id").distinct()
-    rows = details.join(ids, "issue_id", "left_semi")
+    rows = first_per_identity(details.where(before(F.col("event_time"), as_of)).join(ids, "issue_id", "left_semi")).select("r.*")
     fetched = rows.groupBy("issue_id").agg(F.count(F.lit(1)).alias("fetched"))
     counts = _features(rows).groupBy("issue_id", "feature", "value").agg(F.count(F.lit(1)).alias("n"))
     top = top_per_group(counts, ["issue_id", "feature"], [F.desc("n"), F.asc("value")], 1).drop("rank")
