@@ -1,12 +1,13 @@
 """Language-model scores of texts from a weighted backoff automaton.
 
-Every frequent word is a state with an arc for each frequent word seen after it.  Where there
-is no arc, a failure arc with its own weight leads to the root, which has an arc for every
-word.  Reading a text once from left to right adds up log-probabilities; the state after a
-word depends on that word alone.
-
-All words are counted, and their number grows with the corpus, so no task holds them all:
-texts are tokenised once into blocks, and each block gets the counts of just its own words.
+Every word is a state with an arc for each word seen after it.  Where there is no arc, a
+failure arc with its own weight leads to the root, which has an arc for every word.  Reading a
+text once from left to right adds up log-probabilities; the state after a word depends on that
+word alone.
+
+All words and all pairs of neighbours are counted, and their number grows with the corpus, so no
+task holds them all: texts are tokenised once into blocks, and each block gets the counts of just
+its own words and pairs.  Pairs are summed in ranges of their hashes, packed into arrays.
 """
 
 from __future__ import annotations
@@ -16,24 +17,24 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.common import id_crc32, map_batches, stage
-from crashlens.llm.wordhash import in_blocks, word_hashes
+from crashlens.llm.wordhash import in_blocks, mix, word_hashes
 
 #: Rows of this fold (crc32 of the id, modulo 7) are never learned from.
 FOLDS, HELD_OUT_FOLD = 7, 2
-#: The most frequent words have states of their own; all pairs of them are counted.
-STATES = 500
-#: Taken from the count of each seen pair and given to unseen ones.
+#: Taken from the count of each seen pair and given to all words by their frequency.
 DISCOUNT = 0.75
 _BLOCK_CHARS = 12_000_000
+#: Tokens of the corpus for each range of pair hashes; bounds what one task sums.
+_RANGE_TOKENS = 4_000_000
 _END = np.uint64(1)  # ends each text, and is the state in which the next one begins
 
 
-def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", states: int = STATES) -> DataFrame:
+def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log-probabilities (base 10) of every row's whole text, learned from all rows but the held-out fold.
 
     Tokens are runs without ASCII white space, with A-Z in lower case, then one end; NULL and empty
@@ -46,22 +47,20 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     layout = f"block string, ids array<{kind}>, held_out array<boolean>, ends array<int>, words binary, tokens binary"
     blocks = stage(map_batches(rows, _tokenise, layout), "token-blocks")
 
-    partial = map_batches(blocks.select("held_out", "ends", "words", "tokens"), _count_words, "word bigint, n bigint")
-    counts = stage(partial.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    learned = blocks.select("block", "held_out", "ends", "words", "tokens")
+    tokens = blocks.agg(F.coalesce(F.sum(F.element_at("ends", -1).cast("long")), F.lit(0))).first()[0]
+    own_pairs = map_batches(learned, _count_pairs(1 + tokens // _RANGE_TOKENS), "range int, block string, pairs binary, before binary, n binary")
+    pairs = stage(own_pairs.groupBy("range").applyInArrow(_sum_pairs, "range int, block string, words binary, n binary"), "pair-counts")
+    followers = map_batches(pairs.where("block IS NULL").select("words", "n"), _followers, "word bigint, n bigint, followers bigint")
+    partial = map_batches(learned, _count_words, "word bigint, n bigint, followers bigint").union(followers)
+    counts = stage(partial.groupBy("word").agg(F.sum("n").alias("n"), F.sum("followers").alias("followers")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = [(r.word, r.n) for r in counts.orderBy(F.desc("n"), "word").limit(states).collect()]
-    top = np.array(sorted(np.array([w for w, _ in frequent], dtype=np.int64).view(np.uint64)), dtype=np.uint64)
-    seen = {np.int64(w).view(np.uint64): n for w, n in frequent} if frequent else {}
-    single = np.array([seen[w] for w in top], dtype=np.float64)
-    pairs = map_batches(blocks.select("held_out", "ends", "words", "tokens"), _count_pairs(top), "pair int, n bigint")
-    found = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()  # at most states * states rows
-    arcs, fail = _weights(found["pair"].to_numpy(), found["n"].to_numpy(), single, total + distinct + 1)
-    model = docs.sparkSession.sparkContext.broadcast((top, arcs, fail, total, distinct))
 
     asked = map_batches(blocks.select("block", "words"), _ask, "word bigint, block string, at int")
-    answers = asked.join(counts, "word").select("block", "at", "n")
+    answers = asked.join(counts, "word").select("block", "at", "n", "followers", F.lit(None).cast("binary").alias("pairs"))
+    answers = answers.union(pairs.where("block IS NOT NULL").select("block", "range", F.lit(None), F.lit(None), "n"))
     schema = f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(model), schema)
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(total, distinct), schema)
     return scored.withColumnRenamed("id", id_col)
 
 
@@ -91,47 +90,67 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed()
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Words and tokens of each block, and which tokens are learned from."""
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
+    """Name, words and tokens of each block, and which tokens are learned from."""
     for batch in batches:
         for row in batch.to_pylist():
             sizes = np.diff(row["ends"], prepend=0)
-            yield np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.int32), np.repeat(~np.array(row["held_out"], dtype=bool), sizes)
+            yield row["block"], np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.int32), np.repeat(~np.array(row["held_out"], dtype=bool), sizes)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words, tokens, learned in _unpacked(batches):
+    for _, words, tokens, learned in _unpacked(batches):
         n = np.bincount(tokens[learned], minlength=len(words))
-        yield pa.RecordBatch.from_arrays([pa.array(words[n > 0].view(np.int64)), pa.array(n[n > 0])], ["word", "n"])
+        own = n > 0
+        yield pa.RecordBatch.from_arrays([pa.array(words[own].view(np.int64)), pa.array(n[own]), pa.array(np.zeros(own.sum(), np.int64))], ["word", "n", "followers"])
+
 
+def _before(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The token before each token; a block begins as after an end."""
+    return np.concatenate([np.searchsorted(words, [_END]), tokens[:-1]])
 
-def _states(words: np.ndarray, top: np.ndarray) -> np.ndarray:
-    """The state of each word, or -1."""
-    if not len(top):
-        return np.full(len(words), -1)
-    at = np.minimum(np.searchsorted(top, words), len(top) - 1)
-    return np.where(top[at] == words, at, -1)
 
+def _pair_hashes(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """A hash of each token and the one before it."""
+    return mix(words[_before(words, tokens)] * np.uint64(3) + words[tokens])
 
-def _before(state: np.ndarray, top: np.ndarray) -> np.ndarray:
-    """The state in which each token is read; a block begins as after an end."""
-    return np.concatenate([_states(np.array([_END]), top), state[:-1]])
 
+def _count_pairs(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """All distinct pairs of each block by hash, in a row for each range; those of held-out texts alone count 0."""
 
-def _count_pairs(top: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(len(top) ** 2, dtype=np.int64)
-        for words, tokens, learned in _unpacked(batches):
-            state = _states(words, top)[tokens]
-            before = _before(state, top)
-            both = learned & (state >= 0) & (before >= 0)
-            n += np.bincount(before[both] * len(top) + state[both], minlength=len(n))
-        pairs = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.int32()), pa.array(n[pairs])], ["pair", "n"])
+        begins = np.array([(k << 64) // ranges for k in range(ranges)], dtype=np.uint64)
+        for block, words, tokens, learned in _unpacked(batches):
+            pairs, first, at = np.unique(_pair_hashes(words, tokens), return_index=True, return_inverse=True)
+            before = words[_before(words, tokens)[first]]
+            n = np.bincount(at[learned], minlength=len(pairs))
+            cuts = [*np.searchsorted(pairs, begins).tolist(), len(pairs)]
+            own = [k for k in range(ranges) if cuts[k] < cuts[k + 1]]
+            data = [pa.array([x[cuts[k] : cuts[k + 1]].tobytes() for k in own], pa.binary()) for x in (pairs, before, n.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.repeat(block, len(own)), *data], ["range", "block", "pairs", "before", "n"])
 
     return count
 
 
+def _sum_pairs(group: pa.Table) -> pa.Table:
+    """The corpus's count of each block's pairs, in the block's order; then, without a block, how many words follow each word."""
+    joined = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in group[name]])
+    pairs, first, at = np.unique(joined("pairs", np.uint64), return_index=True, return_inverse=True)
+    n = np.bincount(at, joined("n", np.int32), len(pairs)).astype(np.int64)
+    words, followers = np.unique(joined("before", np.uint64)[first[n > 0]], return_counts=True)
+    ends = np.cumsum([len(x.as_buffer()) // 8 for x in group["pairs"]])
+    sums = [x.tobytes() for x in np.split(n[at], ends[:-1])]
+    size = len(sums) + 1
+    return pa.table({"range": pa.repeat(group["range"][0], size), "block": pa.array([*group["block"].to_pylist(), None], pa.string()), "words": pa.array([None] * len(sums) + [words.tobytes()], pa.binary()), "n": pa.array([*sums, followers.astype(np.int64).tobytes()], pa.binary())})
+
+
+def _followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for words, followers in zip(batch["words"].to_pylist(), batch["n"].to_pylist(), strict=True):
+            word = np.frombuffer(words, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(np.zeros(len(word), np.int64)), pa.array(np.frombuffer(followers, np.int64))], ["word", "n", "followers"])
+
+
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, data in zip(batch["block"].to_pylist(), batch["words"].to_pylist(), strict=True):
@@ -139,35 +158,24 @@ def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.repeat(block, len(words)), pa.array(np.arange(len(words)), pa.int32())], ["word", "block", "at"])
 
 
-def _score(model: Broadcast[tuple]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _score(total: int, distinct: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        top, arcs, fail, total, distinct = model.value
         row = block.select(["ends", "words", "tokens"]).to_pylist()[0]
         words, tokens = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.int32)
-        n = np.zeros(len(words), dtype=np.int64)
-        n[answers["at"].to_numpy()] = answers["n"].to_numpy()
+        of_words, of_pairs = answers.filter(pc.is_null(answers["pairs"])), answers.filter(pc.is_valid(answers["pairs"])).sort_by("at")
+        n, followers = np.zeros((2, len(words)), dtype=np.int64)
+        n[of_words["at"].to_numpy()] = of_words["n"].to_numpy()
+        followers[of_words["at"].to_numpy()] = of_words["followers"].to_numpy()
+        seen = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in of_pairs["pairs"]])[np.unique(_pair_hashes(words, tokens), return_inverse=True)[1]]
         begins = np.array([0, *row["ends"][:-1]])
-        root = np.log10((n + 1) / (total + distinct + 1))[tokens]
-        state = _states(words, top)[tokens]
-        before = _before(state, top)
-        arc = np.where((state >= 0) & (before >= 0), arcs[before, state], np.nan) if len(top) else np.full(len(tokens), np.nan)
-        path = np.where(np.isnan(arc), root + (np.where(before >= 0, fail[before], 0.0) if len(top) else 0.0), arc)
+        root = ((n + 1) / (total + distinct + 1))[tokens]
+        before = _before(words, tokens)
+        fail = np.where(n > 0, DISCOUNT * followers / np.maximum(n, 1), 1.0)[before]
+        path = np.maximum(seen - DISCOUNT, 0) / np.maximum(n, 1)[before] + fail * root
         per_text = lambda x: pa.array(np.add.reduceat(x, begins))
         ids = [block[c].combine_chunks().flatten() for c in ("ids", "held_out")]
         return pa.table(
-            {"id": ids[0], "held_out": ids[1], "n_tokens": per_text(np.ones(len(tokens), np.int64)), "n_known": per_text((n > 0)[tokens].astype(np.int64)), "train_tokens": pa.repeat(total, len(begins)), "base_score": per_text(root), "score": per_text(path)}
+            {"id": ids[0], "held_out": ids[1], "n_tokens": per_text(np.ones(len(tokens), np.int64)), "n_known": per_text((n > 0)[tokens].astype(np.int64)), "train_tokens": pa.repeat(total, len(begins)), "base_score": per_text(np.log10(root)), "score": per_text(np.log10(path))}
         )
 
     return score
-
-
-def _weights(pairs: np.ndarray, n: np.ndarray, single: np.ndarray, mass: int) -> tuple[np.ndarray, np.ndarray]:
-    """Log weight of each arc between states (NaN where there is none) and of each failure arc."""
-    size = len(single)
-    count = np.zeros(size * size)
-    count[pairs] = n
-    count = count.reshape(size, size)
-    arc = np.where(count > 0, (count - DISCOUNT) / np.maximum(single, 1)[:, None], 0.0)
-    rest = np.maximum(1 - arc.sum(axis=1), 1e-9) / np.maximum(1 - (count > 0) @ ((single + 1) / mass), 1e-9)
-    with np.errstate(divide="ignore"):
-        return np.where(count > 0, np.log10(arc), np.nan), np.log10(rest)

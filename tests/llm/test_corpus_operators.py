@@ -1,7 +1,10 @@
 """Corpus operators on small rows made up for these tests: NULLs, empty and repeated rows, clashing columns."""
 
 import hashlib
+import math
 import os
+import zlib
+from collections import Counter
 
 import pytest
 
@@ -79,6 +82,25 @@ def test_likelihood_counts_tokens(docs, nothing):
     assert language_model.score_texts(nothing).count() == 0
 
 
+def test_every_pair_of_words_has_an_arc(spark, monkeypatch):
+    rows = [(i, f"a{i} b{i} " * 3) for i in range(300)] + [(1000, "a7 b7"), (1001, "a7 b8")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    learned = [t.split() for i, t in rows if zlib.crc32(str(i).encode()) % 7 != 2]
+    single, pairs = Counter(w for t in learned for w in [*t, ""]), Counter(p for t in learned for p in zip(["", *t], [*t, ""], strict=True))
+    followers, mass = Counter(a for a, _ in pairs), single.total() + len(single) + 1
+
+    def chance(a, b):
+        root = (single[b] + 1) / mass
+        return (max(pairs[a, b] - 0.75, 0) + 0.75 * followers[a] * root) / single[a] if single[a] else root
+
+    for size in (4_000_000, 100):
+        monkeypatch.setattr(language_model, "_RANGE_TOKENS", size)
+        got = {r.doc_id: r.score for r in language_model.score_texts(texts).collect()}
+        for i, text in rows:
+            words = text.split()
+            assert got[i] == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["", *words], [*words, ""], strict=True)))
+
+
 def test_secrets_by_pattern_and_by_novelty(spark):
     # Invented credentials.
     texts = ["token: key secret:abcdefgh", "AKIA0123456789AB AKIA0", None, "the bearer is q7Zk29XvLm41TpRw83 here", "f" * 31 + " " + "0" * 32]
