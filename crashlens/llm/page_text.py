@@ -3,7 +3,12 @@
 A wrapper is a regular expression over tags without alternatives: every element holds an
 ordered list of parts that are plain, optional or repeated, and text slots.  It is inferred by
 aligning pages one after another: repeated siblings fold into one part, and a part that only
-some pages have becomes optional.  Tasks fold their own pages first, so a host's pages never
+some pages have becomes optional.  Elements of one tag whose names differ from page to page
+share one part with a slot for the name.
+
+Each page is then matched with its host's wrapper: the parts that it has, weighed by the text
+they usually hold, lead to its own main text.  So each layout of a host has its own way there.
+Tasks fold their own pages first, so a host's pages never
 meet in one task; only the few distinct wrappers do.
 """
 
@@ -12,7 +17,9 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,8 +42,9 @@ _FURNITURE_NAMES = set(
     "comment comments reply replies respond disqus sidebar widget menu nav navbar navigation breadcrumb breadcrumbs footer header masthead social share sharing related recommended popup modal overlay pagination complementary contentinfo search".split()
 )
 _MAIN = {"article", "main"}
+_SLOT = "*"
 
-#: [part name, characters of text, in all pages, repeated, parts]
+#: [part name, characters of text, in all pages, repeated, parts, pages that have it]
 Part = list
 
 
@@ -54,6 +62,8 @@ def _parse(page: str) -> Iterator[tuple[str, str]]:
             yield "close", tag
             continue
         names = " ".join(next(x for x in n.groups()[1:] if x is not None) for n in _NAMES.finditer(m[2])).lower()
+        if tag in {"html", "body"} or (tag in _MAIN and not _furniture(f"{tag} {names}")):
+            names = ""  # the tag says enough, and the names are often those of one page
         yield "open", f"{tag} {names}".strip()
         if tag in _RAW:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
@@ -94,12 +104,12 @@ def _walk(page: str) -> Iterator[tuple[list[str], str | None]]:
 
 def infer_page(page: str) -> Part:
     """The wrapper of one page."""
-    root: Part = ["", 0, True, False, []]
+    root: Part = ["", 0, True, False, [], 1]
     nodes: list[Part] = [root]
     for path, text in _walk(page):
         if text is None:
             del nodes[len(path) :]
-            nodes.append([path[-1], 0, True, False, []])
+            nodes.append([path[-1], 0, True, False, [], 1])
             nodes[-2][4].append(nodes[-1])
         else:
             del nodes[len(path) + 1 :]
@@ -111,18 +121,34 @@ def _fold(part: Part) -> Part:
     """Repeated parts become one, wherever they stand among their siblings."""
     own: dict[str, Part] = {}
     for child in map(_fold, part[4]):
-        own[child[0]] = align(own[child[0]], child, repeated=True) if child[0] in own else child
-    return [*part[:4], list(own.values())]
+        own[child[0]] = align(own[child[0]], child, repeated=True, one_page=True) if child[0] in own else child
+    return [*part[:4], list(own.values()), 1]
+
+
+def _slot(name: str) -> str:
+    """The name of the part for elements like this one whose own names differ."""
+    tag, _, names = name.partition(" ")
+    return " ".join([tag, _SLOT, *sorted(_FURNITURE_NAMES.intersection(re.split(r"[^a-z0-9]+", names)))[:1]])
 
 
-def align(a: Part, b: Part, repeated: bool = False) -> Part:
-    """The wrapper that covers both: a part that only one of them has becomes optional."""
-    theirs, parts = {c[0]: c for c in b[4]}, []
-    for child in a[4]:
-        other = theirs.pop(child[0], None)
-        parts.append(align(child, other) if other else [*child[:2], False, *child[3:]])
-    parts += [[*child[:2], False, *child[3:]] for child in theirs.values()]
-    return [a[0], a[1] + b[1], a[2] and b[2], repeated or a[3] or b[3], parts]
+def align(a: Part, b: Part, repeated: bool = False, one_page: bool = False) -> Part:
+    """The wrapper that covers both: a part that only one of them has becomes optional.
+
+    Between pages, named parts that have no equal on either side share a slot.
+    """
+    ours, theirs = ({c[0]: c for c in x[4]} for x in (a, b))
+    parts = [align(c, theirs[c[0]], one_page=one_page) for c in a[4] if c[0] in theirs]
+    alone = [[c for c in x[4] if c[0] not in other] for x, other in ((a, theirs), (b, ours))]
+    slots = set() if one_page else set.intersection(*({_slot(c[0]) for c in x if " " in c[0]} for x in alone))
+    shared = {c[0]: c for c in parts}
+    for child in [*alone[0], *alone[1]]:
+        name = _slot(child[0]) if " " in child[0] else child[0]
+        if name in slots or (name in shared and not one_page):
+            child = [name, *child[1:]]
+            shared[name] = align(shared[name], child) if name in shared else child
+        else:
+            shared[child[0]] = [*child[:2], False, *child[3:]]
+    return [a[0], a[1] + b[1], a[2] and b[2], repeated or a[3] or b[3], list(shared.values()), 1 if one_page else a[5] + b[5]]
 
 
 def expression(part: Part) -> str:
@@ -163,6 +189,21 @@ def main_part(wrapper: Part) -> list[str]:
     return path
 
 
+def usual(part: Part) -> list:
+    """[name, characters of text in a page that has the part, parts], without furniture."""
+    return [part[0], part[1] / part[5], [usual(c) for c in part[4] if not _furniture(c[0])]]
+
+
+def weigh(own: Part, known: list) -> Part:
+    """A page's parts with the text that they usually hold; those that are not told apart by name keep their own."""
+    parts, by_name = [], {k[0]: k for k in known[2]}
+    unnamed = Counter(_slot(c[0]) for c in own[4] if c[0] not in by_name)
+    for child in own[4]:
+        other = by_name.get(child[0]) or (by_name.get(_slot(child[0])) if unnamed[_slot(child[0])] == 1 else None)
+        parts.append(weigh(child, other) if other else child)
+    return [own[0], known[1] if own[1] else 0, *own[2:4], parts, own[5]]
+
+
 def extract(page: str, main: list[str]) -> str:
     """The text under ``main`` without furniture; blocks are joined by one space."""
     blocks, block = [], []
@@ -184,7 +225,7 @@ def _host(url: str) -> Column:
 
 
 def wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The wrapper of each host, learned from all its pages: ``host``, ``main`` and ``expression``."""
+    """The wrapper of each host, learned from all its pages: ``host``, ``usual`` (as JSON) and ``expression``."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: dict[str, Part] = {}
@@ -198,26 +239,32 @@ def wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
         whole = None
         for wrapper in map(json.loads, group["wrapper"].to_pylist()):
             whole = align(whole, wrapper) if whole else wrapper
-        return pa.table({"host": group["host"][:1], "main": pa.array([main_part(whole)], pa.list_(pa.string())), "expression": [expression(whole)]})
+        return pa.table({"host": group["host"][:1], "usual": [json.dumps(usual(whole))], "expression": [expression(whole)]})
 
-    sources = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("page"))
+    sources = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("page")).where("host != ''")
     partial = map_batches(sources, fold, "host string, wrapper string")
-    return partial.groupBy("host").applyInArrow(finish, "host string, main array<string>, expression string")
+    return partial.groupBy("host").applyInArrow(finish, "host string, usual string, expression string")
 
 
 def page_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every row of ``pages``: the id, the URL and ``text``.
 
-    NULL or empty pages give an empty text; pages without a readable host share one wrapper.
+    NULL or empty pages give an empty text; a page without a readable host has a wrapper of its own.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load = lru_cache(maxsize=256)(json.loads)
+
+        def text(page: str, known: str | None) -> str:
+            own = infer_page(page)
+            return extract(page, main_part(weigh(own, load(known)) if known else own))
+
         for batch in batches:
-            texts = [extract(p or "", m or []) for p, m in zip(batch["page"].to_pylist(), batch["main"].to_pylist(), strict=True)]
+            texts = [text(p or "", k) for p, k in zip(batch["page"].to_pylist(), batch["usual"].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string())], ["id", "url", "text"])
 
-    known = stage(wrappers(pages, url_col, html_col).select("host", "main"), "page-wrappers")
+    known = stage(wrappers(pages, url_col, html_col).select("host", "usual"), "page-wrappers")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("page"), _host(url_col).alias("host"))
     kind = rows.schema["id"].dataType.simpleString()
-    found = map_batches(rows.join(known, "host", "left").select("id", "url", "page", "main"), read, f"id {kind}, url string, text string")
+    found = map_batches(rows.join(known, "host", "left").select("id", "url", "page", "usual"), read, f"id {kind}, url string, text string")
     return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")

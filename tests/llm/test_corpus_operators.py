@@ -120,6 +120,20 @@ def test_page_text_leaves_out_furniture(spark):
     assert {r.page_id: r.text for r in page_text.page_text(rows).collect()} == {1: "A&B one two three", 2: "", 3: "x"}
 
 
+def test_every_layout_and_name_of_a_host_gives_its_text(spark):
+    page = "<html><body class='postid-{0} comments-open'><nav>menu</nav><div id=row-{0}><article id=post-{0}><p>text {0}</article></div><div class=ad>buy</div>"
+    story = "<html><body><nav>menu</nav><section class=story-{0}><p>a longer story number {0}</section><div id=sidebar>more</div>"
+    pages = [(i, f"http://a.test/{i}" if i < 8 else None, (story if i % 4 == 3 else page).format(i)) for i in range(12)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    assert {r.page_id: r.text for r in page_text.page_text(rows).collect()} == {i: f"a longer story number {i}" if i % 4 == 3 else f"text {i}" for i in range(12)}
+    cards = page_text.infer_page("<div class=card><div id=a>one</div></div><div class=card><div id=b>two</div></div>")
+    assert page_text.expression(cards) == "(<div card>(<div a>#</>)?(<div b>#</>)?</>)+"
+    whole = page_text.infer_page(page.format(0))
+    for i in range(1, 50):
+        whole = page_text.align(whole, page_text.infer_page(page.format(i)))
+    assert len(page_text.expression(whole)) < 200
+
+
 def test_lists_count_as_of_the_fetch(spark):
     changes = spark.sql("select 'l' list_name, p pattern, timestamp(t) changed_at, b listed from values ('bad.test', '2026-01-10', true), ('bad.test', '2026-02-10', false), ('ok.test/x', '2026-01-01', true), (null, '2026-01-01', true) v(p, t, b)")
     captures = spark.sql("select i page_id, u url, timestamp(t) fetched_at from values (1, 'http://www.bad.test/a', '2026-01-09'), (2, 'http://www.bad.test/a', '2026-01-10'), (3, 'http://bad.test', '2026-02-10'), (4, 'https://ok.test/x/y?q', '2026-03-01'), (5, 'https://ok.test/xy', '2026-03-01'), (6, null, '2026-03-01'), (7, 'http://bad.test', null) v(i, u, t)")
