@@ -114,6 +114,17 @@ def test_license_names_decide(spark):
     assert {(r.doc_id, r.license) for r in licenses.find_licenses(rows).collect()} == {(1, "CC-BY-NC-4.0"), (2, "MIT")}
 
 
+def test_licenses_that_begin_alike_are_told_apart(spark):
+    whole = [(name, text) for name, text in licenses.WORDINGS if name in ("MIT", "MIT-0", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause") and len(text) > 500]
+    assert len(whole) == 7
+    lines = [(name, f"Some words first. {text} And more of the text.") for name, text in licenses.WORDINGS]
+    lines += [(None, "This work is licensed under the GNU Lesser General Public License, version 7."), ("LGPL-2.1", "The tool is licensed under the GNU Lesser General Public License, version 2.1.")]
+    lines += [(name, "Copyright 2020 A. Person\n * " + text.replace(". ", ".\n * ").replace("1. ", "- ").replace("COPYRIGHT HOLDER ", "AUTHOR ")) for name, text in whole]
+    rows = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(lines)], "doc_id long, text string")
+    got = [(r.doc_id, r.license) for r in licenses.find_licenses(rows).collect()]
+    assert sorted(got) == [(i, name) for i, (name, _) in enumerate(lines) if name]
+
+
 def test_page_text_leaves_out_furniture(spark):
     page = "<html><head><title>t</title></head><body><nav>menu</nav><div class='content'><h1>A&amp;B</h1><p>one  <b>t</b>wo<p>three</div><div id=comments><p>hi</p></div><footer>f</footer>"
     rows = spark.createDataFrame([(1, "http://a.test/1", page), (2, "http://a.test/2", None), (3, None, "<article>x<script>y</script></article>")], "page_id long, url string, html string")
