@@ -1,7 +1,7 @@
 """Secret scan: fixed patterns, and strings that zstandard finds new in their surroundings.
 
 A password or key shares nothing with the text around it or with common identifiers.  So a
-candidate after a sensitive word is measured by the compressed bytes it adds to its own
+candidate near a sensitive word is measured by the compressed bytes it adds to its own
 surroundings, with a dictionary of identifiers loaded: ordinary words and names add few.
 """
 
@@ -22,20 +22,28 @@ KINDS = ("assign", "access", "hex", "novel")
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-#: Words after which a new string is taken for a secret, and how far after them.
+#: Words near which a new string is taken for a secret, and how far before or after them.
 SENSITIVE = ("passw", "passphrase", "secret", "token", "api_key", "apikey", "api-key", "access_key", "private_key", "credential", "bearer")
 _NEAR = re.compile("(?:" + "|".join(SENSITIVE) + ")", re.ASCII | re.IGNORECASE)
 _REACH = 60
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
-#: Compressed bytes a character that a candidate must add.  Random hexadecimal digits add half a byte.
-LEAST_NOVELTY = 0.5
+_ENDS_BEFORE = re.compile(r"[^A-Za-z0-9+/_.=-]")
+#: Compressed bytes a character that a candidate must add.  Set on labelled examples: 99.7 % or more of random
+#: strings of letters, or of letters and digits, add as much (hexadecimal 98 %, lower-case letters 91 %), and
+#: 6 % of the names beside sensitive words in source code.
+LEAST_NOVELTY = 0.75
+#: High levels also find matches of three characters, as ordinary words have them.
+_LEVEL = 19
 _CONTEXT = 400
-#: Names and values that stand beside secrets in code and settings without being secret.
+#: Names and values that stand beside secrets in code and settings without being secret, and long ordinary words.
 IDENTIFIERS = (
     "username password passwd secret token api_key apikey access_key secret_key private_key public_key client_id client_secret "
     "authorization bearer credential credentials getenv environ config settings default example placeholder changeme undefined "
     "localhost database connection string request response header session cookie value null none true false "
-    "refresh_token access_token id_token token_type expires_in oauth_callback password_hash password_reset forgot_password"
+    "refresh_token access_token id_token token_type expires_in oauth_callback password_hash password_reset forgot_password "
+    "information international organization application administration documentation implementation communication responsibility understanding "
+    "development environment management performance government requirements particularly approximately immediately unfortunately successfully "
+    "independent significant professional technological characteristics relationship circumstances representative establishment comprehensive"
 )
 
 
@@ -59,7 +67,7 @@ def joined(spans: str, kinds: tuple[str, ...] = KINDS) -> Column:
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     dictionary = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_checksum=False, write_content_size=False)
+    compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary, write_checksum=False, write_content_size=False)
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
     for batch in batches:
         found = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in _spans(t or "", compressor)] for t in batch.column(1).to_pylist()]
@@ -74,19 +82,32 @@ def _spans(text: str, compressor: zstandard.ZstdCompressor) -> list[tuple[int, i
     if any(word in lower for word in (*SENSITIVE, "api")):
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
         taken = sorted((a, b) for a, _, b in found)
+        done = 0
         for near in _NEAR.finditer(text):
-            for m in _CANDIDATE.finditer(text, near.end()):
-                a, b = m.span()
-                if a > near.end() + _REACH:
-                    break
+            for a, b in _candidates(text, done, *near.span()):
                 if not any(x < b and a < y for x, y in taken) and _novelty(text, a, b, compressor) >= LEAST_NOVELTY:
                     found.append((a, 3, b))
                     taken.append((a, b))
+            done = near.end()
     return sorted(found)
 
 
+def _candidates(text: str, done: int, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Strings within reach of the sensitive word from ``start`` to ``end``; what ends before ``done`` was near the last one."""
+    first = max(done, start - _REACH)
+    while first > done and not _ENDS_BEFORE.match(text, first - 1):
+        first -= 1
+    for m in _CANDIDATE.finditer(text, first, start):
+        if m.end() >= start - _REACH:
+            yield m.span()
+    for m in _CANDIDATE.finditer(text, end):
+        if m.start() > end + _REACH:
+            break
+        yield m.span()
+
+
 def _novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor) -> float:
     """Compressed bytes that each character adds to the text before and after."""
     around = text[max(0, start - _CONTEXT) : start], text[end : end + _CONTEXT]
     size = lambda *parts: len(compressor.compress("".join(parts).encode("utf-8", "surrogatepass")))
-    return (size(*around, text[start:end]) - size(*around)) / (end - start) if any(c.isdigit() for c in text[start:end]) else 0.0
+    return (size(*around, text[start:end]) - size(*around)) / (end - start)

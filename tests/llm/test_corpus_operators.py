@@ -109,6 +109,15 @@ def test_secrets_by_pattern_and_by_novelty(spark):
     assert got == {0: [("assign", 11, 26)], 1: [("access", 0, 16)], 2: [], 3: [("novel", 14, 32)], 4: [("hex", 32, 64)]}
 
 
+def test_secrets_of_any_characters_on_both_sides(spark):
+    # Invented credentials, and ordinary names.
+    new = ["the bearer is QwZkXvLmTpRwYhBn", "q7Zk29XvLm41TpRw83 is the API token", "Use xKqWvZjRtYpLmNbG as your password today", "credential (see below): Hq+8sLw/2Zr0Tn5V"]
+    known = ["the token is internationalization", "password_reset is the forgot_password token", "the secret of authorization_response", "configuration of the credential"]
+    rows = spark.createDataFrame(list(enumerate(new + known)), "doc_id long, text string")
+    got = {r.doc_id: [r_text[s.start : s.end] for r_text in [(new + known)[r.doc_id]] for s in r.spans] for r in secrets.find_secrets(rows).collect()}
+    assert got == dict(enumerate([["QwZkXvLmTpRwYhBn"], ["q7Zk29XvLm41TpRw83"], ["xKqWvZjRtYpLmNbG"], ["Hq+8sLw/2Zr0Tn5V"], [], [], [], []]))
+
+
 def test_license_names_decide(spark):
     rows = spark.createDataFrame([(1, "Text. Licensed under CC BY-NC 4.0. More"), (2, "Released under the MIT License."), (3, None), (4, "my driving license")], "doc_id long, text string")
     assert {(r.doc_id, r.license) for r in licenses.find_licenses(rows).collect()} == {(1, "CC-BY-NC-4.0"), (2, "MIT")}
