@@ -47,8 +47,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The subword pieces of each document."""
-    return subword.encode_texts(table(spark, folder, "documents"))
+    """The subword pieces of each document, and the text that they give back."""
+    return subword.decode_pieces(subword.encode_texts(table(spark, folder, "documents")))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

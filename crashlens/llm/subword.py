@@ -173,16 +173,18 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def decode_pieces(encoded: DataFrame, id_col: str = "doc_id", model_file: str | None = None) -> DataFrame:
-    """The id and ``text`` of rows with ``pieces``; no pieces give an empty text."""
+    """The id, ``pieces`` and the ``text`` that they give; no pieces give an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(vars(Pieces(model_file or default_model())))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _loaded(shared)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([model.decode(p or []) for p in batch.column(1).to_pylist()], pa.string())], [id_col, "text"])
+            for a in range(0, len(batch), 500):
+                part = batch.slice(a, 500)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array([model.decode(p or []) for p in part.column(1).to_pylist()], pa.string())], [id_col, "pieces", "text"])
 
     kind = encoded.select(F.col(id_col)).schema[0].dataType.simpleString()
-    return map_batches(encoded.select(F.col(id_col), "pieces"), decode, f"`{id_col}` {kind}, text string")
+    return map_batches(encoded.select(F.col(id_col), "pieces"), decode, f"`{id_col}` {kind}, pieces array<int>, text string")
 
 
 def _loaded(shared: Broadcast[dict]) -> Pieces:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from crashlens.llm import decontamination, exact_dedup, language_model, licenses, ngram_join, page_text, quality, secrets, subword
+from crashlens.llm import decontamination, exact_dedup, language_model, licenses, ngram_join, page_text, quality, queries, secrets, subword
 from crashlens.llm.url_lists import judge_captures
 
 SCHEMA = "doc_id long, text string, row string, n long, part string"
@@ -76,6 +76,14 @@ def test_pieces_give_every_text_back(docs, nothing):
     assert subword.encode_texts(nothing).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
+def test_every_document_comes_back_from_its_pieces(spark, docs, tmp_path):
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.document_pieces(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.text for r in got} == {r.doc_id: r.text or "" for r in docs.collect()}
+    assert all(bool(r.pieces) == bool(r.text) for r in got)
+
+
 def test_likelihood_counts_tokens(docs, nothing):
     got = {r.doc_id: r for r in language_model.score_texts(docs).collect()}
     assert got[0].n_tokens == 61 and got[4].n_tokens == got[5].n_tokens == 1 and got[0].base_score < got[7].base_score < 0
