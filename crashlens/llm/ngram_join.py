@@ -69,10 +69,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of similar texts, that with the smallest id; columns are unchanged.
 
-    Rows with a NULL id stay.
+    Ids may repeat or be NULL: of equal ids any one row stays, and a NULL id comes after all others.
     """
-    others = near_duplicates(docs, id_col, text_col).where(f"`{id_col}` != component_id").select(id_col)
-    return docs.join(others, id_col, "left_anti").select(docs.columns)
+    rows = stage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-rows")
+    own = F.col("row").getField(id_col)
+    order = F.struct(own.isNull().alias("missing"), own.alias("id"), "key")
+    near = near_duplicates(rows.select(order.alias("place"), F.col("row").getField(text_col).alias("text")), "place", "text")
+    others = near.where("place.key != component_id.key").select("place.key")
+    return rows.join(others, "key", "left_anti").select("row.*")
 
 
 def _links(texts: DataFrame, shared, ngram: int, buckets: int) -> DataFrame:

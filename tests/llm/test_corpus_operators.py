@@ -52,6 +52,15 @@ def test_similar_sets_form_groups(docs, nothing, monkeypatch):
     assert ngram_join.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_similar_group_stays_whatever_the_ids(spark):
+    other = " ".join(f"v{i}" for i in range(60))
+    rows = [(1, LONG, "a"), (2, LONG + " end", "b"), (2, other, "c"), (None, other + " end", "d"), (3, "x y", "e"), (3, "X  y", "f"), (None, "p q", "g"), (None, "P q", "h"), (None, None, "i"), (None, None, "j")]
+    kept = ngram_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, n string").repartition(3))
+    got = sorted(r.n for r in kept.collect())
+    assert kept.columns == ["doc_id", "text", "n"] and len(got) == 6
+    assert {"a", "c", "i", "j"} < set(got) and len({"e", "f"} & set(got)) == len({"g", "h"} & set(got)) == 1
+
+
 def test_benchmark_passages_are_found_in_any_block(spark, docs, nothing):
     items = spark.createDataFrame([(1, " ".join(WORDS[10:30])), (2, "A b"), (3, None), (4, " ".join(WORDS[20:32]) + " else")], "item_id long, text string")
     for block in (8_000_000, 1):
