@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import decontamination, exact_dedup, language_model, licenses, ngram_join, page_text, quality, secrets, subword
+from crashlens.llm import decontamination, exact_dedup, fill_middle, language_model, licenses, manifest, ngram_join, page_text, quality, secrets, subword, web_archive
 from crashlens.llm.common import table
 
 
@@ -59,3 +59,40 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar documents that each document belongs to."""
     return ngram_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to WARC archives, then found through the index and read back."""
+    pages = table(spark, folder, "pages")
+    index = web_archive.build_index(web_archive.write_archives(pages))
+    records = web_archive.read_records(web_archive.find_captures(pages, index, id_col="page_id"))
+    id_type = pages.schema["page_id"].dataType
+    return records.select(
+        F.col("id").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(id_type).alias("refers_to")
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of the documents, checked against a delivery in which half of them may have lost their line ends."""
+    docs = table(spark, folder, "documents")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    digest = lambda text: manifest.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+    rows = docs.select("doc_id", "source", digest(F.col("text")).alias("stored"), digest(altered).alias("delivered"))
+    proved = manifest.build_manifest(rows, "source", "doc_id", "stored").withColumn("folded_root", manifest.folded("row.delivered"))
+    return proved.select(
+        "row.doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def document_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle training texts of the documents, and the texts that they give back."""
+    made = fill_middle.fill_in_middle(table(spark, folder, "documents"))
+    return made.select(
+        "row.doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(), 256).alias("restored_sha256"),
+    )
