@@ -30,12 +30,15 @@ from crashlens.operators import trends as TR
 from crashlens.operators import triage as TG
 from crashlens.operators import weekly as W
 from crashlens.plans import daily as PD
+from crashlens.plans import event_store as PS
+from crashlens.plans import exports as PE
 from crashlens.plans import weekly as PW
 from crashlens.plans.store import RunStore
 from crashlens.session import new_run_root, stage_small
 from crashlens.sources import export as EX
 from crashlens.sources import history as H
 from crashlens.sources import ingest as IN
+from crashlens.sources.ingest import EARLIEST
 from crashlens.sources.schemas import HISTORY, SNAPSHOT
 from crashlens.sources.tables import stream_path
 
@@ -296,6 +299,11 @@ def _store(spark, job, state_root):
     return RunStore(spark, state_root or new_run_root(spark, job))
 
 
+def _run(spark, job, state_root, day):
+    """One run of a job that keeps state; its tables become visible together when the block ends."""
+    return _store(spark, job, state_root).run(day)
+
+
 def _fix_chain(t: Tables, as_of: datetime, days: float = config.COMMIT_LOOKBACK_DAYS):
     refs = X.fix_references(t.commits, as_of, days)
     latest = X.latest_fix(refs)
@@ -333,23 +341,33 @@ def snapshot_with_fixes(spark, data_dir, as_of: datetime = AS_OF):
 def fix_commit_scan(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
     """The fix map with statuses; ambiguous ids and platforms without commits are written beside it."""
     t = _t(spark, data_dir)
-    store = _store(spark, "fix_commit_scan", state_root)
-    day = utc_date_of(as_of)
     _, _, resolution, status = _fix_chain(t, as_of)
-    fmap = store.write("fix_map", day, X.fix_map(resolution, status))
-    store.write("ambiguous", day, fmap.where(F.col("status") == "ambiguous").select("short_id", "candidates", "platform"))
-    store.write("no_commits", day, X.platforms_without_commits(t.commits, _platforms(spark), as_of))
+    with _run(spark, "fix_commit_scan", state_root, utc_date_of(as_of)) as run:
+        fmap = run.write("fix_map", X.fix_map(resolution, status))
+        run.write("ambiguous", fmap.where(F.col("status") == "ambiguous").select("short_id", "candidates", "platform"))
+        run.write("no_commits", X.platforms_without_commits(t.commits, _platforms(spark), as_of))
     return fmap
 
 
+def _shipped_fixes(t: Tables, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """The newest fix of each known issue, however old, and what it changed once a release held it."""
+    latest = X.latest_fix(X.fix_references(t.commits, as_of, (as_of - EARLIEST).days))
+    resolution = X.fix_resolution(latest, X.known_issues(t.facts, t.crashes, as_of, latest)).where("status = 'mapped'")
+    fixes = resolution.select("short_id", "issue_id", "platform", "fix_commit", "authored_at").join(latest.select("short_id", "commit_hash"), "short_id")
+    fixes = stage_small(fixes, "mapped_fixes")
+    shipped = stage_small(X.shipped_releases(fixes, t.release_commits, as_of), "shipped_fixes")
+    return fixes, X.fix_effect(shipped, t.release_commits, t.sessions, t.crashes, as_of)
+
+
 def fix_lifecycle(spark, data_dir, as_of: datetime = AS_OF):
     """Stage of each tracked issue on the way from crash to shipped fix: unfixed, unreleased, under_watch or gone."""
     t = _t(spark, data_dir)
-    # A fix may be older than any report window, and its issue may have left the top list since.
-    status = _fix_chain(t, as_of, days=(as_of - datetime(2000, 1, 1, tzinfo=as_of.tzinfo)).days)[3]
-    fixed = status.where("issue_id is not null").select("platform", "issue_id")
-    tracked = C.issue_snapshot(t.crashes, as_of).select("platform", "issue_id").unionByName(fixed).distinct()
-    return X.fix_lifecycle(tracked, status, t.sessions, t.crashes, as_of)
+    return X.fix_lifecycle(C.issue_snapshot(t.crashes, as_of), *_shipped_fixes(t, as_of))
+
+
+def fix_verification(spark, data_dir, as_of: datetime = AS_OF):
+    """Crashes per hundred sessions of each fixed issue, on the releases without its fix and on those with it."""
+    return X.fix_verification(_shipped_fixes(_t(spark, data_dir), as_of)[1])
 
 
 # ---------------------------------------------------------------- issue state
@@ -359,18 +377,17 @@ def issue_ledger_update(spark, data_dir, as_of: datetime = AS_OF, state_root: st
     """The new weekly ledger from this week's issues and last week's ledger; written to the store."""
     t = _t(spark, data_dir)
     with_fixes = X.snapshot_with_fixes(C.issue_snapshot(t.crashes, as_of), _fix_chain(t, as_of)[3])
-    store = _store(spark, "issue_ledger_update", state_root)
-    return store.write("ledger", utc_date_of(as_of), L.issue_ledger_update(with_fixes, t.ledger, utc_date_of(as_of)))
+    with _run(spark, "issue_ledger_update", state_root, utc_date_of(as_of)) as run:
+        return run.write("ledger", L.issue_ledger_update(with_fixes, t.ledger, utc_date_of(as_of)))
 
 
 def issue_fact_upsert(spark, data_dir, as_of: datetime = AS_OF, force: bool = False, state_root: str | None = None):
     """The fact cache updated from this week's snapshot, with an action per issue."""
     t = _t(spark, data_dir)
     incoming = C.collapse_titles(C.issue_snapshot(t.crashes, as_of))
-    store = _store(spark, "issue_fact_upsert", state_root)
-    day = utc_date_of(as_of)
-    out = store.write("facts", day, ST.issue_fact_upsert(t.facts, incoming, as_of, force))
-    store.write("fact_counts", day, ST.fact_upsert_counts(out))
+    with _run(spark, "issue_fact_upsert", state_root, utc_date_of(as_of)) as run:
+        out = run.write("facts", ST.issue_fact_upsert(t.facts, incoming, as_of, force))
+        run.write("fact_counts", ST.fact_upsert_counts(out))
     return out
 
 
@@ -383,10 +400,9 @@ def _detail_split(details: DataFrame, as_of: datetime):
 def issue_event_merge(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
     """Stored detailed events plus newly fetched ones, stored rows winning; written to the store."""
     stored, incoming = _detail_split(_t(spark, data_dir).details, as_of)
-    store = _store(spark, "issue_event_merge", state_root)
-    day = utc_date_of(as_of)
-    merged = store.write("events", day, ST.issue_event_merge(stored, incoming))
-    store.write("merge_counts", day, ST.merge_counts(merged))
+    with _run(spark, "issue_event_merge", state_root, utc_date_of(as_of)) as run:
+        merged = run.write("events", ST.issue_event_merge(stored, incoming))
+        run.write("merge_counts", ST.merge_counts(merged))
     frame = [F.col(f"blame_frame.{part}").alias(f"blame_{part}") for part in ("symbol", "library")]
     return merged.select("event_id", "platform", "issue_id", "event_time", *frame, "threads")
 
@@ -397,10 +413,9 @@ def issue_detail_fetch(spark, data_dir, as_of: datetime = AS_OF, state_root: str
     tracked = C.issue_snapshot(t.crashes, as_of).select("issue_id", "platform").distinct()
     details = t.details.join(tracked.select("issue_id"), "issue_id", "left_semi")
     stored, incoming = _detail_split(details, as_of)
-    store = _store(spark, "issue_detail_fetch", state_root)
-    day = utc_date_of(as_of)
-    merged = store.write("events", day, ST.issue_event_merge(stored, incoming))
-    store.write("merge_counts", day, ST.merge_counts(merged))
+    with _run(spark, "issue_detail_fetch", state_root, utc_date_of(as_of)) as run:
+        merged = run.write("events", ST.issue_event_merge(stored, incoming))
+        run.write("merge_counts", ST.merge_counts(merged))
     per = merged.groupBy("issue_id").agg(
         F.count_if(F.col("origin") == "stored").alias("stored"),
         F.count_if(F.col("origin") == "added").alias("added"),
@@ -430,10 +445,11 @@ def snapshot_promote(spark, data_dir, as_of: datetime = AS_OF, state_root: str |
     earlier_day = utc_date_of(earlier_at)
     current = rows(as_of)
     ST.require_rows(current)
-    if store.latest_before("baseline", utc_date_of(as_of)) is None:
-        store.write("baseline", earlier_day, rows(earlier_at))
-    earlier = store.read_latest_before("baseline", utc_date_of(as_of), SNAPSHOT)
-    return store.write("baseline", utc_date_of(as_of), ST.promoted_baseline(current, earlier))
+    if not store.earlier("baseline", utc_date_of(as_of)):
+        with store.run(earlier_day) as first:
+            first.write("baseline", rows(earlier_at))
+    with store.run(utc_date_of(as_of)) as run:
+        return run.write("baseline", ST.promoted_baseline(current, run.previous("baseline", SNAPSHOT)))
 
 
 def issue_root_cause_triage(spark, data_dir, as_of: datetime = AS_OF):
@@ -450,6 +466,10 @@ def _weeks_back(as_of: datetime, n: int) -> list[datetime]:
     return [as_of - timedelta(days=7 * i) for i in range(n, -1, -1)]
 
 
+def _weeks_between(start: datetime, end: datetime) -> list[datetime]:
+    return [start + timedelta(days=7 * i) for i in range((end - start).days // 7 + 1)]
+
+
 def weekly_adoption(spark, data_dir, as_of: datetime = AS_OF):
     """Sessions, devices, crash events and crash rate of the week's two most used releases."""
     t = _t(spark, data_dir)
@@ -470,8 +490,8 @@ def perf_history_append(spark, data_dir, as_of: datetime = AS_OF, state_root: st
     """Weekly start-up history after weekly runs over the last twelve weeks and this one."""
     t = _t(spark, data_dir)
     rows = W.perf_history_rows(_weekly_season(t, as_of))
-    store = _store(spark, "perf_history_append", state_root)
-    return store.write("perf_history", utc_date_of(as_of), W.keep_latest_per_release(rows))
+    with _run(spark, "perf_history_append", state_root, utc_date_of(as_of)) as run:
+        return run.write("perf_history", W.keep_latest_per_release(rows))
 
 
 def weekly_perf_change(spark, data_dir, as_of: datetime = AS_OF):
@@ -498,13 +518,20 @@ def weekly_issue_report(spark, data_dir, as_of: datetime = AS_OF, state_root: st
     return report
 
 
-def weekly_ledger_replay(spark, data_dir, start: datetime = datetime(2026, 3, 16, tzinfo=AS_OF.tzinfo), end: datetime = AS_OF, state_root: str | None = None):
-    """Replay the weekly issue job every seven days from ``start`` to ``end``; the final ledger."""
-    runs = []
-    at = start
-    while at <= end:
-        runs.append(at)
-        at += timedelta(days=7)
+FIRST_WEEK = datetime(2026, 3, 16, tzinfo=AS_OF.tzinfo)
+
+
+def issue_event_store(spark, data_dir, start: datetime = FIRST_WEEK, end: datetime = AS_OF, state_root: str | None = None):
+    """Whole detailed crash events after weekly fetches from ``start`` to ``end``, each reading the store of the one before."""
+    t, store = _t(spark, data_dir), _store(spark, "issue_event_store", state_root)
+    for as_of in _weeks_between(start, end):
+        PS.fetch_events(t, store, as_of)
+    return PS.stored_events(store)
+
+
+def weekly_ledger_replay(spark, data_dir, start: datetime = FIRST_WEEK, end: datetime = AS_OF, state_root: str | None = None):
+    """Replay the weekly job every seven days from ``start`` to ``end``; the final ledger."""
+    runs = _weeks_between(start, end)
     week = PW.replay_issue_weeks(_t(spark, data_dir), _store(spark, "weekly_ledger_replay", state_root), runs)
     return week.ledger.select("issue_id", "platform", "title", "first_seen", "disposition", "badge", "events", "note")
 
@@ -521,7 +548,8 @@ def issue_timeline(spark, data_dir, as_of: datetime = AS_OF, weeks: int = 3, sta
 def history_scan(spark, data_dir, state_root: str | None = None):
     """The nested daily history file as flat typed rows; the number of legacy lines left out is written to the store."""
     raw = _t(spark, data_dir).history_file
-    _store(spark, "history_scan", state_root).write("legacy_lines", "scan", H.legacy_lines(raw))
+    with _run(spark, "history_scan", state_root, "scan") as run:
+        run.write("legacy_lines", H.legacy_lines(raw))
     return H.history_scan(raw)
 
 
@@ -531,9 +559,9 @@ def history_migration(spark, data_dir, keep: int = config.HISTORY_KEEP_DAYS, sta
     rows = H.flatten_lines(H.current_lines(raw).withColumn("_line", F.col("source_line")))
     lines = H.current_lines(raw).select("_file", "_row", "source_line")
     flat = H.keep_last_days(rows.join(lines, ["_file", "_row"]), keep)
-    store = _store(spark, "history_migration", state_root)
-    store.write("legacy_lines", "migration", H.legacy_lines(raw))
-    out = store.write("history", "migration", flat.drop("_file", "_row"))
+    with _run(spark, "history_migration", state_root, "migration") as run:
+        run.write("legacy_lines", H.legacy_lines(raw))
+        out = run.write("history", flat.drop("_file", "_row"))
     return out.select("day", "platform", "version", "sessions_1d", "crash_events_1d", "start_p95_1d", "source_line")
 
 
@@ -548,8 +576,8 @@ def history_upsert(spark, data_dir, as_of: datetime = AS_OF, state_root: str | N
     t = _t(spark, data_dir)
     day = utc_date_of(as_of)
     fresh = TR.history_rows(TR.daily_metrics(t.sessions, t.crashes, t.perf, R.releases_at(t.sessions, as_of)["newest"], as_of), day)
-    store = _store(spark, "history_upsert", state_root)
-    return store.write("history", day, ST.history_upsert(H.history_scan(t.history_file), fresh, day))
+    with _run(spark, "history_upsert", state_root, day) as run:
+        return run.write("history", ST.history_upsert(H.history_scan(t.history_file), fresh, day))
 
 
 def daily_history_backfill(
@@ -568,15 +596,16 @@ def daily_history_backfill(
     t = _t(spark, data_dir)
     store = _store(spark, "daily_history_backfill", state_root)
     run_days = spark.createDataFrame([(x,) for x in days], "run_day date")
-    metrics = store.write("metrics", "all", TR.daily_metrics_runs(t.sessions, t.crashes, t.perf, run_days))
+    metrics = stage_small(TR.daily_metrics_runs(t.sessions, t.crashes, t.perf, run_days), "daily_metrics")
     # The first run reads the newest stored history before it (none in a fresh
     # store); every later run reads the table the run before it just wrote,
     # without listing the store again.
-    history = store.read_latest_before("history", days[0], HISTORY)
+    history = store.run(days[0]).previous("history", HISTORY)
     if history is None:
         history = spark.createDataFrame([], HISTORY)
     for day in days:
-        history = store.write("history", day, ST.history_upsert(history, metrics.where(F.col("day") == F.lit(day)), day))
+        with store.run(day) as run:
+            history = run.write("history", ST.history_upsert(history, metrics.where(F.col("day") == F.lit(day)), day))
     return history.select(
         "day", "platform", "version", "crash_events_1d", "affected_installs_1d", "sessions_1d", "start_p50_1d", "start_p95_1d", "perf_day"
     )
@@ -639,8 +668,8 @@ def archive_recent(spark, data_dir):
 def report_archive_maintenance(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
     """Cleaned archive (stamped, last write wins, expired) with the recent-list position of each row."""
     a = AR.retention_filter(AR.archive_upsert(AR.archive_union(_t(spark, data_dir).archive)), as_of)
-    store = _store(spark, "report_archive_maintenance", state_root)
-    cleaned = store.write("archive", utc_date_of(as_of), a.select(*AR.ARCHIVE_COLUMNS))
+    with _run(spark, "report_archive_maintenance", state_root, utc_date_of(as_of)) as run:
+        cleaned = run.write("archive", a.select(*AR.ARCHIVE_COLUMNS))
     recent = AR.archive_recent(cleaned).select("type", "day", "url", "position", "latest_weekly")
     return cleaned.join(recent, ["type", "day", "url"], "left").select(
         "type", "day", "url", "at", "position", F.coalesce("latest_weekly", F.lit(False)).alias("latest_weekly")
@@ -669,6 +698,11 @@ def telemetry_ingest(spark, data_dir, as_of: datetime = AS_OF, state_root: str |
     return IN.telemetry_ingest(spark, data_dir, f"{root}/ingested", as_of)
 
 
+def raw_export_load(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
+    """Load the JSON-lines exports into typed tables; what became of each line."""
+    return PE.load_exports(_t(spark, data_dir).raw_exports, _store(spark, "raw_export_load", state_root), as_of)
+
+
 def result_export(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
     """Write the scorecard as JSON and crash issues as CSV; the issues as read back, checked equal."""
     parts, card = _scorecard(spark, data_dir, as_of)

@@ -8,14 +8,17 @@ id; a short id shared by several issues is ambiguous and updates nothing.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens import config
 from crashlens.functions.ordering import top_per_group
 from crashlens.functions.timewin import before, rolling
+from crashlens.functions.versions import version_key
 from crashlens.operators.crashes import ISSUE_SNAPSHOT_SQL
+from crashlens.session import stage_small
 
 # A fix tag and its eight hex digits; bare hex, other brackets and other lengths do not match.
 FIX_TAG = r"\[crash:([0-9a-fA-F]{8})\]"
@@ -130,89 +133,111 @@ def platforms_without_commits(commits: DataFrame, platforms: DataFrame, as_of: d
     return platforms.join(active, "platform", "left_anti")
 
 
-def release_starts(sessions: DataFrame, as_of: datetime) -> DataFrame:
-    """First session time of every release before ``as_of``: when it went live."""
-    return (
-        sessions.where(before(F.col("event_timestamp"), as_of) & F.col("application.display_version").isNotNull())
-        .groupBy("platform", F.col("application.display_version").alias("version"))
-        .agg(F.min("event_timestamp").alias("live_from"))
+def shipped_releases(fixes: DataFrame, release_commits: DataFrame, as_of: datetime) -> DataFrame:
+    """For each fix the first release of its issue's platform whose change list holds the commit.
+
+    ``fixes``: one row per issue with ``platform``, ``issue_id`` and the full ``commit_hash``.  A commit
+    may stand in a later release too.  Releases tagged after the run don't count yet, and a fix
+    that no release holds gives no row.
+    """
+    first = F.min(F.struct(F.col("tagged_at"), version_key("version").alias("key"), F.col("version")))
+    holds = release_commits.where(before(F.col("tagged_at"), as_of)).groupBy("platform", "commit_hash").agg(first.alias("first"))
+    return fixes.join(holds, ["platform", "commit_hash"]).select(
+        "platform", "issue_id", F.col("first.version").alias("shipped_version"), F.col("first.tagged_at").alias("shipped_at")
     )
 
 
-def fix_lifecycle(
-    tracked: DataFrame, status: DataFrame, sessions: DataFrame, crashes: DataFrame, as_of: datetime
-) -> DataFrame:
-    """Where each tracked issue stands on the way from crash to shipped fix.
+def version_ranks(tables: list[DataFrame]) -> DataFrame:
+    """Every known version of each platform with its place in natural order; one short row per release."""
+    known = reduce(DataFrame.unionByName, (t.select("platform", "version") for t in tables)).where("version is not null").distinct()
+    place = F.row_number().over(Window.partitionBy("platform").orderBy(version_key("version"), "version"))
+    return stage_small(known.withColumn("rank", place), "version_ranks")
 
-    ``unfixed``: no fix commit.  ``unreleased``: a fix commit, but no release
-    went live after it.  ``under_watch``: the first release live after the
-    commit ships the fix, and the issue still has fatal events on that release
-    or a later one.  ``gone``: the fix shipped and no fatal event of the issue
-    came on the fixing release or later ones since it went live.  The fixing
-    release is the earliest to go live after the commit on the issue's
-    platform; releases, fixes and issues are all small per-key tables.
-    """
-    from crashlens.functions.versions import version_key
 
-    from pyspark.sql import Window
+def sessions_around(sessions: DataFrame, ranks: DataFrame) -> DataFrame:
+    """For every version, the distinct sessions on lower ones (``sessions_before``) and on it or higher ones (``sessions_after``).
 
-    starts = release_starts(sessions, as_of)
-    fixes = tracked.select("platform", "issue_id").distinct().join(
-        status.select("issue_id", "fix_commit", "authored_at"), "issue_id", "left"
+    A session id may occur on several versions.  It counts as lower where its lowest version is, and
+    as higher where its highest one is, so two counts per version and their running sums give the
+    distinct counts for all versions at once.
+    """
+    span = sessions.join(ranks, ["platform", "version"]).groupBy("platform", "session_id").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+    per = span.groupBy("platform", "low", "high").agg(F.count(F.lit(1)).alias("n"))
+    lows = per.groupBy("platform", F.col("low").alias("rank")).agg(F.sum("n").alias("lows"))
+    highs = per.groupBy("platform", F.col("high").alias("rank")).agg(F.sum("n").alias("highs"))
+    order = Window.partitionBy("platform").orderBy("rank")
+    all_ranks = ranks.join(lows, ["platform", "rank"], "left").join(highs, ["platform", "rank"], "left")
+    total = lambda column, *rows: F.coalesce(F.sum(column).over(order.rowsBetween(*rows)), F.lit(0))
+    return all_ranks.select(
+        "platform",
+        "version",
+        "rank",
+        total("lows", Window.unboundedPreceding, -1).alias("sessions_before"),
+        total("highs", Window.currentRow, Window.unboundedFollowing).alias("sessions_after"),
     )
-    # As-of lookup without pairing fixes and releases: releases and fix commits
-    # go into one time line per platform, and each fix takes the next release
-    # that went live strictly after it.
-    timeline = starts.select(
-        "platform", F.col("live_from").alias("t"), F.lit(0).alias("kind"), F.lit(None).cast("string").alias("issue_id"),
-        F.struct("live_from", "version").alias("release"),
-    ).unionByName(
-        fixes.where(F.col("authored_at").isNotNull()).select(
-            "platform", F.col("authored_at").alias("t"), F.lit(1).alias("kind"), "issue_id",
-            F.lit(None).cast("struct<live_from:timestamp,version:string>").alias("release"),
-        )
+
+
+def fix_effect(shipped: DataFrame, release_commits: DataFrame, sessions: DataFrame, crashes: DataFrame, as_of: datetime) -> DataFrame:
+    """Sessions and events of each fixed issue on the releases without its fix and on those with it.
+
+    Releases split at ``shipped_version`` in natural version order; rows without a version are on
+    neither side, and repeated rows count once.
+    """
+    by_version = lambda df, key: df.where(before(F.col("event_timestamp"), as_of)).select(
+        "platform", F.col("application.display_version").alias("version"), key, *(c for c in ("issue_id", "is_fatal", "event_timestamp") if c in df.columns and key == "event_id")
     )
-    ahead = Window.partitionBy("platform").orderBy("t", "kind").rowsBetween(1, Window.unboundedFollowing)
-    fixing = (
-        timeline.withColumn("next_release", F.first("release", ignorenulls=True).over(ahead))
-        .where((F.col("kind") == 1) & F.col("next_release").isNotNull())
-        .select(
-            "platform",
-            "issue_id",
-            F.col("next_release.version").alias("fix_release"),
-            F.col("next_release.live_from").alias("fix_live_from"),
-        )
+    users, events = by_version(sessions, "session_id"), by_version(crashes, "event_id")
+    events = events.join(shipped.select("platform", "issue_id"), ["platform", "issue_id"], "left_semi")
+    ranks = version_ranks([users, events, shipped.withColumnRenamed("shipped_version", "version"), release_commits])
+    around = sessions_around(users, ranks)
+    fixes = shipped.join(around.withColumnRenamed("version", "shipped_version"), ["platform", "shipped_version"])
+    placed = events.join(ranks.withColumnRenamed("rank", "at"), ["platform", "version"]).join(fixes.select("platform", "issue_id", "rank"), ["platform", "issue_id"])
+    # One row per event and side, so that copies of an event count once.
+    sides = placed.groupBy("platform", "issue_id", "event_id", (F.col("at") >= F.col("rank")).alias("fixed")).agg(
+        F.bool_or("is_fatal").alias("fatal"), F.max("event_timestamp").alias("t")
     )
-    crash_rows = (
-        crashes.where(F.col("is_fatal") & before(F.col("event_timestamp"), as_of))
-        .select("platform", "issue_id", F.col("application.display_version").alias("version"), "event_timestamp")
-        .join(fixing.select("platform", "issue_id"), ["platform", "issue_id"], "left_semi")
+    counts = sides.groupBy("platform", "issue_id").agg(
+        F.count_if(~F.col("fixed")).alias("events_before"),
+        F.count_if("fixed").alias("events_after"),
+        F.count_if(F.col("fixed") & F.col("fatal")).alias("fatal_after"),
+        F.max(F.when(F.col("fixed") & F.col("fatal"), F.col("t"))).alias("last_after"),
     )
-    later = (
-        crash_rows.join(fixing, ["platform", "issue_id"])
-        .where(
-            (version_key(F.col("version")) >= version_key(F.col("fix_release")))
-            & (F.col("event_timestamp") >= F.col("fix_live_from"))
-        )
-        .groupBy("platform", "issue_id")
-        .agg(F.count(F.lit(1)).alias("events_after_fix"), F.max("event_timestamp").alias("last_after_fix"))
+    return fixes.drop("rank").join(counts, ["platform", "issue_id"], "left").fillna(0, ["events_before", "events_after", "fatal_after"])
+
+
+def fix_verification(effect: DataFrame) -> DataFrame:
+    """The issue's crashes per hundred sessions before and after its fix; NULL where there were no sessions."""
+    rate = lambda side: F.when(F.col(f"sessions_{side}") > 0, F.col(f"events_{side}") / F.col(f"sessions_{side}") * 100).alias(f"rate_{side}")
+    return effect.select(
+        "issue_id", "platform", "shipped_version", "sessions_before", "events_before", rate("before"), "sessions_after", "events_after", rate("after")
     )
-    j = fixes.join(fixing, ["platform", "issue_id"], "left").join(later, ["platform", "issue_id"], "left")
+
+
+def fix_lifecycle(tracked: DataFrame, fixes: DataFrame, effect: DataFrame) -> DataFrame:
+    """Where each tracked issue stands on the way from crash to shipped fix.
+
+    ``unfixed``: no commit names the issue.  ``unreleased``: no release holds its newest fix.
+    ``under_watch``: a release holds it, and the issue still has fatal events there or on a later
+    one, or nobody has used them yet.  ``gone``: they are in use without a fatal event of the issue.
+    """
+    known = fixes.select("platform", "issue_id", "fix_commit", "authored_at")
+    unfixed = tracked.select("platform", "issue_id").distinct().join(fixes, "issue_id", "left_anti")
+    rows = known.unionByName(unfixed, allowMissingColumns=True).join(effect, ["platform", "issue_id"], "left")
     stage = (
-        F.when(F.col("fix_commit").isNull(), F.lit("unfixed"))
-        .when(F.col("fix_release").isNull(), F.lit("unreleased"))
-        .when(F.coalesce(F.col("events_after_fix"), F.lit(0)) > 0, F.lit("under_watch"))
-        .otherwise(F.lit("gone"))
+        F.when(F.col("fix_commit").isNull(), "unfixed")
+        .when(F.col("shipped_version").isNull(), "unreleased")
+        .when((F.col("fatal_after") > 0) | (F.col("sessions_after") == 0), "under_watch")
+        .otherwise("gone")
     )
-    return j.select(
+    return rows.select(
         "platform",
         "issue_id",
         "fix_commit",
         "authored_at",
-        "fix_release",
-        "fix_live_from",
-        F.coalesce("events_after_fix", F.lit(0)).cast("long").alias("events_after_fix"),
-        "last_after_fix",
+        "shipped_version",
+        "shipped_at",
+        F.col("fatal_after").alias("events_after_fix"),
+        F.col("last_after").alias("last_after_fix"),
         stage.alias("stage"),
     )
 

@@ -24,7 +24,7 @@ from crashlens.operators import freshness as FR
 from crashlens.operators import scorecard as S
 from crashlens.operators import trends as T
 from crashlens.operators.state import history_upsert, promoted_baseline
-from crashlens.plans.store import RunStore
+from crashlens.plans.store import Run, RunStore
 from crashlens.session import stage_small
 from crashlens.sources.history import history_scan
 from crashlens.sources.tables import Tables
@@ -55,36 +55,42 @@ def fix_statuses(t: Tables, facts: DataFrame, as_of: datetime) -> tuple[DataFram
 
 
 def daily_release_report(t: Tables, store: RunStore, as_of: datetime) -> DailyRun:
+    """One day's report; its tables become visible together once all are written."""
+    with store.run(utc_date_of(as_of)) as run:
+        return _daily_release_report(t, run, as_of)
+
+
+def _daily_release_report(t: Tables, run: Run, as_of: datetime) -> DailyRun:
     spark = t.spark
     day = utc_date_of(as_of)
-    fresh = store.write("freshness", day, FR.source_freshness(t.sessions, t.crashes, t.perf, as_of))
+    fresh = run.write("freshness", FR.source_freshness(t.sessions, t.crashes, t.perf, as_of))
 
     parts = S.scorecard_parts(t.sessions, t.crashes, t.perf, as_of, fresh)
     platforms = spark.createDataFrame([(p,) for p in config.PLATFORMS], "platform string")
-    no_release = store.write("no_release", day, platforms.join(parts["candidates"].select("platform").distinct(), "platform", "left_anti"))
+    no_release = run.write("no_release", platforms.join(parts["candidates"].select("platform").distinct(), "platform", "left_anti"))
 
-    card = store.write("scorecard", day, S.release_scorecard(parts))
+    card = run.write("scorecard", S.release_scorecard(parts))
     newest = parts["newest"]
     lights = S.traffic_light(card)
     comparison = S.release_comparison(card, newest)
     verdict = S.release_verdict(comparison, newest)
 
-    snapshot = store.write("snapshot", day, C.issue_snapshot(t.crashes, as_of))
-    stored_ids = store.read_latest_before("daily_issues", day)
+    snapshot = run.write("snapshot", C.issue_snapshot(t.crashes, as_of))
+    stored_ids = run.previous("daily_issues")
     previous = stored_ids if stored_ids is not None else C.issue_snapshot(t.crashes, as_of - timedelta(days=1))
-    new = store.write("new_issues", day, C.new_issues(snapshot, previous))
+    new = run.write("new_issues", C.new_issues(snapshot, previous))
     ids = snapshot.groupBy("platform", "issue_id").agg(F.sum("events").cast("long").alias("events"))
-    store.write("daily_issues", day, promoted_baseline(ids, stored_ids))
+    run.write("daily_issues", promoted_baseline(ids, stored_ids))
 
     _, status = fix_statuses(t, t.facts, as_of)
     with_fixes = X.snapshot_with_fixes(snapshot, status)
-    alert = store.write("alert", day, S.alert_summary(lights, card, new, with_fixes, fresh))
+    alert = run.write("alert", S.alert_summary(lights, card, new, with_fixes, fresh))
 
-    stored_history = store.read_latest_before("history", day)
+    stored_history = run.previous("history")
     if stored_history is None:
         stored_history = history_scan(t.history_file)
     fresh_rows = T.history_rows(T.daily_metrics(t.sessions, t.crashes, t.perf, newest, as_of), day)
-    history = store.write("history", day, history_upsert(stored_history, fresh_rows, day))
+    history = run.write("history", history_upsert(stored_history, fresh_rows, day))
 
     grades = lights.groupBy("platform", "version").agg(F.count_if(F.col("grade") == "red").cast("long").alias("grades"))
     worse = verdict.select("platform", F.col("worse").alias("_worse"))

@@ -24,7 +24,7 @@ from crashlens.operators import fixes as X
 from crashlens.operators import ledger as L
 from crashlens.operators import weekly as W
 from crashlens.operators.state import issue_fact_upsert, perf_history_append, promoted_baseline, require_rows
-from crashlens.plans.store import RunStore
+from crashlens.plans.store import Run, RunStore
 from crashlens.sources.schemas import ISSUE_FACTS, ISSUE_LEDGER, PERF_HISTORY, SNAPSHOT, TIMELINE
 from crashlens.sources.tables import Tables
 
@@ -50,7 +50,7 @@ def _empty(t: Tables, schema):
     return t.spark.createDataFrame([], schema)
 
 
-def weekly_issue_stage(t: Tables, store: RunStore, as_of: datetime, log_first: bool = True) -> IssueWeek:
+def weekly_issue_stage(t: Tables, run: Run, as_of: datetime, log_first: bool = True) -> IssueWeek:
     """One week's issue report and state.
 
     Without a stored baseline, the week before is computed and compared with; ``log_first`` says
@@ -60,21 +60,21 @@ def weekly_issue_stage(t: Tables, store: RunStore, as_of: datetime, log_first: b
     day = utc_date_of(as_of)
     # Stored before the check so the check reads the stored rows; an empty
     # snapshot still stops the run before any baseline is promoted.
-    snapshot = store.write("snapshot", day, C.issue_snapshot(t.crashes, as_of))
+    snapshot = run.write("snapshot", C.issue_snapshot(t.crashes, as_of))
     snap_rows = snapshot.select(
         F.lit(day).alias("day"), "platform", "issue_id", F.col("issue_title").alias("title"), "events", "users", "latest"
     )
     require_rows(snap_rows)
 
-    facts_prev = store.read_latest_before("facts", day, ISSUE_FACTS)
+    facts_prev = run.previous("facts", ISSUE_FACTS)
     facts_prev = facts_prev if facts_prev is not None else t.facts
 
     latest = X.latest_fix(X.fix_references(t.commits, as_of))
-    resolution = store.write("fix_resolution", day, X.fix_resolution(latest, X.known_issues(facts_prev, t.crashes, as_of, latest)))
-    status = store.write("fix_status", day, X.fix_status(resolution, t.crashes, t.details, facts_prev, as_of))
-    fix_map = store.write("fix_map", day, X.fix_map(resolution, status))
+    resolution = run.write("fix_resolution", X.fix_resolution(latest, X.known_issues(facts_prev, t.crashes, as_of, latest)))
+    status = run.write("fix_status", X.fix_status(resolution, t.crashes, t.details, facts_prev, as_of))
+    fix_map = run.write("fix_map", X.fix_map(resolution, status))
 
-    stored_baseline = store.read_latest_before("baseline", day, SNAPSHOT)
+    stored_baseline = run.previous("baseline", SNAPSHOT)
     if stored_baseline is not None:
         previous = stored_baseline.withColumnRenamed("title", "issue_title")
     else:
@@ -82,41 +82,42 @@ def weekly_issue_stage(t: Tables, store: RunStore, as_of: datetime, log_first: b
     baseline_prev = stored_baseline if stored_baseline is not None else previous.select(
         F.lit(day - timedelta(days=config.WEEK_DAYS)).alias("day"), "platform", "issue_id", F.col("issue_title").alias("title"), "events", "users", "latest"
     )
-    changes = store.write("changes", day, C.issue_changes(snapshot, previous))
+    changes = run.write("changes", C.issue_changes(snapshot, previous))
     platforms = spark.createDataFrame([(p,) for p in config.PLATFORMS], "platform string")
     state = C.week_state(changes, previous, platforms)
 
-    facts = store.write("facts", day, issue_fact_upsert(facts_prev, C.collapse_titles(snapshot), as_of))
+    facts = run.write("facts", issue_fact_upsert(facts_prev, C.collapse_titles(snapshot), as_of))
 
     with_fixes = X.snapshot_with_fixes(snapshot, status)
-    ledger_prev = store.read_latest_before("ledger", day, ISSUE_LEDGER)
+    ledger_prev = run.previous("ledger", ISSUE_LEDGER)
     ledger_prev = ledger_prev if ledger_prev is not None else t.ledger
-    ledger = store.write("ledger", day, L.issue_ledger_update(with_fixes, ledger_prev, day))
+    ledger = run.write("ledger", L.issue_ledger_update(with_fixes, ledger_prev, day))
 
-    log_prev = store.read_latest_before("timeline", day, TIMELINE)
+    log_prev = run.previous("timeline", TIMELINE)
     if stored_baseline is None and log_prev is None and not log_first:
         log = _empty(t, TIMELINE)
     else:
         log = L.issue_timeline(log_prev if log_prev is not None else _empty(t, TIMELINE), changes, with_fixes, day)
-    timeline = store.write("timeline", day, log)
+    timeline = run.write("timeline", log)
 
-    baseline = store.write("baseline", day, promoted_baseline(snap_rows, baseline_prev))
+    baseline = run.write("baseline", promoted_baseline(snap_rows, baseline_prev))
     return IssueWeek(ledger, changes, state, snapshot, with_fixes, fix_map, facts, timeline, baseline)
 
 
-def weekly_perf_stage(t: Tables, store: RunStore, as_of: datetime) -> dict[str, DataFrame]:
+def weekly_perf_stage(t: Tables, run: Run, as_of: datetime) -> dict[str, DataFrame]:
     day = utc_date_of(as_of)
-    adoption = store.write("adoption", day, W.weekly_adoption(t.sessions, t.crashes, as_of))
-    perf = store.write("weekly_perf", day, W.weekly_performance(t.perf, t.sessions, as_of))
-    prev = store.read_latest_before("perf_history", day, PERF_HISTORY)
+    adoption = run.write("adoption", W.weekly_adoption(t.sessions, t.crashes, as_of))
+    perf = run.write("weekly_perf", W.weekly_performance(t.perf, t.sessions, as_of))
+    prev = run.previous("perf_history", PERF_HISTORY)
     prev = prev if prev is not None else _empty(t, PERF_HISTORY)
-    history = store.write("perf_history", day, perf_history_append(prev, perf, day))
+    history = run.write("perf_history", perf_history_append(prev, perf, day))
     return {"adoption": adoption, "performance": perf, "perf_history": history}
 
 
 def weekly_issue_report(t: Tables, store: RunStore, as_of: datetime) -> tuple[DataFrame, IssueWeek, dict[str, DataFrame]]:
-    week = weekly_issue_stage(t, store, as_of)
-    perf = weekly_perf_stage(t, store, as_of)
+    with store.run(utc_date_of(as_of)) as run:
+        week = weekly_issue_stage(t, run, as_of)
+        perf = weekly_perf_stage(t, run, as_of)
     change = week.changes.where(F.col("kind").isin("new", "spiked")).select("platform", "issue_id", F.col("kind").alias("change"))
     report = (
         week.ledger.join(change, ["platform", "issue_id"], "left")
@@ -130,5 +131,6 @@ def replay_issue_weeks(t: Tables, store: RunStore, runs: list[datetime]) -> Issu
     """Run the issue stage for each week in order; each reads what the one before wrote."""
     week = None
     for as_of in sorted(runs):
-        week = weekly_issue_stage(t, store, as_of, log_first=False)
+        with store.run(utc_date_of(as_of)) as run:
+            week = weekly_issue_stage(t, run, as_of, log_first=False)
     return week

@@ -136,6 +136,23 @@ REPORT_INDEX = _s(
     ("android", LongType()),
 )
 
+# Which release holds which commit.
+RELEASE_COMMITS = _s(
+    ("commit_hash", StringType()),
+    ("platform", StringType()),
+    ("version", StringType()),
+    ("tagged_at", TimestampType()),
+)
+
+# Lines of the JSON exports as they arrived.
+RAW_EXPORTS = _s(
+    ("line_id", StringType()),
+    ("platform", StringType()),
+    ("kind", StringType()),
+    ("feed", StringType()),
+    ("line", StringType()),
+)
+
 # Flat daily history: one row per run day, platform and release.
 HISTORY = _s(
     ("day", DateType()),
@@ -193,4 +210,6 @@ TABLES = {
     "issue_ledger": ISSUE_LEDGER,
     "daily_history": DAILY_HISTORY,
     "report_index": REPORT_INDEX,
+    "release_commits": RELEASE_COMMITS,
+    "raw_exports": RAW_EXPORTS,
 }

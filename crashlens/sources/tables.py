@@ -77,6 +77,14 @@ class Tables:
     def archive(self) -> DataFrame:
         return self.get("report_index", with_file_order=True)
 
+    @property
+    def release_commits(self) -> DataFrame:
+        return self.get("release_commits")
+
+    @property
+    def raw_exports(self) -> DataFrame:
+        return self.get("raw_exports")
+
 
 def stream_path(spark: SparkSession, folder: str, name: str) -> str:
     """Path a file stream can watch for one table.

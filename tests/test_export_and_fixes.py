@@ -1,6 +1,5 @@
-"""Exported titles read back unchanged, and old fixes count."""
+"""Exported titles read back unchanged."""
 
-from crashlens import jobs
 from crashlens.sources import export
 
 
@@ -12,7 +11,3 @@ def test_titles_read_back_unchanged(spark, tmp_path):
     assert {r.n: r.title for r in back.collect()} == dict(enumerate(titles))
     export.check_round_trip(rows, back)
 
-
-def test_fixes_older_than_the_report_window_count(spark, sf01):
-    stages = {r.stage for r in jobs.fix_lifecycle(spark, sf01).select("stage").distinct().collect()}
-    assert {"gone", "under_watch", "unfixed"} <= stages

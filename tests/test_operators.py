@@ -136,7 +136,7 @@ def test_weekly_run_refuses_an_empty_snapshot_and_keeps_no_baseline(spark, sf001
     root = str(tmp_path / "state")
     with pytest.raises(EmptySnapshotError):
         jobs.weekly_issue_report(spark, sf001, as_of=quiet, state_root=root)
-    assert RunStore(spark, root).runs("baseline") == []
+    assert RunStore(spark, root).runs("baseline") == {}
 
 
 def test_history_backfill_rerun_gives_the_same_history(spark, sf001, tmp_path):
