@@ -30,6 +30,9 @@ PERF_DAYS = 3
 CRASH_DAYS = 7
 WEEK_DAYS = 7
 
+# How far back the latest time of a source or release is looked for before older data is read.
+RECENT_DAYS = 7
+
 NEWEST_RELEASES = 2
 DOMINANT_RELEASES = 2
 MIN_SESSIONS = 5

@@ -532,7 +532,7 @@ def issue_event_store(spark, data_dir, start: datetime = FIRST_WEEK, end: dateti
 def weekly_ledger_replay(spark, data_dir, start: datetime = FIRST_WEEK, end: datetime = AS_OF, state_root: str | None = None):
     """Replay the weekly job every seven days from ``start`` to ``end``; the final ledger."""
     runs = _weeks_between(start, end)
-    week = PW.replay_issue_weeks(_t(spark, data_dir), _store(spark, "weekly_ledger_replay", state_root), runs)
+    week = PW.replay_issue_weeks(_t(spark, data_dir), _store(spark, "weekly_ledger_replay", state_root), runs, whole=True)
     return week.ledger.select("issue_id", "platform", "title", "first_seen", "disposition", "badge", "events", "note")
 
 

@@ -8,12 +8,13 @@ in a window is a result, not missing data.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import config
-from crashlens.functions.timewin import before, truncate_to_minute, ts_lit, utc
+from crashlens.functions.timewin import before, rolling, truncate_to_minute, ts_lit, utc
 
 # Sources and their windows in days.
 SOURCE_WINDOWS = (("sessions", config.SESSION_DAYS), ("perf", config.PERF_DAYS), ("crashes", config.CRASH_DAYS))
@@ -24,6 +25,22 @@ def expected_sources(spark: SparkSession, as_of: datetime, platforms=config.PLAT
     return spark.createDataFrame(rows, "source string, platform string, window_start timestamp")
 
 
+def latest_times(rows: DataFrame, wanted: DataFrame, as_of: datetime, days: float = config.RECENT_DAYS, ts_col: str = "event_timestamp") -> DataFrame:
+    """The ``latest`` time before ``as_of`` of each wanted key, from recent data where that has any.
+
+    The keys are the columns of ``wanted``, a short list.  Older rows are read only for keys without
+    a recent one.  When there is no such key, Spark finds that join's other side empty while the
+    query runs and leaves the older scan out.
+    """
+    keys = wanted.columns
+    last = F.max(ts_col).alias("latest")
+    recent = rows.where(rolling(F.col(ts_col), as_of, days)).join(F.broadcast(wanted), keys, "left_semi").groupBy(*keys).agg(last)
+    # Written so that it needs the same aggregate as the result; Spark then computes that once.
+    silent = wanted.join(recent, keys, "left").where("latest is null").select(*keys)
+    older = rows.where(before(F.col(ts_col), as_of - timedelta(days=days))).join(F.broadcast(silent), keys, "left_semi")
+    return recent.unionByName(older.groupBy(*keys).agg(last))
+
+
 def source_freshness(
     sessions: DataFrame,
     crashes: DataFrame,
@@ -35,16 +52,9 @@ def source_freshness(
     """One row per source and platform: latest event before ``as_of`` and staleness."""
     spark = sessions.sparkSession
     frames = {"sessions": sessions, "crashes": crashes, "perf": perf}
-    latest = None
-    for source, _ in windows:
-        part = (
-            frames[source]
-            .where(before(F.col("event_timestamp"), as_of))
-            .groupBy("platform")
-            .agg(F.max("event_timestamp").alias("latest"))
-            .withColumn("source", F.lit(source))
-        )
-        latest = part if latest is None else latest.unionByName(part)
+    wanted = spark.createDataFrame([(p,) for p in platforms], "platform string")
+    parts = (latest_times(frames[source], wanted, as_of).withColumn("source", F.lit(source)) for source, _ in windows)
+    latest = reduce(DataFrame.unionByName, parts)
     out = expected_sources(spark, as_of, platforms, windows).join(latest, ["source", "platform"], "left")
     data_until = truncate_to_minute(F.col("latest"))
     stale = data_until.isNull() | (data_until < F.col("window_start"))

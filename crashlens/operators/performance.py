@@ -22,7 +22,8 @@ from crashlens.functions.numeric import (
     seconds_1dp_half_up,
 )
 from crashlens.functions.ordering import top_per_group
-from crashlens.functions.timewin import before, day_start, rolling, ts_lit, utc_date, utc_date_of
+from crashlens.functions.timewin import day_start, rolling, ts_lit, utc_date, utc_date_of
+from crashlens.operators.freshness import latest_times
 from crashlens.operators.releases import NEWEST_VERSIONS_SQL, for_releases
 from crashlens.session import stage_small
 
@@ -241,13 +242,8 @@ def latest_perf_day(perf: DataFrame, releases: DataFrame, as_of: datetime) -> Da
     With no row, or a date after the run day, the day before the run day is used.
     """
     today = utc_date_of(as_of)
-    rows = for_releases(
-        perf.where(before(F.col("event_timestamp"), as_of)).select(
-            "platform", F.col("app_display_version").alias("version"), "event_timestamp"
-        ),
-        releases,
-    )
-    latest = rows.groupBy("platform", "version").agg(utc_date(F.max("event_timestamp")).alias("last_day"))
+    rows = perf.select("platform", F.col("app_display_version").alias("version"), "event_timestamp")
+    latest = latest_times(rows, releases.select("platform", "version"), as_of).select("platform", "version", utc_date(F.col("latest")).alias("last_day"))
     offset = F.datediff(F.lit(today), F.col("last_day"))
     usable = F.col("last_day").isNotNull() & (offset >= 0)
     return (

@@ -158,6 +158,7 @@ def daily_metrics_runs(sessions: DataFrame, crashes: DataFrame, perf: DataFrame,
     from crashlens.functions.versions import newest_first
 
     first, last = run_days.agg(F.min("run_day"), F.max("run_day")).first()
+    recent = F.col("event_timestamp") >= ts_lit(day_start((first or date.max) - timedelta(days=config.RECENT_DAYS)))
     if first is not None:
         ts = F.col("event_timestamp")
         since, until = ts >= ts_lit(day_start(first - timedelta(days=1))), ts < ts_lit(day_start(last))
@@ -192,7 +193,8 @@ def daily_metrics_runs(sessions: DataFrame, crashes: DataFrame, perf: DataFrame,
 
     versions = F.broadcast(newest.select("platform", "version").distinct())
     perf_days = (
-        perf.select("platform", F.col("app_display_version").alias("version"), utc_date(F.col("event_timestamp")).alias("t"))
+        perf.where(recent)
+        .select("platform", F.col("app_display_version").alias("version"), utc_date(F.col("event_timestamp")).alias("t"))
         .join(versions, ["platform", "version"], "left_semi")
         .distinct()
         .withColumn("kind", F.lit(1))
@@ -206,9 +208,18 @@ def daily_metrics_runs(sessions: DataFrame, crashes: DataFrame, perf: DataFrame,
         .where(F.col("kind") == 0)
         .select("platform", "version", F.col("t").alias("run_day"), "last_day")
     )
-    pday = looked.select(
+    # Older performance data is read only for releases that have none in the runs' days and shortly before.
+    silent = F.broadcast(looked.where("last_day is null").select("platform", "version").distinct())
+    base = (
+        perf.where(~recent)
+        .select("platform", F.col("app_display_version").alias("version"), "event_timestamp")
+        .join(silent, ["platform", "version"], "left_semi")
+        .groupBy("platform", "version")
+        .agg(utc_date(F.max("event_timestamp")).alias("older_day"))
+    )
+    pday = looked.join(base, ["platform", "version"], "left").select(
         *keys,
-        F.coalesce(F.col("last_day"), F.date_sub("run_day", 1)).alias("perf_day"),
+        F.coalesce("last_day", "older_day", F.date_sub("run_day", 1)).alias("perf_day"),
     ).withColumn("perf_prev_day", F.date_sub("perf_day", 1))
     targets = pday.select("platform", "version", F.col("perf_day").alias("day")).distinct()
     figures = P.daily_perf_for(perf, targets).withColumnRenamed("day", "perf_day")

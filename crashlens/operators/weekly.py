@@ -19,6 +19,7 @@ from crashlens.functions.timewin import truncate_to_minute, ts_lit, utc, utc_dat
 from crashlens.functions.versions import newest_first
 from crashlens.operators import performance as P
 from crashlens.operators.crashes import crash_rate, crash_rate_sql
+from crashlens.operators.freshness import latest_times
 from crashlens.operators.releases import VERSION_KEY_SQL, for_releases, sessions_with_version
 from crashlens.session import stage_small
 
@@ -86,17 +87,19 @@ def perf_staleness(perf: DataFrame, runs: list[datetime], days: float = config.P
     """Per run and platform, whole days since the last performance row when it is older than ``days``.
 
     Latest times are taken per platform and week, then carried forward with a
-    running maximum over the few weekly rows.
+    running maximum over the few weekly rows.  What lies before the first week is
+    read only for platforms that were silent in it.
     """
     spark = perf.sparkSession
-    anchor = utc(max(runs))
+    anchor, first = utc(max(runs)), utc(min(runs))
     period = WEEK // timedelta(microseconds=1)
     lag = F.lit(_micros(anchor)) - F.unix_micros(F.col("event_timestamp"))
     back = F.floor((lag - F.lit(1)) / F.lit(period))
     run = F.timestamp_micros((F.lit(_micros(anchor)) - back * F.lit(period)).cast("long"))
-    weekly = perf.where(F.col("event_timestamp") < ts_lit(anchor)).groupBy("platform", run.alias("run")).agg(
-        F.max("event_timestamp").alias("latest")
-    )
+    span = (F.col("event_timestamp") >= ts_lit(first)) & (F.col("event_timestamp") < ts_lit(anchor))
+    weekly = perf.where(span).groupBy("platform", run.alias("run")).agg(F.max("event_timestamp").alias("latest"))
+    platforms = spark.createDataFrame([(p,) for p in config.PLATFORMS], "platform string")
+    weekly = weekly.unionByName(latest_times(perf, platforms, first).withColumn("run", ts_lit(first)))
     runs_df = run_table(spark, runs).select("run")
     grid = spark.createDataFrame([(utc(r), p) for r in runs for p in config.PLATFORMS], "run timestamp, platform string")
     timeline = grid.withColumn("latest", F.lit(None).cast("timestamp")).unionByName(weekly)

@@ -25,6 +25,7 @@ from crashlens.operators import ledger as L
 from crashlens.operators import weekly as W
 from crashlens.operators.state import issue_fact_upsert, perf_history_append, promoted_baseline, require_rows
 from crashlens.plans.store import Run, RunStore
+from crashlens.session import stage_small
 from crashlens.sources.schemas import ISSUE_FACTS, ISSUE_LEDGER, PERF_HISTORY, SNAPSHOT, TIMELINE
 from crashlens.sources.tables import Tables
 
@@ -104,10 +105,11 @@ def weekly_issue_stage(t: Tables, run: Run, as_of: datetime, log_first: bool = T
     return IssueWeek(ledger, changes, state, snapshot, with_fixes, fix_map, facts, timeline, baseline)
 
 
-def weekly_perf_stage(t: Tables, run: Run, as_of: datetime) -> dict[str, DataFrame]:
+def weekly_perf_stage(t: Tables, run: Run, as_of: datetime, season: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Adoption, performance and start-up history of one week; ``season`` may hold the performance of many weeks."""
     day = utc_date_of(as_of)
     adoption = run.write("adoption", W.weekly_adoption(t.sessions, t.crashes, as_of))
-    perf = run.write("weekly_perf", W.weekly_performance(t.perf, t.sessions, as_of))
+    perf = run.write("weekly_perf", W.weekly_performance(t.perf, t.sessions, as_of) if season is None else season.where(F.col("run") == F.lit(as_of)).drop("run"))
     prev = run.previous("perf_history", PERF_HISTORY)
     prev = prev if prev is not None else _empty(t, PERF_HISTORY)
     history = run.write("perf_history", perf_history_append(prev, perf, day))
@@ -127,10 +129,18 @@ def weekly_issue_report(t: Tables, store: RunStore, as_of: datetime) -> tuple[Da
     return report, week, perf
 
 
-def replay_issue_weeks(t: Tables, store: RunStore, runs: list[datetime]) -> IssueWeek:
-    """Run the issue stage for each week in order; each reads what the one before wrote."""
+def replay_issue_weeks(t: Tables, store: RunStore, runs: list[datetime], whole: bool = False) -> IssueWeek:
+    """Run each week in order; each reads what the one before wrote.
+
+    Without ``whole`` only the issue stage runs.  The performance of all weeks needs no earlier
+    state, so one pass over the events computes it.
+    """
+    runs = sorted(runs)
+    season = stage_small(W.weekly_performance_runs(t.perf, t.sessions, runs), "weekly_performance") if whole else None
     week = None
-    for as_of in sorted(runs):
+    for as_of in runs:
         with store.run(utc_date_of(as_of)) as run:
             week = weekly_issue_stage(t, run, as_of, log_first=False)
+            if whole:
+                weekly_perf_stage(t, run, as_of, season)
     return week

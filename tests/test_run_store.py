@@ -6,7 +6,7 @@ import pytest
 
 from crashlens.operators import ledger
 from crashlens.plans.store import RunStore
-from crashlens.plans.weekly import weekly_issue_report
+from crashlens.plans.weekly import replay_issue_weeks, weekly_issue_report
 from crashlens.sources.tables import Tables
 
 RUN = datetime(2026, 6, 1, tzinfo=timezone.utc)
@@ -54,3 +54,15 @@ def test_a_weekly_report_that_stops_halfway_changes_no_later_week(spark, sf001,
         return sorted(map(str, week.ledger.collect())), sorted(map(str, week.facts.collect()))
 
     assert ledger_of("whole", False) == ledger_of("stopped", True)
+
+
+def test_a_replay_writes_every_output_of_the_weekly_report(spark, sf001, tmp_path):
+    tables, runs = Tables(spark, sf001), [RUN - timedelta(days=7), RUN]
+    replayed, single = RunStore(spark, f"{tmp_path}/replay"), RunStore(spark, f"{tmp_path}/single")
+    replay_issue_weeks(tables, replayed, runs, whole=True)
+    for as_of in runs:
+        weekly_issue_report(tables, single, as_of)
+    for table in ("adoption", "weekly_perf", "perf_history", "ledger", "facts", "baseline", "snapshot"):
+        for day in ("2026-05-25", "2026-06-01"):
+            rows = [sorted(map(str, store.read(table, day).collect())) for store in (replayed, single)]
+            assert rows[0] == rows[1] and rows[0]
