@@ -33,6 +33,9 @@ WEEK_DAYS = 7
 # How far back the latest time of a source or release is looked for before older data is read.
 RECENT_DAYS = 7
 
+# Rows may arrive this many days after their event.
+LATE_DAYS = 4
+
 NEWEST_RELEASES = 2
 DOMINANT_RELEASES = 2
 MIN_SESSIONS = 5

@@ -18,7 +18,9 @@ from crashlens.functions.timewin import utc_date_of
 from crashlens.operators import crashes as C
 from crashlens.operators import freshness as FR
 from crashlens.operators import performance as P
+from crashlens.operators import activity as A
 from crashlens.operators import releases as R
+from crashlens.operators import rollout as RO
 from crashlens.operators import scorecard as S
 from crashlens.sources.tables import Tables
 from crashlens.operators import archive as AR
@@ -98,6 +100,28 @@ def approx_release_devices(spark, data_dir, as_of: datetime = AS_OF, days: float
     return R.approx_release_devices(_t(spark, data_dir).sessions, as_of, days)
 
 
+def rolling_active_devices(spark, data_dir, as_of: datetime = AS_OF, days: int = 91, late_days: int = config.LATE_DAYS, state_root: str | None = None):
+    """Active devices per platform over the last 1, 7, 28 and 90 days, for each of the last ``days`` days.
+
+    A run stores one sketch per platform and day.  A later run takes the stored ones and reads
+    only the sessions since, with the last ``late_days`` days before, as their rows may still arrive.
+    """
+    sessions, today = _t(spark, data_dir).sessions, utc_date_of(as_of)
+    first = today - timedelta(days=days)
+    oldest = since = first - timedelta(days=max(A.ACTIVE_DAYS) - 1)
+    with _run(spark, "rolling_active_devices", state_root, today) as run:
+        stored, platforms = run.previous("device_sketches"), run.previous("platforms")
+        if stored is not None:
+            since = max(since, run.previous_day("device_sketches") - timedelta(days=late_days))
+        sketches = A.device_sketches(sessions, since, today)
+        if stored is not None:
+            sketches = sketches.unionByName(stored.where(F.col("day").between(F.lit(oldest), F.lit(since - timedelta(days=1)))))
+        sketches = run.write("device_sketches", sketches)
+        seen = sessions if platforms is None else platforms.unionByName(sketches.select("platform"))
+        platforms = run.write("platforms", seen.select("platform").distinct())
+    return A.rolling_devices(sketches, platforms, first, today - timedelta(days=1))
+
+
 # ---------------------------------------------------------------- crashes
 
 
@@ -164,6 +188,11 @@ def week_state(spark, data_dir, as_of: datetime = AS_OF):
     return C.week_state(C.issue_changes(cur, prev), prev, _platforms(spark))
 
 
+def issue_spells(spark, data_dir, as_of: datetime = AS_OF):
+    """When each fatal issue was present, went away and came back, over all weeks."""
+    return C.issue_spells(_t(spark, data_dir).crashes, as_of)
+
+
 # ---------------------------------------------------------------- freshness
 
 
@@ -192,22 +221,27 @@ def _report_perf(spark, data_dir, as_of):
     return t, R.releases_at(t.sessions, as_of)["report"]
 
 
-def trace_latency(spark, data_dir, as_of: datetime = AS_OF, days: float = 3, k: int = config.TOP_TRACES):
+def trace_latency(spark, data_dir, as_of: datetime = AS_OF, days: float = 3, k: int = config.TOP_TRACES, exact: bool = False):
     """Busiest traces of each reported release with their percentiles."""
     t, rep = _report_perf(spark, data_dir, as_of)
-    return P.trace_latency(t.perf, rep, as_of, days, k)
+    return P.trace_latency(t.perf, rep, as_of, days, k, exact=exact)
 
 
-def screen_rendering(spark, data_dir, as_of: datetime = AS_OF, days: float = 3, k: int = config.TOP_SCREENS):
+def screen_rendering(spark, data_dir, as_of: datetime = AS_OF, days: float = 3, k: int = config.TOP_SCREENS, exact: bool = False):
     """Slowest screens of each reported release."""
     t, rep = _report_perf(spark, data_dir, as_of)
-    return P.screen_rendering(t.perf, rep, as_of, days, k=k)
+    return P.screen_rendering(t.perf, rep, as_of, days, k=k, exact=exact)
 
 
-def endpoint_latency(spark, data_dir, as_of: datetime = AS_OF, domain: str = config.FIRST_PARTY_DOMAIN, k: int = config.TOP_ENDPOINTS):
+def endpoint_latency(spark, data_dir, as_of: datetime = AS_OF, domain: str = config.FIRST_PARTY_DOMAIN, k: int = config.TOP_ENDPOINTS, exact: bool = False):
     """Slowest first-party endpoints of each reported release."""
     t, rep = _report_perf(spark, data_dir, as_of)
-    return P.endpoint_latency(t.perf, rep, as_of, domain, k=k)
+    return P.endpoint_latency(t.perf, rep, as_of, domain, k=k, exact=exact)
+
+
+def perf_regressions(spark, data_dir, as_of: datetime = AS_OF, domain: str = config.FIRST_PARTY_DOMAIN):
+    """Which traces, screens and endpoints got slower from release to release."""
+    return P.perf_regressions(_t(spark, data_dir).perf, as_of, domain)
 
 
 def network_error_rate(spark, data_dir, as_of: datetime = AS_OF):
@@ -370,6 +404,21 @@ def fix_verification(spark, data_dir, as_of: datetime = AS_OF):
     return X.fix_verification(_shipped_fixes(_t(spark, data_dir), as_of)[1])
 
 
+def release_balance(spark, data_dir, as_of: datetime = AS_OF, state_root: str | None = None):
+    """What each release fixed and what it broke; the issues behind the counts are written beside it."""
+    t = _t(spark, data_dir)
+    issues = RO.release_issues(fix_lifecycle(spark, data_dir, as_of), C.issue_version_flow(t.crashes, as_of))
+    with _run(spark, "release_balance", state_root, utc_date_of(as_of)) as run:
+        issues = run.write("release_issues", issues)
+        return run.write("release_balance", RO.release_balance(issues, t.release_commits, t.sessions, t.crashes, as_of))
+
+
+def rollout_health(spark, data_dir, as_of: datetime = AS_OF):
+    """Releases compared at the same age, each beside the release before it."""
+    t = _t(spark, data_dir)
+    return RO.rollout_health(RO.tagged_releases(t.release_commits, as_of), t.sessions, t.crashes, as_of)
+
+
 # ---------------------------------------------------------------- issue state
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crashlens import config
 from crashlens.functions.numeric import percent_half_up
 from crashlens.functions.ordering import top_per_group
-from crashlens.functions.timewin import before, on_day, rolling, utc_date_of
+from crashlens.functions.timewin import before, on_day, rolling, ts_lit, utc_date_of
 from crashlens.functions.versions import version_key
 from crashlens.operators.releases import NEWEST_VERSIONS_SQL, REPORT_VERSIONS_SQL, for_releases, sessions_with_version
 
@@ -73,6 +73,34 @@ def issue_version_flow(crashes: DataFrame, as_of: datetime) -> DataFrame:
     return per.select(*keys, "events", "users", "first_event", "last_event", F.coalesce(F.col("version") == lowest, F.lit(False)).alias("introduced"))
 
 
+def issue_spells(crashes: DataFrame, as_of: datetime) -> DataFrame:
+    """Every unbroken run of weeks in which a fatal issue occurred, numbered per issue, oldest first.
+
+    Weeks begin on Monday, UTC.  One pass over the crashes gives a row per issue and week; weeks that
+    follow each other share the difference between week and row number.
+    """
+    issue = ["platform", "issue_id"]
+    # Day 0 of the epoch is a Thursday, three days after a Monday.
+    week_of = lambda ts: F.floor((F.floor(F.unix_micros(ts) / 86_400_000_000) + 3) / 7)
+    monday = lambda week: F.date_from_unix_date((week * 7 - 3).cast("int"))
+    fatal = crashes.where(F.col("is_fatal") & before(F.col("event_timestamp"), as_of))
+    weekly = fatal.groupBy(*issue, week_of(F.col("event_timestamp")).alias("week")).agg(F.count_distinct("event_id").alias("events"))
+    order = Window.partitionBy(*issue).orderBy("week")
+    runs = weekly.withColumn("run", F.col("week") - F.row_number().over(order))
+    spells = runs.groupBy(*issue, "run").agg(F.min("week").alias("week"), F.max("week").alias("last"), F.sum("events").alias("events"))
+    this_week = week_of(ts_lit(as_of - timedelta(microseconds=1)))
+    return spells.select(
+        *issue,
+        F.row_number().over(order).cast("long").alias("spell"),
+        monday(F.col("week")).alias("first_week"),
+        monday(F.col("last")).alias("last_week"),
+        (F.col("last") - F.col("week") + 1).alias("weeks"),
+        "events",
+        (F.col("week") - F.lag("last").over(order) - 1).alias("gap_weeks"),
+        (F.col("last") == this_week).alias("ongoing"),
+    )
+
+
 def _issue_order(count_col: str) -> list:
     return [F.desc(count_col), F.asc("issue_id"), F.asc_nulls_last("issue_title")]
 

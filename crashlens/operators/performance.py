@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens import config
@@ -22,8 +22,10 @@ from crashlens.functions.numeric import (
     seconds_1dp_half_up,
 )
 from crashlens.functions.ordering import top_per_group
-from crashlens.functions.timewin import day_start, rolling, ts_lit, utc_date, utc_date_of
+from crashlens.functions.timewin import before, day_start, rolling, ts_lit, utc_date, utc_date_of
+from crashlens.functions.versions import version_key
 from crashlens.operators.freshness import latest_times
+from crashlens.operators.quantiles import exact_percentiles
 from crashlens.operators.releases import NEWEST_VERSIONS_SQL, for_releases
 from crashlens.session import stage_small
 
@@ -85,21 +87,43 @@ def _window_kind(perf: DataFrame, releases: DataFrame, as_of: datetime, days: fl
     return window_rows(perf, releases, as_of, days, domain).where(F.col("kind") == kind)
 
 
-def name_aggregates(rows: DataFrame, keys: tuple[str, ...] = ("platform", "version")) -> DataFrame:
+def name_aggregates(rows: DataFrame, keys: tuple[str, ...] = ("platform", "version"), exact: bool = False) -> DataFrame:
     """Per release, metric family and name: every figure the trace, screen and endpoint lists need.
 
     One aggregate serves all three lists, so a report that needs all of them
     shuffles the window's rows once.  Each row belongs to one family, so the
     families never mix inside a group; figures a family does not use are NULL
-    or zero there.
+    or zero there.  With ``exact`` the percentiles are exact on groups of any
+    size, for one more shuffle of the distinct values.
     """
-    return rows.groupBy(*keys, "kind", "name").agg(
+    names = [*keys, "kind", "name"]
+    figures = rows.groupBy(*names).agg(
         F.count(F.lit(1)).alias("n"),
         _pct("duration_us", F.array(F.lit(0.5), F.lit(0.95))).alias("q"),
         F.avg(as_ratio_decimal(F.col("slow_frame_ratio"))).alias("slow_mean"),
         F.avg(as_ratio_decimal(F.col("frozen_frame_ratio"))).alias("frozen_mean"),
         F.count_if(F.col("response_code") >= 400).alias("errors"),
     )
+    if not exact:
+        return figures
+    return figures.drop("q").join(exact_percentiles(rows, names, "duration_us").drop("n"), names, "left")
+
+
+def perf_regressions(perf: DataFrame, as_of: datetime, domain: str = config.FIRST_PARTY_DOMAIN) -> DataFrame:
+    """Exact percentiles of every trace, screen and endpoint in every release, and how P95 changed since the release before.
+
+    Traces and requests are measured by duration in microseconds, screens by their share of slow
+    frames.  The release before is the next lower one in natural order that has the same name.
+    """
+    keys = ["platform", "kind", "name", "version"]
+    measure = F.when(F.col("kind") == "screen", F.col("slow_frame_ratio")).otherwise(F.col("duration_us"))
+    rows = select_perf_events(perf.where(before(F.col("event_timestamp"), as_of)), domain).select(*keys, measure.alias("measure"))
+    per = exact_percentiles(rows.where(F.col("version").isNotNull() & ~F.isnan("measure")), keys, "measure")
+    below = Window.partitionBy(*keys[:3]).orderBy(version_key("version"), "version")
+    p95 = F.col("q")[1]
+    return per.select(
+        *keys, "n", F.col("q")[0].alias("p50"), p95.alias("p95"), F.lag("version").over(below).alias("base_version"), (p95 - F.lag(p95).over(below)).alias("change")
+    )
 
 
 def trace_latency(
@@ -109,10 +133,11 @@ def trace_latency(
     days: float = config.PERF_DAYS,
     k: int | None = config.TOP_TRACES,
     keys: tuple[str, ...] = ("platform", "version"),
+    exact: bool = False,
 ) -> DataFrame:
     """Median and 95th percentile duration of each release's busiest traces, in whole ms."""
     rows = _window_kind(perf, releases, as_of, days, "trace", config.FIRST_PARTY_DOMAIN)
-    return trace_stats(rows, k, keys)
+    return trace_stats(rows, k, keys, exact)
 
 
 def _of_family(rows: DataFrame, kind: str) -> DataFrame:
@@ -124,8 +149,8 @@ def _of_family(rows: DataFrame, kind: str) -> DataFrame:
     return rows.withColumns(missing) if missing else rows
 
 
-def trace_stats(rows: DataFrame, k: int | None, keys: tuple[str, ...] = ("platform", "version")) -> DataFrame:
-    return traces_from(name_aggregates(_of_family(rows, "trace"), keys), k, keys)
+def trace_stats(rows: DataFrame, k: int | None, keys: tuple[str, ...] = ("platform", "version"), exact: bool = False) -> DataFrame:
+    return traces_from(name_aggregates(_of_family(rows, "trace"), keys, exact), k, keys)
 
 
 def traces_from(aggregates: DataFrame, k: int | None, keys: tuple[str, ...] = ("platform", "version")) -> DataFrame:
@@ -146,16 +171,17 @@ def screen_rendering(
     min_n: int = config.MIN_SCREEN_SAMPLES,
     k: int | None = config.TOP_SCREENS,
     keys: tuple[str, ...] = ("platform", "version"),
+    exact: bool = False,
 ) -> DataFrame:
     """Slow and frozen frame rates and median dwell of each release's slowest screens."""
     rows = _window_kind(perf, releases, as_of, days, "screen", config.FIRST_PARTY_DOMAIN)
-    return screen_stats(rows, min_n, k, keys)
+    return screen_stats(rows, min_n, k, keys, exact)
 
 
 def screen_stats(
-    rows: DataFrame, min_n: int, k: int | None, keys: tuple[str, ...] = ("platform", "version")
+    rows: DataFrame, min_n: int, k: int | None, keys: tuple[str, ...] = ("platform", "version"), exact: bool = False
 ) -> DataFrame:
-    return screens_from(name_aggregates(_of_family(rows, "screen"), keys), min_n, k, keys)
+    return screens_from(name_aggregates(_of_family(rows, "screen"), keys, exact), min_n, k, keys)
 
 
 def screens_from(
@@ -184,16 +210,17 @@ def endpoint_latency(
     min_n: int = config.MIN_ENDPOINT_REQUESTS,
     k: int | None = config.TOP_ENDPOINTS,
     keys: tuple[str, ...] = ("platform", "version"),
+    exact: bool = False,
 ) -> DataFrame:
     """Latency and error rate of each release's slowest first-party endpoints."""
     rows = _window_kind(perf, releases, as_of, days, "request", domain)
-    return endpoint_stats(rows, min_n, k, keys)
+    return endpoint_stats(rows, min_n, k, keys, exact)
 
 
 def endpoint_stats(
-    rows: DataFrame, min_n: int, k: int | None, keys: tuple[str, ...] = ("platform", "version")
+    rows: DataFrame, min_n: int, k: int | None, keys: tuple[str, ...] = ("platform", "version"), exact: bool = False
 ) -> DataFrame:
-    return endpoints_from(name_aggregates(_of_family(rows, "request"), keys), min_n, k, keys)
+    return endpoints_from(name_aggregates(_of_family(rows, "request"), keys, exact), min_n, k, keys)
 
 
 def endpoints_from(

@@ -87,6 +87,11 @@ class Run:
         reader = self.store.spark.read if schema is None else self.store.spark.read.schema(schema)
         return reader.parquet(earlier[-1])
 
+    def previous_day(self, table: str) -> date | None:
+        """The day of the run that :meth:`previous` reads."""
+        earlier = [day for day in self.store.runs(table) if day < self.day]
+        return date.fromisoformat(earlier[-1]) if earlier else None
+
     def _mark(self) -> None:
         """Markers are numbered, so the last attempt counts; creating one is a single step on any file system."""
         number = len(self.store._names(f"{_MARKERS}/run={self.day}/*"))
