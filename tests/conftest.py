@@ -53,6 +53,11 @@ def sf01() -> str:
     return f"{data_root()}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def sf1() -> str:
+    return f"{data_root()}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     path = f"{data_root()}/odd"

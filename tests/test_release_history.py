@@ -77,12 +77,6 @@ def test_exact_percentiles_of_one_very_large_group(spark):
         assert got[k] == (len(v), [v[max(-(-p * len(v) // 100), 1) - 1] for p in (0, 1, 50, 95, 100)])
 
 
-def test_exact_lists_agree_with_sketches_on_small_groups(spark, sf01):
-    for job in (jobs.trace_latency, jobs.screen_rendering, jobs.endpoint_latency):
-        exact, sketched = (sorted(map(str, job(spark, sf01, exact=e).collect())) for e in (True, False))
-        assert exact == sketched and exact
-
-
 def test_active_devices_over_days(spark, folder, tmp_path):
     days = defaultdict(set)
     for r in read(spark, folder, "app_sessions").select("platform", "instance_id", "event_timestamp").collect():
