@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -128,9 +129,9 @@ class Pieces:
                     out[k] = max(out[k], best[i] + piece[0])
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        raw = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.text[i].encode() for i in ids)
-        return raw.decode("utf-8", "surrogatepass")[1:]
+    def spellings(self) -> pa.Array:
+        """The bytes that each piece stands for."""
+        return pa.array([bytes([self.byte_of[i]]) if i in self.byte_of else t.encode() for i, t in enumerate(self.text)], pa.binary())
 
 
 def default_model() -> str:
@@ -174,14 +175,21 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def decode_pieces(encoded: DataFrame, id_col: str = "doc_id", model_file: str | None = None) -> DataFrame:
     """The id, ``pieces`` and the ``text`` that they give; no pieces give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vars(Pieces(model_file or default_model())))
+    spellings = encoded.sparkSession.sparkContext.broadcast(Pieces(model_file or default_model()).spellings())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _loaded(shared)
         for batch in batches:
             for a in range(0, len(batch), 500):
                 part = batch.slice(a, 500)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array([model.decode(p or []) for p in part.column(1).to_pylist()], pa.string())], [id_col, "pieces", "text"])
+                # The bytes of all pieces one after another are the texts one after another.
+                lists = part.column(1).fill_null([])
+                raw = spellings.value.take(lists.flatten())
+                ends = np.cumsum([0, *pc.list_value_length(lists).to_pylist()])
+                at = np.frombuffer(raw.buffers()[1], np.int32, len(raw) + 1, raw.offset * 4)[ends].tolist() if len(raw) else [0] * len(ends)
+                joined = memoryview(raw.buffers()[2]) if len(raw) else b""
+                # Encoding puts a space first.
+                texts = pa.array([str(joined[a + 1 : b], "utf-8") for a, b in zip(at, at[1:])], pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [id_col, "pieces", "text"])
 
     kind = encoded.select(F.col(id_col)).schema[0].dataType.simpleString()
     return map_batches(encoded.select(F.col(id_col), "pieces"), decode, f"`{id_col}` {kind}, pieces array<int>, text string")
