@@ -27,7 +27,10 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.common import map_batches, stage
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|</?([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+#: A tag never holds a further < outside quotes, so one that isn't closed is given up at the next.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|</?([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL)
+#: Elements nested deeper than this are taken for siblings, as browsers do at a depth of their own.
+_DEEPEST = 200
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -91,6 +94,7 @@ def _walk(page: str) -> Iterator[tuple[list[str], str | None]]:
                     break
                 if own not in _INLINE:
                     break
+            del path[_DEEPEST - 1 :]
             path.append(value)
             yield path, None
             if tag in _VOID:

@@ -8,6 +8,7 @@ surroundings, with a dictionary of identifiers loaded: ordinary words and names
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,7 +28,6 @@ SENSITIVE = ("passw", "passphrase", "secret", "token", "api_key", "apikey", "api
 _NEAR = re.compile("(?:" + "|".join(SENSITIVE) + ")", re.ASCII | re.IGNORECASE)
 _REACH = 60
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
-_ENDS_BEFORE = re.compile(r"[^A-Za-z0-9+/_.=-]")
 #: Compressed bytes a character that a candidate must add.  Set on labelled examples: 99.7 % or more of random
 #: strings of letters, or of letters and digits, add as much (hexadecimal 98 %, lower-case letters 91 %), and
 #: 6 % of the names beside sensitive words in source code.
@@ -81,29 +81,34 @@ def _spans(text: str, compressor: zstandard.ZstdCompressor) -> list[tuple[int, i
     lower = text.lower()
     if any(word in lower for word in (*SENSITIVE, "api")):
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
-        taken = sorted((a, b) for a, _, b in found)
-        done = 0
-        for near in _NEAR.finditer(text):
-            for a, b in _candidates(text, done, *near.span()):
-                if not any(x < b and a < y for x, y in taken) and _novelty(text, a, b, compressor) >= LEAST_NOVELTY:
-                    found.append((a, 3, b))
-                    taken.append((a, b))
-            done = near.end()
+        known = _merged(found)
+        starts = [a for a, _ in known]
+        for a, b in _candidates(text):
+            before = bisect_left(starts, b)  # the last known span that begins before the candidate ends
+            if (not before or known[before - 1][1] <= a) and _novelty(text, a, b, compressor) >= LEAST_NOVELTY:
+                found.append((a, 3, b))
     return sorted(found)
 
 
-def _candidates(text: str, done: int, start: int, end: int) -> Iterator[tuple[int, int]]:
-    """Strings within reach of the sensitive word from ``start`` to ``end``; what ends before ``done`` was near the last one."""
-    first = max(done, start - _REACH)
-    while first > done and not _ENDS_BEFORE.match(text, first - 1):
-        first -= 1
-    for m in _CANDIDATE.finditer(text, first, start):
-        if m.end() >= start - _REACH:
-            yield m.span()
-    for m in _CANDIDATE.finditer(text, end):
-        if m.start() > end + _REACH:
-            break
-        yield m.span()
+def _merged(spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The stretches of text that the spans cover."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted((a, b) for a, _, b in spans):
+        if out and a <= out[-1][1]:
+            out[-1] = out[-1][0], max(b, out[-1][1])
+        else:
+            out.append((a, b))
+    return out
+
+
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Strings within reach of a sensitive word, which they don't contain; one pass over the text."""
+    words = [m.span() for m in _NEAR.finditer(text)]
+    far = _REACH + 1
+    for (_, left), (right, _) in zip([(-far, -far), *words], [*words, (len(text) + far, 0)], strict=True):
+        for m in _CANDIDATE.finditer(text, max(left, 0), min(right, len(text))):
+            if m.start() - left <= _REACH or right - m.end() <= _REACH:
+                yield m.span()
 
 
 def _novelty(text: str, start: int, end: int, compressor: zstandard.ZstdCompressor) -> float:

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -176,3 +177,26 @@ def test_lists_count_as_of_the_fetch(spark):
     captures = spark.sql("select i page_id, u url, timestamp(t) fetched_at from values (1, 'http://www.bad.test/a', '2026-01-09'), (2, 'http://www.bad.test/a', '2026-01-10'), (3, 'http://bad.test', '2026-02-10'), (4, 'https://ok.test/x/y?q', '2026-03-01'), (5, 'https://ok.test/xy', '2026-03-01'), (6, null, '2026-03-01'), (7, 'http://bad.test', null) v(i, u, t)")
     got = {r.page_id: r.blocked for r in judge_captures(captures, changes).collect()}
     assert got == {1: False, 2: True, 3: False, 4: True, 5: False, 6: False, 7: False}
+
+
+def test_texts_made_to_take_long_take_seconds(spark):
+    # Made up for this test: texts on which a search that starts anew at each word or tag would take hours.
+    hard = ["token a " * 600_000, "token" * 400_000, "secret " + "ab1-" * 500_000, "token=abcdefgh " * 100_000]
+    rows = spark.createDataFrame(list(enumerate(hard)), "doc_id long, text string").repartition(4)
+    begin = time.monotonic()
+    found = {r.doc_id: r.spans for r in secrets.find_secrets(rows).collect()}
+    assert [len(found[i]) for i in range(4)] == [0, 0, 0, 100_000]
+    pages = ["<div>" * 100_000 + "deep" + "</div>" * 100_000, "<p>text " * 130_000, "<a <a " * 150_000 + "x", "<a '" * 250_000, "<!" * 500_000]
+    rows = spark.createDataFrame([(i, f"http://h{i}.test/", p) for i, p in enumerate(pages)], "page_id long, url string, html string").repartition(5)
+    texts = {r.page_id: r.text for r in page_text.page_text(rows).collect()}
+    assert texts[0] == "deep" and texts[1].count("text") == 130_000
+    assert time.monotonic() - begin < 120
+
+
+def test_each_secret_beside_many_others_is_found(spark):
+    # Invented credentials.
+    text = "token: abcdefgh1 QwZkXvLmTpRwYhBn token q7Zk29XvLm41TpRw83 secret Hq8sPd2Zr0Tn5V9cDf"
+    (row,) = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(s.kind, text[s.start : s.end]) for s in row.spans] == [
+        ("assign", "token: abcdefgh1"), ("novel", "QwZkXvLmTpRwYhBn"), ("novel", "q7Zk29XvLm41TpRw83"), ("novel", "Hq8sPd2Zr0Tn5V9cDf"),
+    ]
