@@ -12,12 +12,13 @@ its own words and pairs.  Pairs are summed in ranges of their hashes, packed int
 
 from __future__ import annotations
 
-import uuid
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 #: Taken from the count of each seen pair and given to all words by their frequency.
 DISCOUNT = 0.75
 _BLOCK_CHARS = 12_000_000
+#: Characters whose words are hashed at once, for about forty times that many bytes.
+_HASHED_CHARS = 500_000
 #: Tokens of the corpus for each range of pair hashes; bounds what one task sums.
 _RANGE_TOKENS = 4_000_000
 _END = np.uint64(1)  # ends each text, and is the state in which the next one begins
@@ -44,19 +47,19 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     kind = docs.select(F.col(id_col)).schema[0].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(id_crc32(id_col, FOLDS) == HELD_OUT_FOLD, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
-    layout = f"block string, ids array<{kind}>, held_out array<boolean>, ends array<int>, words binary, tokens binary"
+    layout = f"block bigint, ids array<{kind}>, held_out array<boolean>, ends array<int>, words binary, tokens binary"
     blocks = stage(map_batches(rows, _tokenise, layout), "token-blocks")
 
     learned = blocks.select("block", "held_out", "ends", "words", "tokens")
     tokens = blocks.agg(F.coalesce(F.sum(F.element_at("ends", -1).cast("long")), F.lit(0))).first()[0]
-    own_pairs = map_batches(learned, _count_pairs(1 + tokens // _RANGE_TOKENS), "range int, block string, pairs binary, before binary, n binary")
-    pairs = stage(own_pairs.groupBy("range").applyInArrow(_sum_pairs, "range int, block string, words binary, n binary"), "pair-counts")
+    own_pairs = map_batches(learned, _count_pairs(1 + tokens // _RANGE_TOKENS), "range int, block bigint, pairs binary, before binary, n binary")
+    pairs = stage(own_pairs.groupBy("range").applyInArrow(_sum_pairs, "range int, block bigint, words binary, n binary"), "pair-counts")
     followers = map_batches(pairs.where("block IS NULL").select("words", "n"), _followers, "word bigint, n bigint, followers bigint")
     partial = map_batches(learned, _count_words, "word bigint, n bigint, followers bigint").union(followers)
     counts = stage(partial.groupBy("word").agg(F.sum("n").alias("n"), F.sum("followers").alias("followers")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
-    asked = map_batches(blocks.select("block", "words"), _ask, "word bigint, block string, at int")
+    asked = map_batches(blocks.select("block", "words"), _ask, "word bigint, block bigint, at int")
     answers = asked.join(counts, "word").select("block", "at", "n", "followers", F.lit(None).cast("binary").alias("pairs"))
     answers = answers.union(pairs.where("block IS NOT NULL").select("block", "range", F.lit(None), F.lit(None), "n"))
     schema = f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -69,17 +72,18 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["block", "ids", "held_out", "ends", "words", "tokens"]
     held: list[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]] = []
     size = 0
+    numbers = itertools.count(TaskContext.get().partitionId() << 32)
 
     def packed() -> pa.RecordBatch:
         words, tokens = np.unique(np.concatenate([h[2] for h in held]), return_inverse=True)
         lists = [pa.concat_arrays([h[k] for h in held]) for k in (0, 1)] + [pa.array(np.cumsum(np.concatenate([h[3] for h in held])), pa.int32())]
         columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
         data = [pa.array([x.tobytes()], pa.binary()) for x in (words, tokens.astype(np.int32))]
-        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *columns, *data], names)
+        return pa.RecordBatch.from_arrays([pa.array([next(numbers)], pa.int64()), *columns, *data], names)
 
     for batch in batches:
         texts = batch["text"].to_pylist()
-        for a, b in in_blocks(texts):
+        for a, b in in_blocks(texts, _HASHED_CHARS):
             words, at = word_hashes(texts[a:b])
             held.append((batch["id"].slice(a, b - a), batch["held_out"].slice(a, b - a), np.insert(words, at[1:], _END), np.diff(at) + 1))
             size += sum(len(t or "") for t in texts[a:b])
@@ -90,12 +94,12 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed()
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
-    """Name, words and tokens of each block, and which tokens are learned from."""
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Number, words and tokens of each block, read in place, and which tokens are learned from."""
     for batch in batches:
-        for row in batch.to_pylist():
-            sizes = np.diff(row["ends"], prepend=0)
-            yield row["block"], np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.int32), np.repeat(~np.array(row["held_out"], dtype=bool), sizes)
+        for block, held_out, ends, words, tokens in zip(*(batch[c] for c in ("block", "held_out", "ends", "words", "tokens")), strict=True):
+            sizes, left_out = np.diff(ends.values.to_numpy(), prepend=0), held_out.values.to_numpy(zero_copy_only=False)
+            yield block.as_py(), np.frombuffer(words.as_buffer(), np.uint64), np.frombuffer(tokens.as_buffer(), np.int32), np.repeat(~left_out.astype(bool), sizes)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,13 +125,17 @@ def _count_pairs(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begins = np.array([(k << 64) // ranges for k in range(ranges)], dtype=np.uint64)
         for block, words, tokens, learned in _unpacked(batches):
-            pairs, first, at = np.unique(_pair_hashes(words, tokens), return_index=True, return_inverse=True)
-            before = words[_before(words, tokens)[first]]
-            n = np.bincount(at[learned], minlength=len(pairs))
+            hashes = _pair_hashes(words, tokens)
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+            pairs, n = hashes[first], np.add.reduceat(learned[order], first, dtype=np.int32)
+            before = words[_before(words, tokens)[order[first]]]
+            del hashes, order, first
             cuts = [*np.searchsorted(pairs, begins).tolist(), len(pairs)]
             own = [k for k in range(ranges) if cuts[k] < cuts[k + 1]]
-            data = [pa.array([x[cuts[k] : cuts[k + 1]].tobytes() for k in own], pa.binary()) for x in (pairs, before, n.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.repeat(block, len(own)), *data], ["range", "block", "pairs", "before", "n"])
+            data = [pa.array([x[cuts[k] : cuts[k + 1]].tobytes() for k in own], pa.binary()) for x in (pairs, before, n)]
+            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.repeat(pa.scalar(block, pa.int64()), len(own)), *data], ["range", "block", "pairs", "before", "n"])
 
     return count
 
@@ -141,21 +149,21 @@ def _sum_pairs(group: pa.Table) -> pa.Table:
     ends = np.cumsum([len(x.as_buffer()) // 8 for x in group["pairs"]])
     sums = [x.tobytes() for x in np.split(n[at], ends[:-1])]
     size = len(sums) + 1
-    return pa.table({"range": pa.repeat(group["range"][0], size), "block": pa.array([*group["block"].to_pylist(), None], pa.string()), "words": pa.array([None] * len(sums) + [words.tobytes()], pa.binary()), "n": pa.array([*sums, followers.astype(np.int64).tobytes()], pa.binary())})
+    return pa.table({"range": pa.repeat(group["range"][0], size), "block": pa.array([*group["block"].to_pylist(), None], pa.int64()), "words": pa.array([None] * len(sums) + [words.tobytes()], pa.binary()), "n": pa.array([*sums, followers.astype(np.int64).tobytes()], pa.binary())})
 
 
 def _followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for words, followers in zip(batch["words"].to_pylist(), batch["n"].to_pylist(), strict=True):
-            word = np.frombuffer(words, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(np.zeros(len(word), np.int64)), pa.array(np.frombuffer(followers, np.int64))], ["word", "n", "followers"])
+        for words, followers in zip(batch["words"], batch["n"], strict=True):
+            word = np.frombuffer(words.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(np.zeros(len(word), np.int64)), pa.array(np.frombuffer(followers.as_buffer(), np.int64))], ["word", "n", "followers"])
 
 
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, data in zip(batch["block"].to_pylist(), batch["words"].to_pylist(), strict=True):
-            words = np.frombuffer(data, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.repeat(block, len(words)), pa.array(np.arange(len(words)), pa.int32())], ["word", "block", "at"])
+        for block, data in zip(batch["block"].to_pylist(), batch["words"], strict=True):
+            words = np.frombuffer(data.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.repeat(pa.scalar(block, pa.int64()), len(words)), pa.array(np.arange(len(words)), pa.int32())], ["word", "block", "at"])
 
 
 def _score(total: int, distinct: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
