@@ -49,8 +49,9 @@ def ingest_source(raw: DataFrame, as_of: datetime, out_dir: str, source: str) ->
         (kept, ["platform", "date"], f"{out_dir}/{source}"),
         (bad.withColumn("reason", F.lit("event_time")), ["platform"], f"{out_dir}/quarantine/{source}"),
     ):
-        # Only the partitions that have new rows are replaced.
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+        # Only the partitions that have new rows are replaced.  A day's rows are brought together first,
+        # so it gets few files; Spark splits days that are too large for one task.
+        rows.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
     kept_schema = StructType(raw.schema.fields + [StructField("date", DateType())])
     held_schema = StructType(raw.schema.fields + [StructField("reason", StringType())])
     written = spark.read.schema(kept_schema).parquet(f"{out_dir}/{source}")
