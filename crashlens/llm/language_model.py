@@ -7,7 +7,7 @@ word alone.
 
 All words and all pairs of neighbours are counted, and their number grows with the corpus, so no
 task holds them all: texts are tokenised once into blocks, and each block gets the counts of just
-its own words and pairs.  Pairs are summed in ranges of their hashes, packed into arrays.
+its own words and pairs.  Both are summed in ranges of their hashes, as compressed arrays.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ _BLOCK_CHARS = 12_000_000
 #: Characters whose words are hashed at once, for about forty times that many bytes.
 _HASHED_CHARS = 500_000
 #: Tokens of the corpus for each range of pair hashes; bounds what one task sums.
-_RANGE_TOKENS = 4_000_000
+_RANGE_TOKENS = 2_000_000
 _END = np.uint64(1)  # ends each text, and is the state in which the next one begins
 
 
@@ -52,21 +52,53 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     learned = blocks.select("block", "held_out", "ends", "words", "tokens")
     tokens = blocks.agg(F.coalesce(F.sum(F.element_at("ends", -1).cast("long")), F.lit(0))).first()[0]
-    own_pairs = map_batches(learned, _count_pairs(1 + tokens // _RANGE_TOKENS), "range int, block bigint, pairs binary, before binary, n binary")
+    ranges = 1 + tokens // _RANGE_TOKENS
+    own_pairs = map_batches(learned, _count_pairs(ranges), "range int, block bigint, pairs binary, before binary, n binary")
     pairs = stage(own_pairs.groupBy("range").applyInArrow(_sum_pairs, "range int, block bigint, words binary, n binary"), "pair-counts")
-    followers = map_batches(pairs.where("block IS NULL").select("words", "n"), _followers, "word bigint, n bigint, followers bigint")
-    partial = map_batches(learned, _count_words, "word bigint, n bigint, followers bigint").union(followers)
-    counts = stage(partial.groupBy("word").agg(F.sum("n").alias("n"), F.sum("followers").alias("followers")), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    asked = map_batches(blocks.select("block", "words"), _ask, "word bigint, block bigint, at int")
-    answers = asked.join(counts, "word").select("block", "at", "n", "followers", F.lit(None).cast("binary").alias("pairs"))
-    answers = answers.union(pairs.where("block IS NOT NULL").select("block", "range", F.lit(None), F.lit(None), "n"))
+    followers = map_batches(pairs.where("block IS NULL").select("words", "n"), _deal_followers(ranges), "range int, block bigint, words binary, n binary")
+    own_words = map_batches(learned, _count_words(ranges), "range int, block bigint, words binary, n binary").union(followers)
+    words = stage(own_words.groupBy("range").applyInArrow(_sum_words, "range int, block bigint, n binary, followers binary, total bigint, different bigint"), "word-counts")
+    total, distinct = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
+
+    answers = words.select("block", "range", "n", "followers").union(pairs.select("block", "range", "n", F.lit(None).cast("binary"))).where("block IS NOT NULL")
     schema = f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(total, distinct), schema)
     return scored.withColumnRenamed("id", id_col)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers: first the lowest byte of each, then the next one, since high bytes are mostly alike."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(data: pa.BinaryScalar, kind: type) -> np.ndarray:
+    packed, width = data.as_buffer(), np.dtype(kind).itemsize
+    size = int.from_bytes(packed[:8], "little")
+    if not size:
+        return np.array([], dtype=kind)
+    planes = np.frombuffer(pa.decompress(packed.slice(8), size * width, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
+def _pack_sorted(hashes: np.ndarray) -> bytes:
+    """Ascending hashes as their distances."""
+    return _pack(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(data: pa.BinaryScalar) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
+
+
+def _deal(hashes: np.ndarray, ranges: int, block: int | None, names: list[str], *values: np.ndarray) -> pa.RecordBatch:
+    """A row for each range of hashes that ``hashes``, in ascending order, has some in."""
+    cuts = [*np.searchsorted(hashes, np.array([(k << 64) // ranges for k in range(ranges)], dtype=np.uint64)).tolist(), len(hashes)]
+    own = [k for k in range(ranges) if cuts[k] < cuts[k + 1]]
+    parts = [slice(cuts[k], cuts[k + 1]) for k in own]
+    data = [pa.array([_pack_sorted(hashes[p]) for p in parts], pa.binary()), *(pa.array([_pack(x[p]) for p in parts], pa.binary()) for x in values)]
+    return pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array([block] * len(own), pa.int64()), *data], ["range", "block", *names])
+
+
 def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block: its texts as positions in the sorted list of its distinct words."""
     names = ["block", "ids", "held_out", "ends", "words", "tokens"]
@@ -78,7 +110,7 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, tokens = np.unique(np.concatenate([h[2] for h in held]), return_inverse=True)
         lists = [pa.concat_arrays([h[k] for h in held]) for k in (0, 1)] + [pa.array(np.cumsum(np.concatenate([h[3] for h in held])), pa.int32())]
         columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists]
-        data = [pa.array([x.tobytes()], pa.binary()) for x in (words, tokens.astype(np.int32))]
+        data = [pa.array([x], pa.binary()) for x in (_pack_sorted(words), _pack(tokens.astype(np.int32)))]
         return pa.RecordBatch.from_arrays([pa.array([next(numbers)], pa.int64()), *columns, *data], names)
 
     for batch in batches:
@@ -95,18 +127,21 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Number, words and tokens of each block, read in place, and which tokens are learned from."""
+    """Number, words and tokens of each block, and which tokens are learned from."""
     for batch in batches:
         for block, held_out, ends, words, tokens in zip(*(batch[c] for c in ("block", "held_out", "ends", "words", "tokens")), strict=True):
             sizes, left_out = np.diff(ends.values.to_numpy(), prepend=0), held_out.values.to_numpy(zero_copy_only=False)
-            yield block.as_py(), np.frombuffer(words.as_buffer(), np.uint64), np.frombuffer(tokens.as_buffer(), np.int32), np.repeat(~left_out.astype(bool), sizes)
+            yield block.as_py(), _unpack_sorted(words), _unpack(tokens, np.int32), np.repeat(~left_out.astype(bool), sizes)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, words, tokens, learned in _unpacked(batches):
-        n = np.bincount(tokens[learned], minlength=len(words))
-        own = n > 0
-        yield pa.RecordBatch.from_arrays([pa.array(words[own].view(np.int64)), pa.array(n[own]), pa.array(np.zeros(own.sum(), np.int64))], ["word", "n", "followers"])
+def _count_words(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """All distinct words of each block, in a row for each range; those of held-out texts alone count 0."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, words, tokens, learned in _unpacked(batches):
+            yield _deal(words, ranges, block, ["words", "n"], np.bincount(tokens[learned], minlength=len(words)))
+
+    return count
 
 
 def _before(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -123,7 +158,6 @@ def _count_pairs(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     """All distinct pairs of each block by hash, in a row for each range; those of held-out texts alone count 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        begins = np.array([(k << 64) // ranges for k in range(ranges)], dtype=np.uint64)
         for block, words, tokens, learned in _unpacked(batches):
             hashes = _pair_hashes(words, tokens)
             order = np.argsort(hashes)
@@ -132,50 +166,70 @@ def _count_pairs(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             pairs, n = hashes[first], np.add.reduceat(learned[order], first, dtype=np.int32)
             before = words[_before(words, tokens)[order[first]]]
             del hashes, order, first
-            cuts = [*np.searchsorted(pairs, begins).tolist(), len(pairs)]
-            own = [k for k in range(ranges) if cuts[k] < cuts[k + 1]]
-            data = [pa.array([x[cuts[k] : cuts[k + 1]].tobytes() for k in own], pa.binary()) for x in (pairs, before, n)]
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.repeat(pa.scalar(block, pa.int64()), len(own)), *data], ["range", "block", "pairs", "before", "n"])
+            yield _deal(pairs, ranges, block, ["pairs", "before", "n"], before, n)
 
     return count
 
 
 def _sum_pairs(group: pa.Table) -> pa.Table:
     """The corpus's count of each block's pairs, in the block's order; then, without a block, how many words follow each word."""
-    joined = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in group[name]])
-    pairs, first, at = np.unique(joined("pairs", np.uint64), return_index=True, return_inverse=True)
-    n = np.bincount(at, joined("n", np.int32), len(pairs)).astype(np.int64)
-    words, followers = np.unique(joined("before", np.uint64)[first[n > 0]], return_counts=True)
-    ends = np.cumsum([len(x.as_buffer()) // 8 for x in group["pairs"]])
-    sums = [x.tobytes() for x in np.split(n[at], ends[:-1])]
+    own = [_unpack_sorted(x) for x in group["pairs"]]
+    ends = np.cumsum([len(x) for x in own])
+    pairs, first, at = np.unique(np.concatenate(own), return_index=True, return_inverse=True)
+    del own
+    n = np.bincount(at, np.concatenate([_unpack(x, np.int32) for x in group["n"]]), len(pairs)).astype(np.int64)
+    words, followers = np.unique(np.concatenate([_unpack(x, np.uint64) for x in group["before"]])[first[n > 0]], return_counts=True)
+    sums = [_pack(n[x]) for x in np.split(at, ends[:-1])]
     size = len(sums) + 1
-    return pa.table({"range": pa.repeat(group["range"][0], size), "block": pa.array([*group["block"].to_pylist(), None], pa.int64()), "words": pa.array([None] * len(sums) + [words.tobytes()], pa.binary()), "n": pa.array([*sums, followers.astype(np.int64).tobytes()], pa.binary())})
-
-
-def _followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words, followers in zip(batch["words"], batch["n"], strict=True):
-            word = np.frombuffer(words.as_buffer(), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(np.zeros(len(word), np.int64)), pa.array(np.frombuffer(followers.as_buffer(), np.int64))], ["word", "n", "followers"])
-
-
-def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, data in zip(batch["block"].to_pylist(), batch["words"], strict=True):
-            words = np.frombuffer(data.as_buffer(), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.repeat(pa.scalar(block, pa.int64()), len(words)), pa.array(np.arange(len(words)), pa.int32())], ["word", "block", "at"])
+    return pa.table(
+        {
+            "range": pa.repeat(group["range"][0], size),
+            "block": pa.array([*group["block"].to_pylist(), None], pa.int64()),
+            "words": pa.array([None] * len(sums) + [_pack_sorted(words)], pa.binary()),
+            "n": pa.array([*sums, _pack(followers.astype(np.int64))], pa.binary()),
+        }
+    )
+
+
+def _deal_followers(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, followers in zip(batch["words"], batch["n"], strict=True):
+                yield _deal(_unpack_sorted(words), ranges, None, ["words", "n"], _unpack(followers, np.int64))
+
+    return deal
+
+
+def _sum_words(group: pa.Table) -> pa.Table:
+    """The corpus's count of each block's words and of the words that follow them, in the block's order; then, without a block, totals."""
+    group = group.sort_by("block")  # rows without a block, which hold followers, come last
+    blocks = group["block"].drop_null().to_pylist()
+    own = [_unpack_sorted(x) for x in group["words"]]
+    ends = np.cumsum([0, *(len(x) for x in own)])
+    words, at = np.unique(np.concatenate(own), return_inverse=True)
+    values, counted = np.concatenate([_unpack(x, np.int64) for x in group["n"]]), ends[len(blocks)]
+    n, followers = (np.bincount(at[part], values[part], len(words)).astype(np.int64) for part in (slice(counted), slice(counted, None)))
+    parts = [at[a:b] for a, b in zip(ends[: len(blocks)], ends[1 : len(blocks) + 1], strict=True)]
+    return pa.table(
+        {
+            "range": pa.repeat(group["range"][0], len(blocks) + 1),
+            "block": pa.array([*blocks, None], pa.int64()),
+            "n": pa.array([*(_pack(n[p]) for p in parts), None], pa.binary()),
+            "followers": pa.array([*(_pack(followers[p]) for p in parts), None], pa.binary()),
+            "total": pa.array([None] * len(blocks) + [int(n.sum())], pa.int64()),
+            "different": pa.array([None] * len(blocks) + [int((n > 0).sum())], pa.int64()),
+        }
+    )
 
 
 def _score(total: int, distinct: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        row = block.select(["ends", "words", "tokens"]).to_pylist()[0]
-        words, tokens = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], np.int32)
-        of_words, of_pairs = answers.filter(pc.is_null(answers["pairs"])), answers.filter(pc.is_valid(answers["pairs"])).sort_by("at")
-        n, followers = np.zeros((2, len(words)), dtype=np.int64)
-        n[of_words["at"].to_numpy()] = of_words["n"].to_numpy()
-        followers[of_words["at"].to_numpy()] = of_words["followers"].to_numpy()
-        seen = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in of_pairs["pairs"]])[np.unique(_pair_hashes(words, tokens), return_inverse=True)[1]]
-        begins = np.array([0, *row["ends"][:-1]])
+        words, tokens = _unpack_sorted(block["words"][0]), _unpack(block["tokens"][0], np.int32)
+        answers = answers.sort_by("range")
+        of_words, of_pairs = answers.filter(pc.is_valid(answers["followers"])), answers.filter(pc.is_null(answers["followers"]))
+        n, followers, of_each = (np.concatenate([_unpack(x, np.int64) for x in c]) for c in (of_words["n"], of_words["followers"], of_pairs["n"]))
+        seen = of_each[np.unique(_pair_hashes(words, tokens), return_inverse=True)[1]]
+        begins = np.array([0, *block["ends"][0].as_py()[:-1]])
         root = ((n + 1) / (total + distinct + 1))[tokens]
         before = _before(words, tokens)
         fail = np.where(n > 0, DISCOUNT * followers / np.maximum(n, 1), 1.0)[before]
