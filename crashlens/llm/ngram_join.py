@@ -38,6 +38,10 @@ _LEVEL = 1.2501
 _EXTRA = 20
 #: Sets in one tree; where more meet, every two blocks of them share a tree.
 TREE_SETS = 4_000
+#: Slots in which sets that meet others are marked, 32 MB of bits at most.  Where more sets share a slot, more are sent in vain.
+_MOST_SLOTS = 1 << 28
+#: Slots in one row of Spark's bitmap functions.
+_PART_SLOTS = 32_768
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = NGRAM) -> DataFrame:
@@ -89,15 +93,29 @@ def _links(texts: DataFrame, shared, ngram: int, buckets: int) -> DataFrame:
     meeting = near.groupBy("gram", "level").agg(F.min("set_id").alias("place"), F.max("set_id").alias("last")).where("place < last").drop("last")
     # A similar set has at least 0.8 times this one's n-grams, and shares one first n-gram and one more for each _EXTRA of them.
     least = 1 + F.floor(0.8 * 0.999 * F.pow(F.lit(_LEVEL), F.col("own")) / _EXTRA)
-    met = near.join(meeting, ["gram", "level"]).groupBy("set_id", "own", "level").agg(F.count("*").alias("n"), F.collect_set("place").alias("places"))
-    places = stage(met.where(F.col("n") >= least).select("set_id", F.explode("places").alias("place")).distinct(), "meeting-places")
+    met = near.join(meeting, ["gram", "level"]).groupBy("set_id", "own", "level").agg(F.sort_array(F.collect_list("place"), asc=False).alias("places"))
+    # Of at least so many shared places, the lowest has all others before it in both sets' lists; so these two still meet there.
+    lowest = F.slice("places", least.cast("int"), F.size("places"))
+    places = stage(met.where(F.size("places") >= least).select("set_id", F.explode(F.array_distinct(lowest)).alias("place")).distinct(), "meeting-places")
     blocks = places.groupBy("place").agg(F.ceil(F.count("*") / TREE_SETS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     trees = places.join(blocks, "place").select("set_id", "place", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     trees = trees.select("set_id", "place", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    sets = map_batches(texts, _ordered_sets(shared, ngram), "set_id bigint, grams binary")
-    met = sets.join(places.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.first("grams").alias("grams"))
-    return met.join(trees, "set_id").groupBy("place", "low", "high").applyInArrow(_join_tree, "a bigint, b bigint")
+    slots, marked = _marked(places)
+    sets = map_batches(texts, _ordered_sets(shared, ngram, slots, texts.sparkSession.sparkContext.broadcast(marked)), "set_id bigint, grams binary")
+    different = sets.groupBy("set_id").agg(F.first("grams").alias("grams"))
+    return different.join(trees, "set_id").groupBy("place", "low", "high").applyInArrow(_join_tree, "a bigint, b bigint")
+
+
+def _marked(places: DataFrame) -> tuple[int, np.ndarray]:
+    """A bit for each slot that a set in ``places`` falls into; tells most other sets before they are sent anywhere."""
+    slots = min(_MOST_SLOTS, 32 * places.count() + 1)
+    slot = F.pmod("set_id", F.lit(slots)) + 1
+    parts = places.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    marked = np.zeros((slots // _PART_SLOTS + 1, _PART_SLOTS // 8), dtype=np.uint8)
+    for row in parts.collect():
+        marked[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return slots, marked.ravel()
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -221,10 +239,16 @@ def _common_ngrams(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
     return pa.table([pa.array(c) for c in columns], ["gram", "set_id", "level"])
 
 
-def _ordered_sets(shared, ngram: int) -> Callable:
+def _ordered_sets(shared, ngram: int, slots: int, marked) -> Callable:
+    """The different sets in marked slots."""
+
+    def meets(name: int) -> bool:
+        slot = name % slots
+        return bool(marked.value[slot >> 3] >> (slot & 7) & 1)
+
     def ordered_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _sets(batches, ngram):
-            different = {_set_id(s): s for s in sets if len(s)}
+            different = {name: s for name, s in ((_set_id(s), s) for s in sets if len(s)) if meets(name)}
             grams = [(_ordered(s, shared.value) >> np.uint64(32)).astype(np.uint32).tobytes() for s in different.values()]
             yield pa.RecordBatch.from_arrays([pa.array(list(different), pa.int64()), pa.array(grams, pa.binary())], ["set_id", "grams"])
 
