@@ -53,7 +53,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     learned = blocks.select("block", "held_out", "ends", "words", "tokens")
     tokens = blocks.agg(F.coalesce(F.sum(F.element_at("ends", -1).cast("long")), F.lit(0))).first()[0]
     ranges = 1 + tokens // _RANGE_TOKENS
-    own_pairs = map_batches(learned, _count_pairs(ranges), "range int, block bigint, pairs binary, before binary, n binary")
+    own_pairs = map_batches(learned, _count_pairs(ranges), "range int, block bigint, pairs binary, tags binary, n binary")
     pairs = stage(own_pairs.groupBy("range").applyInArrow(_sum_pairs, "range int, block bigint, words binary, n binary"), "pair-counts")
     followers = map_batches(pairs.where("block IS NULL").select("words", "n"), _deal_followers(ranges), "range int, block bigint, words binary, n binary")
     own_words = map_batches(learned, _count_words(ranges), "range int, block bigint, words binary, n binary").union(followers)
@@ -91,11 +91,11 @@ def _unpack_sorted(data: pa.BinaryScalar) -> np.ndarray:
 
 
 def _deal(hashes: np.ndarray, ranges: int, block: int | None, names: list[str], *values: np.ndarray) -> pa.RecordBatch:
-    """A row for each range of hashes that ``hashes``, in ascending order, has some in."""
+    """A row for each range of hashes that ``hashes``, in ascending order, has some in; masked values are left out."""
     cuts = [*np.searchsorted(hashes, np.array([(k << 64) // ranges for k in range(ranges)], dtype=np.uint64)).tolist(), len(hashes)]
     own = [k for k in range(ranges) if cuts[k] < cuts[k + 1]]
     parts = [slice(cuts[k], cuts[k + 1]) for k in own]
-    data = [pa.array([_pack_sorted(hashes[p]) for p in parts], pa.binary()), *(pa.array([_pack(x[p]) for p in parts], pa.binary()) for x in values)]
+    data = [pa.array([_pack_sorted(hashes[p]) for p in parts], pa.binary()), *(pa.array([_pack(np.ma.compressed(x[p])) for p in parts], pa.binary()) for x in values)]
     return pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array([block] * len(own), pa.int64()), *data], ["range", "block", *names])
 
 
@@ -149,13 +149,18 @@ def _before(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.concatenate([np.searchsorted(words, [_END]), tokens[:-1]])
 
 
+def _tags(words: np.ndarray) -> np.ndarray:
+    """48 bits of each word's hash, which tell the words after one word apart."""
+    return words >> np.uint64(16)
+
+
 def _pair_hashes(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """A hash of each token and the one before it."""
-    return mix(words[_before(words, tokens)] * np.uint64(3) + words[tokens])
+    """A hash of each token and the one before it; with the token's tag it gives the word before back, which then needs no sending."""
+    return words[_before(words, tokens)] ^ mix(_tags(words))[tokens]
 
 
 def _count_pairs(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """All distinct pairs of each block by hash, in a row for each range; those of held-out texts alone count 0."""
+    """All distinct pairs of each block by hash, in a row for each range; those of held-out texts alone count 0 and have no tag."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, words, tokens, learned in _unpacked(batches):
@@ -164,9 +169,9 @@ def _count_pairs(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             hashes = hashes[order]
             first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
             pairs, n = hashes[first], np.add.reduceat(learned[order], first, dtype=np.int32)
-            before = words[_before(words, tokens)[order[first]]]
+            tags = np.ma.array(_tags(words)[tokens[order[first]]], mask=n == 0)
             del hashes, order, first
-            yield _deal(pairs, ranges, block, ["pairs", "before", "n"], before, n)
+            yield _deal(pairs, ranges, block, ["pairs", "tags", "n"], tags, n)
 
     return count
 
@@ -175,10 +180,13 @@ def _sum_pairs(group: pa.Table) -> pa.Table:
     """The corpus's count of each block's pairs, in the block's order; then, without a block, how many words follow each word."""
     own = [_unpack_sorted(x) for x in group["pairs"]]
     ends = np.cumsum([len(x) for x in own])
-    pairs, first, at = np.unique(np.concatenate(own), return_index=True, return_inverse=True)
+    pairs, at = np.unique(np.concatenate(own), return_inverse=True)
     del own
-    n = np.bincount(at, np.concatenate([_unpack(x, np.int32) for x in group["n"]]), len(pairs)).astype(np.int64)
-    words, followers = np.unique(np.concatenate([_unpack(x, np.uint64) for x in group["before"]])[first[n > 0]], return_counts=True)
+    counts = np.concatenate([_unpack(x, np.int32) for x in group["n"]])
+    n = np.bincount(at, counts, len(pairs)).astype(np.int64)
+    tags = np.zeros(len(pairs), np.uint64)
+    tags[at[counts > 0]] = np.concatenate([_unpack(x, np.uint64) for x in group["tags"]])
+    words, followers = np.unique((pairs ^ mix(tags))[n > 0], return_counts=True)
     sums = [_pack(n[x]) for x in np.split(at, ends[:-1])]
     size = len(sums) + 1
     return pa.table(

@@ -7,6 +7,8 @@ import time
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from crashlens.llm import decontamination, exact_dedup, language_model, licenses, ngram_join, page_text, quality, queries, secrets, subword
@@ -119,6 +121,32 @@ def test_every_pair_of_words_has_an_arc(spark, monkeypatch):
             assert got[i] == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["", *words], [*words, ""], strict=True)))
 
 
+def test_pairs_are_sent_in_few_bytes_and_give_back_the_word_before():
+    rng = np.random.default_rng(1)
+    words = np.unique(rng.integers(2, 1 << 63, 30_000, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
+    words[0] = 1  # the end of a text
+    learned, left_out = (rng.integers(0, len(words), 200_000).astype(np.int32) for _ in range(2))
+    left_out[:1000] = learned[:1000]
+    blocks = pa.table(
+        {
+            "block": [0, 1],
+            "held_out": [[False], [True]],
+            "ends": pa.array([[len(learned)], [len(left_out)]], pa.list_(pa.int32())),
+            "words": [language_model._pack_sorted(words)] * 2,
+            "tokens": [language_model._pack(learned), language_model._pack(left_out)],
+        }
+    )
+    sent = pa.Table.from_batches(language_model._count_pairs(1)(iter(blocks.to_batches())))
+    pairs = [Counter(zip([0, *t[:-1].tolist()], t.tolist(), strict=True)) for t in (learned, left_out)]
+    size = [sum(len(v) for v in row.values() if isinstance(v, bytes)) for row in sent.to_pylist()]
+    assert size[0] < 13 * len(pairs[0]) and size[1] < 7 * len(pairs[1])
+
+    summed = language_model._sum_pairs(sent)
+    before, followers = language_model._unpack_sorted(summed["words"][2]), language_model._unpack(summed["n"][2], np.int64)
+    assert dict(zip(before.tolist(), followers.tolist(), strict=True)) == Counter(int(words[a]) for a, _ in pairs[0])
+    assert language_model._unpack(summed["n"][1], np.int64).sum() == sum(pairs[0][p] for p in pairs[1])
+
+
 def test_secrets_by_pattern_and_by_novelty(spark):
     # Invented credentials.
     texts = ["token: key secret:abcdefgh", "AKIA0123456789AB AKIA0", None, "the bearer is q7Zk29XvLm41TpRw83 here", "f" * 31 + " " + "0" * 32]
